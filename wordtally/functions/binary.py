@@ -8,8 +8,6 @@ and lengths, and encoding back as ISO-8859-1 restores the bytes unchanged.
 
 from __future__ import annotations
 
-import gzip
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,7 +64,16 @@ def is_hidden_name(name: Column) -> Column:
     return name.startswith("_") | name.startswith(".")
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Decompress gzip bytes (all members). Arrow-batched; apply only to .gz rows."""
-    return content.map(lambda b: None if b is None else gzip.decompress(b))
+def _make_gunzip():
+    # Built inside a factory so the function ships to Python workers by value
+    # and workers need nothing but the standard library and pandas.
+    def gunzip_series(content: pd.Series) -> pd.Series:
+        import gzip as gz
+
+        return content.map(lambda b: None if b is None else gz.decompress(b))
+
+    return F.pandas_udf(gunzip_series, T.BinaryType())
+
+
+#: Decompress gzip bytes (all members). Arrow-batched; apply only to .gz rows.
+gunzip = _make_gunzip()

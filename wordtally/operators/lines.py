@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +16,27 @@ LINE_PATTERN = r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+"
 LINE_BODY = r"^[^\r\n]*"
 
 
-@F.pandas_udf("array<bigint>")
-def start_offsets(lengths: pd.Series) -> pd.Series:
-    """Exclusive prefix sums of each row's length array (the line start offsets)."""
+def _make_start_offsets():
+    # Built inside a factory so the function ships to Python workers by value.
+    def start_offsets_series(lengths: pd.Series) -> pd.Series:
+        import numpy as onp
 
-    def one(values):
-        if values is None:
-            return None
-        arr = np.asarray(values, dtype=np.int64)
-        out = np.zeros(len(arr), dtype=np.int64)
-        if len(arr) > 1:
-            np.cumsum(arr[:-1], out=out[1:])
-        return out
+        def one(values):
+            if values is None:
+                return None
+            arr = onp.asarray(values, dtype=onp.int64)
+            out = onp.zeros(len(arr), dtype=onp.int64)
+            if len(arr) > 1:
+                onp.cumsum(arr[:-1], out=out[1:])
+            return out
 
-    return lengths.map(one)
+        return lengths.map(one)
+
+    return F.pandas_udf(start_offsets_series, "array<bigint>")
+
+
+#: Exclusive prefix sums of each row's length array (the line start offsets).
+start_offsets = _make_start_offsets()
 
 
 def raw_lines(content: Column) -> Column:
