@@ -23,7 +23,9 @@ from wordtally.functions.tokens import DEFAULT_PREFIXES, kept_tokens, tokens
 from wordtally.operators.aggregate import count_words, top_k, with_position
 from wordtally.operators.lines import one_copy_per_key
 from wordtally.operators.tokens import emit_pairs as emit_pairs_op
-from wordtally.session import ensure_parallelism, read_table
+from wordtally.session import ensure_parallelism, read_table, scratch_path
+from wordtally.sources.tsv import read_tsv
+from wordtally.sources.tsv import tsv_sink as write_tsv
 
 LINE_KEY = ("file_path", "byte_offset")
 
@@ -90,6 +92,10 @@ FROM ({WORD_COUNT_LINES_SQL}) c
 ORDER BY cnt DESC, word LIMIT 100
 """
 
+TSV_SINK_SQL = f"""
+SELECT concat(word, chr(9), CAST(cnt AS VARCHAR)) AS line FROM ({WORD_COUNT_LINES_SQL}) c
+"""
+
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "corpus_lines")
@@ -241,3 +247,25 @@ def frequent_words_approx(
         F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_cnt"), "n"
     )
     return items.where(F.col("est_cnt") >= 0.9 * support * F.col("n")).select("word", "est_cnt")
+
+
+def tsv_sink(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the corpus word counts as one sorted ``word<TAB>cnt`` file; read the lines back.
+
+    ``output`` defaults to a new folder under the shared checkpoint folder.
+    """
+    out = output or scratch_path(spark, "word-counts-tsv")
+    write_tsv(word_counts(corpus(spark, tables_dir)), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def sorted_tsv_multi_file(
+    spark: SparkSession, tables_dir: str, output: str | None = None, num_files: int = 8
+) -> DataFrame:
+    """Write the corpus word counts as ``num_files`` range-partitioned sorted files.
+
+    Returns the rows read back: ``word, cnt, file_no``.
+    """
+    out = output or scratch_path(spark, "word-counts-tsv")
+    write_tsv(word_counts(corpus(spark, tables_dir)), out, num_files=num_files)
+    return read_tsv(spark, out).select("word", "cnt", "file_no")
