@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordtally.functions.binary import byte_view, utf8_text, view_bytes
 
@@ -32,7 +33,7 @@ def _make_start_offsets():
 
         return lengths.map(one)
 
-    return F.pandas_udf(start_offsets_series, "array<bigint>")
+    return F.pandas_udf(start_offsets_series, T.ArrayType(T.LongType()))
 
 
 #: Exclusive prefix sums of each row's length array (the line start offsets).
