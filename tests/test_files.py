@@ -158,7 +158,8 @@ def test_guard_handles_globs(spark, workdir):
 def test_parse_argv():
     opts, rest = parse_argv(["-D", "a=1", "-Db=2=3", "-D", "a=4", "in", "out"])
     assert opts == {"a": "4", "b": "2=3"} and rest == ["in", "out"]
-    assert parse_argv(["x", "-D"]) == ({}, ["x", "-D"])
+    with pytest.raises(ValueError):
+        parse_argv(["x", "-D"])
 
 
 def test_cli_usage_error_exit_status():

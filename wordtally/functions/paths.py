@@ -32,7 +32,7 @@ def parse_launch_args(argv: Column) -> Column:
 
     ``-D key=value`` and ``-Dkey=value`` are options (a later repeat of a key
     wins); every other argument is positional, in order. A ``-D`` with nothing
-    after it stays positional.
+    after it leaves ``args`` null: the launch is incomplete.
     """
     init = F.struct(
         F.lit(False).alias("pend"),
@@ -53,7 +53,7 @@ def parse_launch_args(argv: Column) -> Column:
         )
 
     def finish(acc: Column) -> Column:
-        rest = F.when(acc["pend"], F.concat(acc["rest"], F.array(F.lit("-D")))).otherwise(acc["rest"])
+        rest = F.when(~acc["pend"], acc["rest"])
         return F.struct(F.map_from_entries(acc["opts"]).alias("options"), rest.alias("args"))
 
     return F.aggregate(F.coalesce(argv, F.array().cast("array<string>")), init, step, finish)

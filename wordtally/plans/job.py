@@ -75,14 +75,17 @@ def parse_argv(argv: Sequence[str]) -> tuple[dict[str, str], list[str]]:
     """Split launch arguments into ``-D`` options and the remaining arguments.
 
     ``-D key=value`` and ``-Dkey=value`` set an option (key before the first
-    '=', later repeats win); everything else is positional.
+    '=', later repeats win); everything else is positional. A ``-D`` with
+    nothing after it raises ``ValueError``.
     """
     options: dict[str, str] = {}
     rest: list[str] = []
     i = 0
     while i < len(argv):
         arg = argv[i]
-        if arg == "-D" and i + 1 < len(argv):
+        if arg == "-D":
+            if i + 1 >= len(argv):
+                raise ValueError("-D needs key=value")
             spec, i = argv[i + 1], i + 2
         elif arg.startswith("-D") and len(arg) > 2:
             spec, i = arg[2:], i + 1
@@ -99,7 +102,10 @@ def parse_argv(argv: Sequence[str]) -> tuple[dict[str, str], list[str]]:
 def main(argv: Sequence[str] | None = None) -> int:
     """Command-line entry; returns the process exit status."""
     args = list(sys.argv[1:] if argv is None else argv)
-    options, rest = parse_argv(args)
+    try:
+        options, rest = parse_argv(args)
+    except ValueError:
+        options, rest = {}, []
     if len(rest) != 2:
         print(USAGE, file=sys.stderr)
         return 2
