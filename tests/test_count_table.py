@@ -36,7 +36,8 @@ def test_upserts_in_any_grouping(spark, tables, workdir):
 def test_stop_midway_then_resume(spark, tables, workdir):
     batches = spark.read.parquet(f"{tables}/count_batches.parquet")
     root = f"{workdir}/table"
-    upsert_counts(spark, root, batches.where(F.col("batch_id") % 2 == 0))
+    first_id = batches.agg(F.min("batch_id")).first()[0]
+    upsert_counts(spark, root, batches.where(F.col("batch_id") == first_id))
     before = rows(read_counts(spark, root))
     # A run that stopped after writing its data but before committing.
     batches.limit(50).select("word", F.lit(1).cast("bigint").alias("cnt")).write.parquet(f"{root}/counts/v=2")

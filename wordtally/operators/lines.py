@@ -84,6 +84,18 @@ def split_lines(
     )
 
 
+def rows_with_items(keys: Sequence[str], items: Column, name: str) -> Column:
+    """Generator: one row ``(keys..., name)`` per input row whose ``items`` array is non-empty.
+
+    Packing the row into a one-element array and filtering it inside the
+    generator computes ``items`` exactly once and leaves no separate Filter
+    for the optimizer to push below a repartition (which would evaluate the
+    expression twice, and before the work was spread over tasks).
+    """
+    packed = F.array(F.struct(*[F.col(k) for k in keys], items.alias(name)))
+    return F.inline(F.filter(packed, lambda r: F.size(r[name]) > 0))
+
+
 def one_copy_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per ``keys`` where rows sharing a key are exact copies.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.tokens import DEFAULT_PREFIXES, kept_tokens, tokens
 from wordtally.operators.aggregate import count_words, top_k, with_position
-from wordtally.operators.lines import one_copy_per_key
+from wordtally.operators.lines import one_copy_per_key, rows_with_items
 from wordtally.operators.tokens import emit_pairs as emit_pairs_op
 from wordtally.session import ensure_parallelism, read_table, scratch_path
 from wordtally.sources.tsv import read_tsv
@@ -116,10 +116,8 @@ def kept_words_per_line(
     cross the network, never the full text.
     """
     arr = kept_tokens(F.col("line"), prefixes)
-    per_line = (
-        ensure_parallelism(lines.where(F.col("line").isNotNull()))
-        .select(*keys, arr.alias("words"))
-        .where(F.size("words") > 0)
+    per_line = ensure_parallelism(lines.where(F.col("line").isNotNull())).select(
+        rows_with_items(keys, arr, "words")
     )
     return one_copy_per_key(per_line, keys)
 
@@ -182,10 +180,8 @@ def prefix_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform(tokens(F.col("line")), lambda w, i: F.struct(i.alias("token_no"), w.alias("word"))),
         lambda t: t["word"].startswith("h") | t["word"].startswith("b"),
     )
-    per_line = (
-        ensure_parallelism(lines.where(F.col("line").isNotNull()))
-        .select(*LINE_KEY, pos.alias("kept"))
-        .where(F.size("kept") > 0)
+    per_line = ensure_parallelism(lines.where(F.col("line").isNotNull())).select(
+        rows_with_items(LINE_KEY, pos, "kept")
     )
     per_line = one_copy_per_key(per_line, LINE_KEY)
     return per_line.select(*LINE_KEY, F.inline("kept")).select(

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from wordtally.functions.tokens import DEFAULT_PREFIXES, kept_tokens
+from wordtally.operators.lines import rows_with_items
 
 LINES_SCHEMA = (
     "file_path string, byte_offset bigint, line string, file_mtime timestamp_ntz, ingested_at timestamp_ntz"
@@ -74,8 +75,7 @@ def running_counts(lines: DataFrame, prefixes: Iterable[str] | None = DEFAULT_PR
     """Streaming totals per kept word over distinct line keys."""
     per_line = (
         lines.where(F.col("line").isNotNull())
-        .select("file_path", "byte_offset", kept_tokens(F.col("line"), prefixes).alias("words"))
-        .where(F.size("words") > 0)
+        .select(rows_with_items(("file_path", "byte_offset"), kept_tokens(F.col("line"), prefixes), "words"))
         .dropDuplicates(["file_path", "byte_offset"])
     )
     return (
