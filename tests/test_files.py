@@ -69,6 +69,8 @@ def test_ingest_refuses_overlap(spark, folder):
         file_ingest(spark, folder, folder)
     with pytest.raises(OverlapError):
         file_ingest(spark, f"{folder}/sub", folder + "/")
+    with pytest.raises(OverlapError):
+        file_ingest(spark, folder, f"{folder}/sub/../table")
     assert os.path.exists(f"{folder}/a.txt")
 
 

@@ -207,11 +207,14 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return top_k(word_counts(corpus(spark, tables_dir)), k)
 
 
-def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct h/b tokens.
 
     Re-delivered lines cannot change a set of distinct words, so no dedup
-    shuffle is needed: one scan, per-task sketches merged at the end.
+    shuffle is needed: one scan, per-task sketches merged at the end. The
+    default ``rsd`` selects 8,192 registers (1.15% standard error), which
+    keeps a 5% error bound above four standard errors at half the cost of
+    the next sketch size up.
     """
     lines = ensure_parallelism(corpus(spark, tables_dir).where(F.col("line").isNotNull()))
     words = lines.select(F.explode(kept_tokens(F.col("line"))).alias("word"))

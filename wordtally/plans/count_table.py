@@ -90,6 +90,9 @@ def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
         fresh = incoming.join(ledger, ["batch_id", "word"], "left_anti")
     else:
         fresh = incoming
+    # Used twice (the merge and the ledger); cached to skip the second anti
+    # join. Lost cache blocks are recomputed from the same committed inputs.
+    fresh = fresh.persist()
     delta = fresh.groupBy("word").agg(
         F.sum(F.col("cnt").cast("bigint")).alias("d_cnt"),
         F.count(F.lit(1)).alias("d_batches"),
@@ -116,4 +119,5 @@ def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
     merged.write.mode("overwrite").parquet(f"{root}/counts/v={new}")
     fresh.select("batch_id", "word").write.mode("overwrite").parquet(f"{root}/merged/v={new}")
     spark.createDataFrame([(new,)], "marker int").write.mode("overwrite").parquet(f"{root}/_commits/v={new}")
+    fresh.unpersist()
     return new

@@ -65,7 +65,7 @@ def run_word_count(
     """
     inputs = [input_path] if isinstance(input_path, str) else list(input_path)
     lines = text_scan(spark, inputs)
-    guard_overlap(spark, [*inputs, *lines.inputFiles()], output_path)
+    guard_overlap(spark, inputs, output_path, files=lines.inputFiles())
     counts = word_count(lines, "line", prefixes)
     tsv_sink(counts, output_path, num_files=num_files)
     return output_path

@@ -27,18 +27,26 @@ DEFAULT_FS = "hdfs://nn-alpha:8020"
 
 def check_launches(requests: DataFrame, default_fs: str = DEFAULT_FS) -> DataFrame:
     """``request_id, input_path, output_path, options, status`` per request."""
+    # Each stage is its own projection so the parsed argv and the qualified
+    # paths are computed once per row and referenced, not re-inlined.
     parsed = requests.select(
         "request_id", "user_name", parse_launch_args(F.col("argv")).alias("p")
     )
     args = F.col("p.args")
     two = F.size(args) == 2
-    q_in = qualify_path(F.when(two, args[0]), F.col("user_name"), default_fs)
-    q_out = qualify_path(F.when(two, args[1]), F.col("user_name"), default_fs)
-    staged = parsed.select(
+    qualified = parsed.select(
         "request_id",
         F.col("p.options").alias("options"),
-        F.when(q_in.isNotNull() & q_out.isNotNull(), path_string(q_in)).alias("input_path"),
-        F.when(q_in.isNotNull() & q_out.isNotNull(), path_string(q_out)).alias("output_path"),
+        qualify_path(F.when(two, args[0]), F.col("user_name"), default_fs).alias("q_in"),
+        qualify_path(F.when(two, args[1]), F.col("user_name"), default_fs).alias("q_out"),
+    )
+    q_in, q_out = F.col("q_in"), F.col("q_out")
+    both = q_in.isNotNull() & q_out.isNotNull()
+    staged = qualified.select(
+        "request_id",
+        "options",
+        F.when(both, path_string(q_in)).alias("input_path"),
+        F.when(both, path_string(q_out)).alias("output_path"),
         glob_base(q_in).alias("_base"),
     )
     inp, out, base = F.col("input_path"), F.col("output_path"), F.col("_base")

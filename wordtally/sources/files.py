@@ -64,14 +64,15 @@ def file_ingest(
     """Load every visible file under ``paths`` into a Parquet table at ``output``.
 
     Rows: ``path, length, content, md5`` with bytes unchanged and the lowercase
-    hex MD5 of the content. An ``output`` equal to or containing an input is
-    refused before anything is written. The table is written in overwrite
+    hex MD5 of the content. An ``output`` that overlaps an input (equal,
+    containing it, or inside it when reading recursively) is refused before
+    anything is written. The table is written in overwrite
     mode through Spark's commit protocol: a run stopped midway leaves no
     visible partial rows, and a rerun over the same folders leaves exactly one
     row per path. Returns the written table.
     """
     inputs = _as_list(paths)
-    guard_overlap(spark, inputs, output)
+    guard_overlap(spark, inputs, output, refuse_inside=recursive)
     files = list_files(spark, inputs, recursive=recursive)
     table = files.select("path", "length", "content", F.md5("content").alias("md5"))
     table.write.mode("overwrite").parquet(output)

@@ -34,21 +34,36 @@ def is_same_or_inside(path: str, folder: str) -> bool:
     return path == folder or path.startswith(folder.rstrip("/") + "/")
 
 
-def guard_overlap(spark: SparkSession, inputs: Iterable[str], output: str) -> str:
-    """Refuse an ``output`` that equals or contains any of ``inputs``.
-
-    ``inputs`` are input folders, globs or the files a scan lists; all are
-    compared fully qualified, so relative spellings, ``.``/``..`` segments and
-    trailing slashes cannot slip past. Returns the qualified output.
+def guard_overlap(
+    spark: SparkSession,
+    inputs: Iterable[str],
+    output: str,
+    files: Iterable[str] = (),
+    *,
+    refuse_inside: bool = False,
+) -> str:
+    """Refuse an ``output`` that equals or contains any input.
+
+    ``inputs`` are the input folders or globs as given: each is qualified
+    against the file system (relative spellings, ``.``/``..`` segments and
+    trailing slashes cannot slip past) and an input glob is also compared by
+    its leading non-glob segments. ``files`` are the files a scan listed;
+    Spark already lists them fully qualified, so they are compared as plain
+    strings without a file-system call each. ``refuse_inside`` also refuses
+    an output below an input, for recursive readers that would pick the
+    output up on the next run. Returns the qualified output.
     """
     out = qualify(spark, output)
     for item in inputs:
         src = qualify(spark, item)
         base = glob_base(src)
-        if is_same_or_inside(src, out) or (base != src and (
+        if is_same_or_inside(src, out) or (refuse_inside and is_same_or_inside(out, base)) or (base != src and (
             is_same_or_inside(base, out) or is_same_or_inside(out, base)
         )):
             raise OverlapError(f"output {out} overlaps input {item}")
+    for f in files:
+        if is_same_or_inside(canonical(f), out):
+            raise OverlapError(f"output {out} contains input file {f}")
     return out
 
 
