@@ -47,6 +47,15 @@ def test_text_scan(spark, folder):
     assert scan(spark, folder, recursive=True) == sorted(expected + [("n.txt", "bsub")])
 
 
+def test_paths_keep_their_spelling(spark, workdir):
+    odd = f"{workdir}/odd names/a b+c%41\u00e9.txt"
+    write(odd, b"hb\n")
+    assert [r.path for r in text_scan(spark, f"{workdir}/odd names").collect()] == [f"file:{odd}"]
+    assert [r.path for r in list_files(spark, f"{workdir}/odd names").collect()] == [f"file:{odd}"]
+    write(f"{workdir}/odd names/empty", b"")
+    assert len(list_files(spark, f"{workdir}/odd names").collect()) == 2
+
+
 def test_invalid_utf8_becomes_replacement(spark, workdir):
     write(f"{workdir}/bad/a.txt", b"h\xff h\xfe\n")
     assert scan(spark, f"{workdir}/bad") == [("a.txt", "h� h�")]

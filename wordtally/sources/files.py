@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.binary import file_name, head_hex, is_hidden_name, raw_bytes
-from wordtally.sources.paths import canonical, guard_overlap
+from wordtally.sources.paths import guard_overlap, listed_path
 from wordtally.sources.text import read_lines
 
 
@@ -37,7 +37,7 @@ def list_files(
         reader = reader.option("recursiveFileLookup", "true")
     scan = reader.load(_as_list(paths))
     visible = scan.where(~is_hidden_name(file_name(F.col("path"))))
-    listed = spark.createDataFrame([(canonical(p),) for p in scan.inputFiles()], "path string")
+    listed = spark.createDataFrame([(listed_path(p),) for p in scan.inputFiles()], "path string")
     read_paths = visible.select(F.regexp_replace("path", "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/").alias("path"))
     empty = (
         listed.where(~is_hidden_name(file_name(F.col("path"))))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _SCHEME_TRIPLE_SLASH = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):///")
 
@@ -30,6 +32,20 @@ def canonical(path: str) -> str:
     return path
 
 
+def listed_path(uri: str) -> str:
+    """A path as Spark lists it (URI-escaped) back to its stored spelling."""
+    return canonical(unquote(uri))
+
+
+def listed_path_col(uri: Column) -> Column:
+    """Column form of :func:`listed_path` for ``_metadata.file_path`` values.
+
+    A literal '+' is protected first because URL decoding would turn it into
+    a space; escaped paths never contain a bare '+' meaning space.
+    """
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
 def is_same_or_inside(path: str, folder: str) -> bool:
     return path == folder or path.startswith(folder.rstrip("/") + "/")
 
@@ -62,7 +78,7 @@ def guard_overlap(
         )):
             raise OverlapError(f"output {out} overlaps input {item}")
     for f in files:
-        if is_same_or_inside(canonical(f), out):
+        if is_same_or_inside(listed_path(f), out):
             raise OverlapError(f"output {out} contains input file {f}")
     return out
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.binary import is_hidden_name
+from wordtally.sources.paths import listed_path_col
 
 
 def read_lines(
@@ -23,6 +24,7 @@ def read_lines(
     at the start of a file only, and splits large uncompressed files across
     tasks. Files named ``_*`` or ``.*`` are skipped at every depth; the
     explicit name filter also covers the few such names Spark itself keeps.
+    Paths are reported as stored (Spark's URI escaping undone).
     """
     reader = spark.read.format("text")
     if recursive:
@@ -30,7 +32,7 @@ def read_lines(
     raw = reader.load(list(paths) if not isinstance(paths, str) else paths)
     meta = F.col("_metadata")
     return raw.where(~is_hidden_name(meta["file_name"])).select(
-        meta["file_path"].alias("path"),
+        listed_path_col(meta["file_path"]).alias("path"),
         meta["file_size"].alias("file_size"),
         meta["file_block_start"].alias("split_start"),
         meta["file_block_length"].alias("split_length"),

@@ -33,6 +33,22 @@ LINES_SCHEMA = (
 )
 TOTALS_SCHEMA = "word string, cnt bigint"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless another store was chosen.
+
+    The dedup state holds every line key seen so far; the default store keeps
+    it all in executor memory, RocksDB keeps it on local disk with a bounded
+    cache and checkpoints it to the checkpoint folder.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, _IN_MEMORY_PROVIDER)
+    if current.split(".")[-1] == _IN_MEMORY_PROVIDER.split(".")[-1]:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
+
 
 def _latest(spark: SparkSession, table_root: str) -> int | None:
     try:
@@ -99,8 +115,9 @@ def start_word_count_stream(
 
     ``available_now`` processes what has arrived (in as many micro-batches as
     ``max_files_per_trigger`` gives) and stops; otherwise it runs until
-    stopped.
+    stopped. Streaming state goes to RocksDB unless a state store is set.
     """
+    use_disk_backed_state(spark)
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
