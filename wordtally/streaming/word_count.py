@@ -58,31 +58,38 @@ def _latest(spark: SparkSession, table_root: str) -> int | None:
     return None if row["v"] is None else int(row["v"])
 
 
-def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest committed running-count table: ``word, cnt``."""
-    version = _latest(spark, table_root)
+def _totals_at(spark: SparkSession, table_root: str, version: int | None) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return spark.read.parquet(f"{table_root}/counts/v={version}")
 
 
+def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest committed running-count table: ``word, cnt``."""
+    return _totals_at(spark, table_root, _latest(spark, table_root))
+
+
 def _merge_into(table_root: str):
     def merge(updates: DataFrame, epoch: int) -> None:
         spark = updates.sparkSession
-        if updates.isEmpty():
-            return
-        base = _latest(spark, table_root)
-        if base is not None and base >= epoch:
-            # Replay of a batch already committed: the totals are the same.
-            return
-        current = read_totals(spark, table_root)
-        merged = current.join(updates.select("word"), "word", "left_anti").unionByName(
-            updates.select("word", F.col("cnt").cast("bigint").alias("cnt"))
-        )
-        merged.write.mode("overwrite").parquet(f"{table_root}/counts/v={epoch}")
-        spark.createDataFrame([(epoch,)], "marker int").write.mode("overwrite").parquet(
-            f"{table_root}/_commits/v={epoch}"
-        )
+        # The micro-batch result is used twice; cache it so the stateful plan
+        # runs once. A lost block is recomputed from the same batch.
+        updates = updates.select("word", F.col("cnt").cast("bigint").alias("cnt")).persist()
+        try:
+            if updates.isEmpty():
+                return
+            base = _latest(spark, table_root)
+            if base is not None and base >= epoch:
+                # Replay of a batch already committed: the totals are the same.
+                return
+            current = _totals_at(spark, table_root, base)
+            merged = current.join(updates.select("word"), "word", "left_anti").unionByName(updates)
+            merged.write.mode("overwrite").parquet(f"{table_root}/counts/v={epoch}")
+            spark.createDataFrame([(epoch,)], "marker int").write.mode("overwrite").parquet(
+                f"{table_root}/_commits/v={epoch}"
+            )
+        finally:
+            updates.unpersist()
 
     return merge
 
