@@ -88,6 +88,11 @@ def test_list_files_skips_hidden(spark, folder):
     assert names == ["a.txt", "e.txt", "n.txt", "z.gz"]
 
 
+def test_list_files_glob(spark, folder):
+    names = sorted(os.path.basename(r.path) for r in list_files(spark, folder, glob="*.txt").collect())
+    assert names == ["a.txt", "e.txt", "n.txt"]
+
+
 def test_file_profile(spark, folder):
     got = {os.path.basename(r.path): tuple(r)[1:] for r in file_profile(spark, folder).collect()}
     size = os.path.getsize

@@ -22,7 +22,11 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 
 def list_files(
-    spark: SparkSession, paths: str | Sequence[str], *, recursive: bool = True
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    *,
+    recursive: bool = True,
+    glob: str | None = None,
 ) -> DataFrame:
     """Every visible file under ``paths`` with its exact bytes.
 
@@ -30,11 +34,14 @@ def list_files(
     files left compressed), ``modified_at``. Names starting with ``_`` or
     ``.`` are skipped at every depth. Spark's binary file source never emits
     zero-length files, so those come from the scan's own file listing (paths
-    only) and join back with empty content.
+    only) and join back with empty content. ``glob`` keeps only file names
+    matching the pattern (for example ``*.txt``).
     """
     reader = spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     scan = reader.load(_as_list(paths))
     visible = scan.where(~is_hidden_name(file_name(F.col("path"))))
     listed = spark.createDataFrame([(listed_path(p),) for p in scan.inputFiles()], "path string")
@@ -60,6 +67,7 @@ def file_ingest(
     output: str,
     *,
     recursive: bool = True,
+    glob: str | None = None,
 ) -> DataFrame:
     """Load every visible file under ``paths`` into a Parquet table at ``output``.
 
@@ -73,7 +81,7 @@ def file_ingest(
     """
     inputs = _as_list(paths)
     guard_overlap(spark, inputs, output, refuse_inside=recursive)
-    files = list_files(spark, inputs, recursive=recursive)
+    files = list_files(spark, inputs, recursive=recursive, glob=glob)
     table = files.select("path", "length", "content", F.md5("content").alias("md5"))
     table.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
