@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -46,14 +45,3 @@ def tables(data_dir) -> str:
 @pytest.fixture
 def workdir():
     return tempfile.mkdtemp(prefix="run-")
-
-
-def duck(tables_dir: str, names: tuple[str, ...]) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con
-
-
-def rows(df) -> list[tuple]:
-    return sorted(tuple(r) for r in df.collect())

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck, rows
+from tabletools import duck, rows
 from wordtally.plans import corpus, documents
 
 EXACT = [

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import duck, rows
+from tabletools import duck, rows
 from wordtally.plans.count_table import COUNT_TABLE_SQL, SUM_BY_KEY_SQL, read_counts, sum_by_key, upsert_counts
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows
+from tabletools import duck, rows
 from wordtally.plans import reports
 
 

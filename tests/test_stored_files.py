@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows
+from tabletools import rows
 from wordtally.operators.lines import split_lines
 from wordtally.plans import stored_files
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import duck, rows
+from tabletools import duck, rows
 from wordtally.plans.corpus import WORD_COUNT_LINES_SQL
 from wordtally.streaming.word_count import read_totals, start_word_count_stream
 
