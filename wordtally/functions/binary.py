@@ -70,10 +70,20 @@ def _make_gunzip():
     def gunzip_series(content: pd.Series) -> pd.Series:
         import gzip as gz
 
-        return content.map(lambda b: None if b is None else gz.decompress(b))
+        return content.map(lambda b: None if b is None else (gz.decompress(b) if len(b) else b""))
 
     return F.pandas_udf(gunzip_series, T.BinaryType())
 
 
-#: Decompress gzip bytes (all members). Arrow-batched; apply only to .gz rows.
+#: Decompress gzip bytes (all members); null stays null. Arrow-batched.
 gunzip = _make_gunzip()
+
+
+def decompressed(content: Column, path: Column) -> Column:
+    """``content`` with ``.gz`` files decompressed, other files unchanged.
+
+    Only ``.gz`` rows send their bytes to Python: the helper gets null for
+    every other row, so one scan serves both kinds of file.
+    """
+    is_gz = path.endswith(".gz")
+    return F.coalesce(gunzip(F.when(is_gz, content)), content)

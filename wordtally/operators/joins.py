@@ -14,6 +14,11 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["b"] or 0)
 
 
+def sized(small: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``small`` with a broadcast hint when it measures under ``limit_bytes``."""
+    return F.broadcast(small) if measured_bytes(small) <= limit_bytes else small
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -29,6 +34,4 @@ def join_small(
     limit the join falls back to Spark's shuffle join, which scales with both
     sides.
     """
-    if measured_bytes(small) <= limit_bytes:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(sized(small, limit_bytes), on, how)

@@ -96,6 +96,17 @@ def rows_with_items(keys: Sequence[str], items: Column, name: str) -> Column:
     return F.inline(F.filter(packed, lambda r: F.size(r[name]) > 0))
 
 
+def rows_where(fields: dict[str, Column], keep) -> Column:
+    """Generator: the row ``fields`` when ``keep(row)`` holds, else no row.
+
+    Like :func:`rows_with_items`, the fields are computed once and the
+    condition is applied inside the generator, so the optimizer cannot push
+    a copy of an expensive field expression into a filter or join condition.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))
+    return F.inline(F.filter(packed, keep))
+
+
 def one_copy_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per ``keys`` where rows sharing a key are exact copies.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.binary import (
     byte_view,
     file_name,
-    gunzip,
+    decompressed,
     has_bom,
     is_hidden_name,
     strip_bom,
@@ -25,6 +25,7 @@ from wordtally.functions.binary import (
 )
 from wordtally.functions.tokens import DEFAULT_PREFIXES
 from wordtally.operators.joins import join_small
+from wordtally.operators.lines import rows_where
 from wordtally.operators.lines import split_lines as split_lines_op
 from wordtally.plans.job import word_count_per
 from wordtally.session import ensure_parallelism, read_table
@@ -98,33 +99,36 @@ def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Uncompressed files are counted straight from the block's bytes, with no
     per-line rows at all. A ``.gz`` file cannot be split: its decompressed
-    lines all belong to its first block.
+    lines all belong to its first block. One scan of the files serves both
+    kinds; only ``.gz`` bytes go to the Python decompressor, once per file.
     """
     files = stored_files(spark, tables_dir)
     visible = ensure_parallelism(
         files.where(~is_hidden_name(file_name(F.col("path")))).select("file_id", "path", "content")
+    ).select(
+        "file_id",
+        "path",
+        decompressed(F.col("content"), F.col("path")).alias("text"),
+        F.col("path").endswith(".gz").alias("is_gz"),
     )
-    is_gz = F.col("path").endswith(".gz")
     blocks = file_blocks(spark, tables_dir).select("block_id", "file_id", "block_offset", "block_length")
-
-    plain = join_small(visible.where(~is_gz), blocks, "file_id")
-    n_plain, head_plain = _block_lines(
-        F.col("content"), F.col("block_offset"), F.col("block_length"), F.length("content")
-    )
-    plain_rows = plain.select(
-        "block_id", "path", "block_offset", "block_length",
-        n_plain.alias("n_lines"), head_plain.alias("head_hex"),
-    )
-
-    first_blocks = blocks.where(F.col("block_offset") == 0)
-    gz = join_small(visible.where(is_gz), first_blocks, "file_id").withColumn("text", gunzip("content"))
-    size = F.length("text")
-    n_gz, head_gz = _block_lines(F.col("text"), F.lit(0), size, size)
-    gz_rows = gz.where(size > 0).select(
-        "block_id", "path", "block_offset", "block_length",
-        n_gz.alias("n_lines"), head_gz.alias("head_hex"),
+    joined = join_small(visible, blocks, "file_id").where(~F.col("is_gz") | (F.col("block_offset") == 0))
+    gz, size = F.col("is_gz"), F.length("text")
+    n_lines, head = _block_lines(
+        F.col("text"),
+        F.when(gz, F.lit(0).cast("bigint")).otherwise(F.col("block_offset")),
+        F.when(gz, size.cast("bigint")).otherwise(F.col("block_length")),
+        size,
     )
-    return plain_rows.unionByName(gz_rows).where(F.col("n_lines") > 0)
+    fields = {
+        "block_id": F.col("block_id"),
+        "path": F.col("path"),
+        "block_offset": F.col("block_offset"),
+        "block_length": F.col("block_length"),
+        "n_lines": F.when(size > 0, n_lines).otherwise(F.lit(0).cast("bigint")),
+        "head_hex": head,
+    }
+    return joined.select(rows_where(fields, lambda r: r["n_lines"] > 0))
 
 
 def word_count_ingested(
@@ -133,8 +137,8 @@ def word_count_ingested(
     """The h/b word count per dataset, straight from the stored-files table.
 
     Reads each dataset's top-level visible files as the text scan would:
-    ``.gz`` content is decompressed (Arrow-batched, only those rows go to
-    Python), a leading byte order mark is dropped and invalid UTF-8 replaced.
+    ``.gz`` content is decompressed (Arrow-batched; only those rows' bytes go
+    to Python, from the same single scan), a leading byte order mark is dropped and invalid UTF-8 replaced.
     Line terminators are token delimiters, so whole files are tokenized
     without splitting lines first. Columns: ``dataset, word, cnt``.
     """
@@ -144,8 +148,7 @@ def word_count_ingested(
         & ~is_hidden_name(file_name(F.col("path")))
     ).select("dataset", "path", "content")
     top = ensure_parallelism(top)
-    is_gz = F.col("path").endswith(".gz")
-    raw = top.where(~is_gz).unionByName(top.where(is_gz).withColumn("content", gunzip("content")))
-    text = raw.select("dataset", utf8_text(strip_bom(F.col("content"))).alias("text"))
+    raw = decompressed(F.col("content"), F.col("path"))
+    text = top.select("dataset", utf8_text(strip_bom(raw)).alias("text"))
     counts = word_count_per(text, "dataset", "text", prefixes)
     return counts.withColumnRenamed("_key", "dataset").select("dataset", "word", "cnt")
