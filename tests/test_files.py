@@ -154,6 +154,18 @@ def test_run_word_count_bytes(spark, workdir, data, expected):
     assert b"".join(open(f"{out}/{p}", "rb").read() for p in parts) == expected
 
 
+def test_run_word_count_many_sorted_files(spark, workdir):
+    words = [f"h{i:03d}" for i in range(200)] + [f"b{i:03d}" for i in range(200)]
+    src = write(f"{workdir}/many/in/data.txt", " ".join(words).encode())
+    out = f"{workdir}/many/out"
+    run_word_count(spark, os.path.dirname(src), out, num_files=3)
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    assert len(parts) == 3
+    seen = [open(f"{out}/{p}", "rb").read().splitlines() for p in parts]
+    flat = [line.split(b"\t")[0] for part in seen for line in part]
+    assert flat == sorted(w.encode() for w in words)
+
+
 def test_run_word_count_refuses_output_over_input(spark, workdir):
     src = write(f"{workdir}/guard/in/data.txt", b"hello\n")
     with pytest.raises(OverlapError):

@@ -8,6 +8,8 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tabletools import rows
 from wordtally.operators.lines import split_lines
@@ -136,3 +138,25 @@ def test_word_count_ingested(spark, tables, source):
             if tok[:1] in ("h", "b"):
                 counts[(r["dataset"], tok)] += 1
     assert rows(stored_files.word_count_ingested(spark, tables)) == sorted((d, w, c) for (d, w), c in counts.items())
+
+
+# Made-up byte strings mixing terminators, a BOM, invalid UTF-8 and multibyte text.
+PIECES = [b"\r", b"\n", b"\r\n", b"a", b"hb", b" ", b"\xef\xbb\xbf", b"\xff", b"\xc3\xa9", b"\xe2\x80\xa8"]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(chunks=st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map(b"".join), min_size=1, max_size=6),
+       cap=st.sampled_from([None, 1, 2, 4]))
+def test_split_lines_property(spark, chunks, cap):
+    df = spark.createDataFrame(list(enumerate(chunks)), "id long, content binary")
+    got = sorted(tuple(r) for r in split_lines(df, "content", "id", max_line_bytes=cap).collect())
+    expected = []
+    for i, data in enumerate(chunks):
+        off = 0
+        for n, line in enumerate(raw_lines(data)):
+            body = re.match(rb"[^\r\n]*", line).group(0)
+            body = body[:cap] if cap else body
+            expected.append((i, n, body.decode("utf-8", "replace"), len(line), off))
+            off += len(line)
+        assert off == len(data)
+    assert got == sorted(expected)

@@ -98,3 +98,15 @@ def test_word_count_matches_brute_force(spark, lines):
     # Counts sum to the number of kept tokens, independent of partitioning.
     again = sorted(tuple(r) for r in word_count(df.repartition(3)).collect())
     assert again == got
+
+
+def test_sort_by_key_ranges(spark):
+    from wordtally.operators.aggregate import sort_by_key
+
+    # Byte order, not locale or UTF-16 order.
+    words = ["hz", "hZ", "h2", "h10", "h\u00e9", "h\uff5e", "h\U0001f600", "b"]
+    df = spark.createDataFrame([(w,) for w in words], "word string")
+    assert [r.word for r in sort_by_key(df).collect()] == sorted(words, key=lambda w: w.encode())
+    parts = sort_by_key(df, num_partitions=3).rdd.glom().collect()
+    flat = [r.word for part in parts for r in part]
+    assert flat == sorted(words, key=lambda w: w.encode())
