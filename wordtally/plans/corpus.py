@@ -112,14 +112,17 @@ def kept_words_per_line(
 ) -> DataFrame:
     """Each distinct line's kept tokens as one array, lines with none dropped.
 
-    Tokenizing before the dedup shuffle means only line keys and kept tokens
-    cross the network, never the full text.
+    With a prefix filter, tokenizing before the dedup shuffle means only line
+    keys and the few kept tokens cross the network. Without one every token
+    is kept, and the line text is more compact than its token array, so the
+    lines are deduplicated first and tokenized after the shuffle.
     """
+    present = ensure_parallelism(lines.where(F.col("line").isNotNull()))
+    if prefixes is None:
+        distinct = one_copy_per_key(present.select(*keys, "line"), keys)
+        return distinct.select(rows_with_items(keys, tokens(F.col("line")), "words"))
     arr = kept_tokens(F.col("line"), prefixes)
-    per_line = ensure_parallelism(lines.where(F.col("line").isNotNull())).select(
-        rows_with_items(keys, arr, "words")
-    )
-    return one_copy_per_key(per_line, keys)
+    return one_copy_per_key(present.select(rows_with_items(keys, arr, "words")), keys)
 
 
 def word_counts(

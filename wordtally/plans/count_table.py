@@ -6,9 +6,9 @@ must count once whenever they arrive.
 
 Table layout under ``root`` (all Parquet, all on shared storage)::
 
-    counts/v=N/    word, cnt, n_batches, last_emitted_at   (full state at version N)
-    merged/v=N/    batch_id, word                          (pairs first merged by version N)
-    _commits/v=N/  one marker row, written last
+    counts/v=N/               word, cnt, n_batches, last_emitted_at  (full state at version N)
+    merged/v=N/batch_id=B/    word                                   (pairs first merged by version N)
+    _commits/v=N/             one marker row, written last
 
 Version N exists only once its commit marker does. An upsert reads the
 latest committed version, writes version N+1 with overwrite (so a run that
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wordtally.operators.aggregate import sum_by_key as sum_by_key_op
+from wordtally.operators.joins import sized
 from wordtally.session import read_table
 
 COUNTS_SCHEMA = "word string, cnt bigint, n_batches bigint, last_emitted_at timestamp"
@@ -78,20 +79,24 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
 def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
     """Merge ``batches`` into the count table at ``root``; returns the new version.
 
-    Pairs already merged are skipped by an anti join with the merged-pairs
-    ledger; the remaining pairs are summed per word and combined with the
+    Pairs already merged are found by streaming the merged-pairs history
+    past the incoming keys (broadcast once measured small, so the history is
+    scanned, not shuffled, and only its batch folders that the incoming rows
+    touch need reading); the rest are summed per word and combined with the
     current state by a full outer join on word (both sides hash partitioned
     by word, so the state never has to fit in one task).
     """
     version = _committed_version(spark, root)
-    incoming = distinct_counts(batches.select("batch_id", "word", "cnt", "emitted_at"))
+    # Used for sizing, the history check and the merge: cached, and lost
+    # blocks are recomputed from the same input.
+    incoming = distinct_counts(batches.select("batch_id", "word", "cnt", "emitted_at")).persist()
+    pair = ["batch_id", "word"]
     if version:
-        ledger = spark.read.parquet(f"{root}/merged").where(F.col("v") <= version).select("batch_id", "word")
-        fresh = incoming.join(ledger, ["batch_id", "word"], "left_anti")
+        history = spark.read.parquet(f"{root}/merged").where(F.col("v") <= version).select(*pair)
+        seen = history.join(sized(incoming.select(*pair)), pair, "left_semi")
+        fresh = incoming.join(seen, pair, "left_anti")
     else:
         fresh = incoming
-    # Used twice (the merge and the ledger); cached to skip the second anti
-    # join. Lost cache blocks are recomputed from the same committed inputs.
     fresh = fresh.persist()
     delta = fresh.groupBy("word").agg(
         F.sum(F.col("cnt").cast("bigint")).alias("d_cnt"),
@@ -117,7 +122,14 @@ def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
         )
     new = version + 1
     merged.write.mode("overwrite").parquet(f"{root}/counts/v={new}")
-    fresh.select("batch_id", "word").write.mode("overwrite").parquet(f"{root}/merged/v={new}")
+    (
+        fresh.select(*pair)
+        .hint("rebalance", "batch_id")
+        .write.mode("overwrite")
+        .partitionBy("batch_id")
+        .parquet(f"{root}/merged/v={new}")
+    )
     spark.createDataFrame([(new,)], "marker int").write.mode("overwrite").parquet(f"{root}/_commits/v={new}")
     fresh.unpersist()
+    incoming.unpersist()
     return new
