@@ -41,9 +41,11 @@ def listed_path_col(uri: Column) -> Column:
     """Column form of :func:`listed_path` for ``_metadata.file_path`` values.
 
     A literal '+' is protected first because URL decoding would turn it into
-    a space; escaped paths never contain a bare '+' meaning space.
+    a space; escaped paths never contain a bare '+' meaning space. Paths
+    without any escape (the usual case) skip decoding, which matters because
+    the value is evaluated once per line.
     """
-    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    return F.when(uri.contains("%"), F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))).otherwise(uri)
 
 
 def is_same_or_inside(path: str, folder: str) -> bool:
