@@ -6,6 +6,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from wordtally.plans.job import parse_argv
 from wordtally.plans.launch import check_launches, launch_check
@@ -35,11 +37,8 @@ def inside(p: str, folder: str) -> bool:
 
 
 def expected_row(argv, user):
-    try:
-        opts, rest = parse_argv(argv)
-    except ValueError:
-        return None, None, {}, "usage_error"
-    if len(rest) != 2:
+    opts, rest = parse_argv(argv)
+    if rest is None or len(rest) != 2:
         return None, None, opts, "usage_error"
     qi, qo = qualify(rest[0], user), qualify(rest[1], user)
     if qi is None or qo is None:
@@ -85,3 +84,22 @@ def test_handpicked(spark):
     assert got[5] == ("hdfs://nn-alpha:8020/a/c", "hdfs://nn-alpha:8020/a", {}, "overlap")
     assert got[6][3] == "ok"
     assert got[7][3] == "usage_error" and got[8][3] == "usage_error"
+
+
+# Made-up argument lists mixing options, dangling -D, dots, globs and schemes.
+ARGS = st.sampled_from([
+    "-D", "-Dk=1", "-Dk=2", "k=3", "-Dx", "a=b=c", "in", "out", "/data/in", "/data", "../x", "./y/",
+    "hdfs://NN:1/a", "/data/in/2026*", "--verbose", "",
+])
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(argvs=st.lists(st.lists(ARGS, max_size=6), min_size=1, max_size=10),
+       user=st.sampled_from([None, "u"]))
+def test_table_check_agrees_with_rules(spark, argvs, user):
+    df = spark.createDataFrame(
+        [(i, user, a) for i, a in enumerate(argvs)], "request_id long, user_name string, argv array<string>"
+    )
+    got = {r.request_id: (r.input_path, r.output_path, dict(r.options), r.status)
+           for r in check_launches(df).collect()}
+    assert got == {i: expected_row(a, user) for i, a in enumerate(argvs)}

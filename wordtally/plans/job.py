@@ -71,12 +71,13 @@ def run_word_count(
     return output_path
 
 
-def parse_argv(argv: Sequence[str]) -> tuple[dict[str, str], list[str]]:
+def parse_argv(argv: Sequence[str]) -> tuple[dict[str, str], list[str] | None]:
     """Split launch arguments into ``-D`` options and the remaining arguments.
 
     ``-D key=value`` and ``-Dkey=value`` set an option (key before the first
     '=', later repeats win); everything else is positional. A ``-D`` with
-    nothing after it raises ``ValueError``.
+    nothing after it makes the launch incomplete: the positional list is
+    ``None`` (the options parsed so far are still returned).
     """
     options: dict[str, str] = {}
     rest: list[str] = []
@@ -85,7 +86,7 @@ def parse_argv(argv: Sequence[str]) -> tuple[dict[str, str], list[str]]:
         arg = argv[i]
         if arg == "-D":
             if i + 1 >= len(argv):
-                raise ValueError("-D needs key=value")
+                return options, None
             spec, i = argv[i + 1], i + 2
         elif arg.startswith("-D") and len(arg) > 2:
             spec, i = arg[2:], i + 1
@@ -102,11 +103,8 @@ def parse_argv(argv: Sequence[str]) -> tuple[dict[str, str], list[str]]:
 def main(argv: Sequence[str] | None = None) -> int:
     """Command-line entry; returns the process exit status."""
     args = list(sys.argv[1:] if argv is None else argv)
-    try:
-        options, rest = parse_argv(args)
-    except ValueError:
-        options, rest = {}, []
-    if len(rest) != 2:
+    options, rest = parse_argv(args)
+    if rest is None or len(rest) != 2:
         print(USAGE, file=sys.stderr)
         return 2
     builder = SparkSession.builder.appName("wordtally word count")
