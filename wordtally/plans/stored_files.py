@@ -31,6 +31,12 @@ from wordtally.plans.job import word_count_per
 from wordtally.session import ensure_parallelism, read_table
 
 
+# The block list grows with total bytes / block size (about a million rows
+# per 100 TB at 128 MB blocks), so a measured broadcast of up to this size
+# keeps file contents from ever being shuffled; beyond it the join shuffles.
+BLOCK_BROADCAST_LIMIT = 512 * 1024 * 1024
+
+
 def stored_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "source_files")
 
@@ -54,7 +60,7 @@ def split_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored block with its file path, placement and first ten raw bytes."""
     files = ensure_parallelism(stored_files(spark, tables_dir).select("file_id", "path", "content"))
     blocks = file_blocks(spark, tables_dir)
-    joined = join_small(files, blocks, "file_id")
+    joined = join_small(files, blocks, "file_id", limit_bytes=BLOCK_BROADCAST_LIMIT)
     head = F.col("content").substr(
         (F.col("block_offset") + 1).cast("int"), F.least(F.col("block_length"), F.lit(10)).cast("int")
     )
@@ -112,7 +118,7 @@ def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("path").endswith(".gz").alias("is_gz"),
     )
     blocks = file_blocks(spark, tables_dir).select("block_id", "file_id", "block_offset", "block_length")
-    joined = join_small(visible, blocks, "file_id").where(~F.col("is_gz") | (F.col("block_offset") == 0))
+    joined = join_small(visible, blocks, "file_id", limit_bytes=BLOCK_BROADCAST_LIMIT).where(~F.col("is_gz") | (F.col("block_offset") == 0))
     gz, size = F.col("is_gz"), F.length("text")
     n_lines, head = _block_lines(
         F.col("text"),
