@@ -28,3 +28,18 @@ def test_documents_plan(spark, tables):
 def test_launch_plan_has_no_shuffle_or_python(spark, tables):
     p = plan(launch.launch_check(spark, tables))
     assert "Exchange" not in p and "Python" not in p
+
+
+def test_join_small_broadcasts_only_when_measured_small(spark):
+    from wordtally.operators.joins import join_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(join_small(big, small, "k"))
+        fallback = join_small(big, small, "k", limit_bytes=0)
+        assert "BroadcastHashJoin" not in plan(fallback)
+        assert fallback.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -118,7 +118,9 @@ def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("path").endswith(".gz").alias("is_gz"),
     )
     blocks = file_blocks(spark, tables_dir).select("block_id", "file_id", "block_offset", "block_length")
-    joined = join_small(visible, blocks, "file_id", limit_bytes=BLOCK_BROADCAST_LIMIT).where(~F.col("is_gz") | (F.col("block_offset") == 0))
+    joined = join_small(visible, blocks, "file_id", limit_bytes=BLOCK_BROADCAST_LIMIT).where(
+        ~F.col("is_gz") | (F.col("block_offset") == 0)
+    )
     gz, size = F.col("is_gz"), F.length("text")
     n_lines, head = _block_lines(
         F.col("text"),
