@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from wordtally.operators.aggregate import sum_by_key as sum_by_key_op
 from wordtally.operators.joins import sized
 from wordtally.session import read_table
+from wordtally.sources.versioned import commit, committed_version, version_path
 
 COUNTS_SCHEMA = "word string, cnt bigint, n_batches bigint, last_emitted_at timestamp"
 
@@ -61,11 +61,7 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _committed_version(spark: SparkSession, root: str) -> int:
-    try:
-        row = spark.read.parquet(f"{root}/_commits").agg(F.max("v").alias("v")).first()
-    except AnalysisException:
-        return 0
-    return int(row["v"] or 0)
+    return committed_version(spark, root) or 0
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +69,7 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     version = _committed_version(spark, root)
     if version == 0:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.parquet(f"{root}/counts/v={version}")
+    return spark.read.parquet(version_path(root, "counts", version))
 
 
 def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
@@ -121,15 +117,15 @@ def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
             F.col("d_last").alias("last_emitted_at"),
         )
     new = version + 1
-    merged.write.mode("overwrite").parquet(f"{root}/counts/v={new}")
+    merged.write.mode("overwrite").parquet(version_path(root, "counts", new))
     (
         fresh.select(*pair)
         .hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .partitionBy("batch_id")
-        .parquet(f"{root}/merged/v={new}")
+        .parquet(version_path(root, "merged", new))
     )
-    spark.createDataFrame([(new,)], "marker int").write.mode("overwrite").parquet(f"{root}/_commits/v={new}")
+    commit(spark, root, new)
     fresh.unpersist()
     incoming.unpersist()
     return new

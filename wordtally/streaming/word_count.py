@@ -23,10 +23,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from wordtally.functions.tokens import DEFAULT_PREFIXES, kept_tokens
 from wordtally.operators.lines import rows_with_items
+from wordtally.sources.versioned import commit, committed_version, version_path
 
 LINES_SCHEMA = (
     "file_path string, byte_offset bigint, line string, file_mtime timestamp_ntz, ingested_at timestamp_ntz"
@@ -50,23 +50,15 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
 
 
-def _latest(spark: SparkSession, table_root: str) -> int | None:
-    try:
-        row = spark.read.parquet(f"{table_root}/_commits").agg(F.max("v").alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if row["v"] is None else int(row["v"])
-
-
 def _totals_at(spark: SparkSession, table_root: str, version: int | None) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.parquet(f"{table_root}/counts/v={version}")
+    return spark.read.parquet(version_path(table_root, "counts", version))
 
 
 def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest committed running-count table: ``word, cnt``."""
-    return _totals_at(spark, table_root, _latest(spark, table_root))
+    return _totals_at(spark, table_root, committed_version(spark, table_root))
 
 
 def _merge_into(table_root: str):
@@ -78,16 +70,14 @@ def _merge_into(table_root: str):
         try:
             if updates.isEmpty():
                 return
-            base = _latest(spark, table_root)
+            base = committed_version(spark, table_root)
             if base is not None and base >= epoch:
                 # Replay of a batch already committed: the totals are the same.
                 return
             current = _totals_at(spark, table_root, base)
             merged = current.join(updates.select("word"), "word", "left_anti").unionByName(updates)
-            merged.write.mode("overwrite").parquet(f"{table_root}/counts/v={epoch}")
-            spark.createDataFrame([(epoch,)], "marker int").write.mode("overwrite").parquet(
-                f"{table_root}/_commits/v={epoch}"
-            )
+            merged.write.mode("overwrite").parquet(version_path(table_root, "counts", epoch))
+            commit(spark, table_root, epoch)
         finally:
             updates.unpersist()
 
