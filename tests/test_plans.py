@@ -21,7 +21,9 @@ def test_word_count_plan(spark, tables):
 
 def test_documents_plan(spark, tables):
     p = plan(documents.word_count_documents(spark, tables))
-    assert "ReadSchema: struct<text:string>" in p
+    # Only the text, plus the id used to spread a single-split input.
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in p
+    assert "lang" not in p and "n_chars" not in p
     assert "partial_count" in p and "Python" not in p
 
 

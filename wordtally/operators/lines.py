@@ -84,16 +84,17 @@ def split_lines(
     )
 
 
-def rows_with_items(keys: Sequence[str], items: Column, name: str) -> Column:
-    """Generator: one row ``(keys..., name)`` per input row whose ``items`` array is non-empty.
-
-    Packing the row into a one-element array and filtering it inside the
-    generator computes ``items`` exactly once and leaves no separate Filter
-    for the optimizer to push below a repartition (which would evaluate the
-    expression twice, and before the work was spread over tasks).
+def rows_with_items(items: Column, name: str) -> Column:
+    """Generator column: ``items`` as ``name`` for rows where it is non-empty, else no row.
+
+    Select it beside the row's other columns. Wrapping the array in a
+    one-element array and filtering inside the generator computes ``items``
+    exactly once and leaves no separate Filter for the optimizer to push below
+    a repartition (which would evaluate the expression twice, and before the
+    work was spread over tasks). The other columns pass through unchanged, so
+    a partitioning on them still holds after the generator.
     """
-    packed = F.array(F.struct(*[F.col(k) for k in keys], items.alias(name)))
-    return F.inline(F.filter(packed, lambda r: F.size(r[name]) > 0))
+    return F.explode(F.filter(F.array(items), lambda a: F.size(a) > 0)).alias(name)
 
 
 def rows_where(fields: dict[str, Column], keep) -> Column:

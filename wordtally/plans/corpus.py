@@ -104,7 +104,7 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Non-null lines, one copy per ``(file_path, byte_offset)``."""
     kept = lines.where(F.col("line").isNotNull()).select(*LINE_KEY, "line")
-    return one_copy_per_key(ensure_parallelism(kept), LINE_KEY)
+    return one_copy_per_key(ensure_parallelism(kept, keys=LINE_KEY), LINE_KEY)
 
 
 def kept_words_per_line(
@@ -117,12 +117,12 @@ def kept_words_per_line(
     is kept, and the line text is more compact than its token array, so the
     lines are deduplicated first and tokenized after the shuffle.
     """
-    present = ensure_parallelism(lines.where(F.col("line").isNotNull()))
+    present = ensure_parallelism(lines.where(F.col("line").isNotNull()), keys=keys)
     if prefixes is None:
         distinct = one_copy_per_key(present.select(*keys, "line"), keys)
-        return distinct.select(rows_with_items(keys, tokens(F.col("line")), "words"))
+        return distinct.select(*keys, rows_with_items(tokens(F.col("line")), "words"))
     arr = kept_tokens(F.col("line"), prefixes)
-    return one_copy_per_key(present.select(rows_with_items(keys, arr, "words")), keys)
+    return one_copy_per_key(present.select(*keys, rows_with_items(arr, "words")), keys)
 
 
 def word_counts(
@@ -183,8 +183,8 @@ def prefix_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform(tokens(F.col("line")), lambda w, i: F.struct(i.alias("token_no"), w.alias("word"))),
         lambda t: t["word"].startswith("h") | t["word"].startswith("b"),
     )
-    per_line = ensure_parallelism(lines.where(F.col("line").isNotNull())).select(
-        rows_with_items(LINE_KEY, pos, "kept")
+    per_line = ensure_parallelism(lines.where(F.col("line").isNotNull()), keys=LINE_KEY).select(
+        *LINE_KEY, rows_with_items(pos, "kept")
     )
     per_line = one_copy_per_key(per_line, LINE_KEY)
     return per_line.select(*LINE_KEY, F.inline("kept")).select(
@@ -219,7 +219,7 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     keeps a 5% error bound above four standard errors at half the cost of
     the next sketch size up.
     """
-    lines = ensure_parallelism(corpus(spark, tables_dir).where(F.col("line").isNotNull()))
+    lines = ensure_parallelism(corpus(spark, tables_dir).where(F.col("line").isNotNull()), keys=LINE_KEY)
     words = lines.select(F.explode(kept_tokens(F.col("line"))).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("est_words"))
 

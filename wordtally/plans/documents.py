@@ -22,5 +22,7 @@ GROUP BY word ORDER BY word
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt`` of h/b tokens over ``documents.text``, sorted by word."""
-    docs = ensure_parallelism(read_table(spark, tables_dir, "documents").select("text"))
+    docs = ensure_parallelism(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"), keys=["doc_id"]
+    )
     return word_count(docs, "text").orderBy("word")

@@ -123,11 +123,12 @@ def word_count_by_month(
     spark: SparkSession, tables_dir: str, prefixes=DEFAULT_PREFIXES
 ) -> DataFrame:
     """``month (yyyy-MM of file_mtime), word, cnt`` over distinct lines."""
-    lines = ensure_parallelism(corpus(spark, tables_dir).where(F.col("line").isNotNull()))
-    keyed = lines.withColumn("month", F.date_format("file_mtime", "yyyy-MM"))
-    per_line = keyed.select(
-        rows_with_items((*LINE_KEY, "month"), kept_tokens(F.col("line"), prefixes), "words")
+    present = corpus(spark, tables_dir).where(F.col("line").isNotNull())
+    keyed = ensure_parallelism(present, keys=LINE_KEY).withColumn(
+        "month", F.date_format("file_mtime", "yyyy-MM")
     )
+    words = rows_with_items(kept_tokens(F.col("line"), prefixes), "words")
+    per_line = keyed.select(*LINE_KEY, "month", words)
     per_line = one_copy_per_key(per_line, LINE_KEY)
     return count_words(per_line.select("month", F.explode("words").alias("word")), keys=("month",))
 

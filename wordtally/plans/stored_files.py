@@ -47,7 +47,9 @@ def file_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_lines(spark: SparkSession, tables_dir: str, max_line_bytes: int | None = None) -> DataFrame:
     """Each stored file's raw bytes as lines with byte lengths and offsets."""
-    files = ensure_parallelism(stored_files(spark, tables_dir).select("file_id", "content"))
+    files = ensure_parallelism(
+        stored_files(spark, tables_dir).select("file_id", "content"), keys=["file_id"]
+    )
     return split_lines_op(files, "content", "file_id", max_line_bytes=max_line_bytes)
 
 
@@ -58,7 +60,9 @@ def split_lines_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored block with its file path, placement and first ten raw bytes."""
-    files = ensure_parallelism(stored_files(spark, tables_dir).select("file_id", "path", "content"))
+    files = ensure_parallelism(
+        stored_files(spark, tables_dir).select("file_id", "path", "content"), keys=["file_id"]
+    )
     blocks = file_blocks(spark, tables_dir)
     joined = join_small(files, blocks, "file_id", limit_bytes=BLOCK_BROADCAST_LIMIT)
     head = F.col("content").substr(
@@ -155,7 +159,7 @@ def word_count_ingested(
         (F.concat(F.col("dataset"), F.lit("/"), file_name(F.col("path"))) == F.col("path"))
         & ~is_hidden_name(file_name(F.col("path")))
     ).select("dataset", "path", "content")
-    top = ensure_parallelism(top)
+    top = ensure_parallelism(top, keys=["path"])
     raw = decompressed(F.col("content"), F.col("path"))
     text = top.select("dataset", utf8_text(strip_bom(raw)).alias("text"))
     counts = word_count_per(text, "dataset", "text", prefixes)

@@ -88,7 +88,7 @@ def running_counts(lines: DataFrame, prefixes: Iterable[str] | None = DEFAULT_PR
     """Streaming totals per kept word over distinct line keys."""
     per_line = (
         lines.where(F.col("line").isNotNull())
-        .select(rows_with_items(("file_path", "byte_offset"), kept_tokens(F.col("line"), prefixes), "words"))
+        .select("file_path", "byte_offset", rows_with_items(kept_tokens(F.col("line"), prefixes), "words"))
         .dropDuplicates(["file_path", "byte_offset"])
     )
     return (
