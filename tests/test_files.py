@@ -73,6 +73,21 @@ def test_ingest_keeps_bytes_and_empty_files(spark, folder, workdir):
     assert again.count() == 4 and again.select("path").distinct().count() == 4
 
 
+def test_ingest_after_interrupted_run(spark, folder, workdir):
+    import shutil
+
+    out = f"{workdir}/table"
+    file_ingest(spark, folder, out)
+    part = sorted(p for p in os.listdir(out) if p.startswith("part-"))[0]
+    # Leftovers of a run stopped before its commit: task output still under _temporary.
+    attempt = f"{out}/_temporary/0/_temporary/attempt_0"
+    os.makedirs(attempt)
+    shutil.copy(f"{out}/{part}", f"{attempt}/{part}")
+    assert spark.read.parquet(out).count() == 4
+    again = file_ingest(spark, folder, out)
+    assert again.count() == 4 and again.select("path").distinct().count() == 4
+
+
 def test_ingest_refuses_overlap(spark, folder):
     with pytest.raises(OverlapError):
         file_ingest(spark, folder, folder)

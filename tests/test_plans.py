@@ -45,3 +45,21 @@ def test_join_small_broadcasts_only_when_measured_small(spark):
         assert fallback.count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_flagship_shuffles(spark, tables, workdir):
+    # One row group: the spread by line key is reused by the dedup.
+    small = plan(corpus.word_count_lines(spark, tables))
+    assert small.count("Exchange hashpartitioning") == 2 and small.count("Exchange rangepartitioning") == 1
+    assert "RoundRobinPartitioning" not in small
+
+    # Many files: no spread; the dedup shuffles on the line key itself.
+    lines = spark.read.parquet(f"{tables}/corpus_lines.parquet")
+    lines.repartition(32, "file_path", "byte_offset").write.parquet(f"{workdir}/corpus_lines.parquet")
+    big = plan(corpus.word_count_lines(spark, workdir))
+    assert "REPARTITION_BY_NUM" not in big
+    assert big.count("Exchange hashpartitioning") == 2
+    assert "hashpartitioning(file_path" in big
+    assert sorted(tuple(r) for r in corpus.word_count_lines(spark, workdir).collect()) == sorted(
+        tuple(r) for r in corpus.word_count_lines(spark, tables).collect()
+    )
