@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators.aggregate import sum_by_key as sum_by_key_op
 from wordtally.operators.joins import sized
-from wordtally.session import read_table
+from wordtally.session import ensure_parallelism, read_table
 from wordtally.sources.versioned import commit, committed_version, version_path
 
 COUNTS_SCHEMA = "word string, cnt bigint, n_batches bigint, last_emitted_at timestamp"
@@ -56,7 +56,7 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     Two partial/final aggregates: the first (on ``batch_id, word``) spreads a
     word found in every batch over all tasks; the second sums per word.
     """
-    batches = read_table(spark, tables_dir, "count_batches")
+    batches = ensure_parallelism(read_table(spark, tables_dir, "count_batches"), keys=("batch_id", "word"))
     return sum_by_key_op(distinct_counts(batches), "word", "cnt", "cnt")
 
 
