@@ -10,6 +10,8 @@ the kept tokens (the first shuffle moves a small fraction of the text), then
 a partial/final hash aggregate by word (the second shuffle moves one row per
 distinct word per task). The line key hashes ``file_path`` and
 ``byte_offset`` together, so one huge growing log is spread over all tasks.
+An input that arrives in too few splits is first spread by that same line
+key, and the dedup then reuses that partitioning instead of shuffling again.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ folder, in any order and any number of batches. The query keeps:
 * a deduplication state of line keys (only lines with kept tokens), so a
   re-delivered line counts once however late it arrives; no watermark is
   set because late rows must never be dropped, and the state is the line
-  key alone (RocksDB-backed when configured, partitioned across tasks);
+  key alone (in RocksDB unless another state store is set, partitioned
+  across tasks);
 * the running per-word totals as streaming aggregation state;
 * an output table rewritten per micro-batch with the updated totals merged
   in, versioned by batch id and committed by a marker written last.
