@@ -33,3 +33,18 @@ def test_corpus_delivery_profile(spark, data_dir, sf):
     assert sorted(tuple(r)[:6] for r in got) == expected
     for r in got:
         assert r.lag_p50_s <= r.lag_p99_s
+
+
+def test_delivery_lag_ignores_session_time_zone(spark, workdir):
+    # Made-up lines: one file modified just before a daylight-saving jump.
+    spark.sql(
+        "SELECT 'hdfs://nn:1/corpus/x/f.txt' AS file_path, CAST(0 AS BIGINT) AS byte_offset, 'hb' AS line, "
+        "timestamp_ntz'2026-03-08 01:30:00' AS file_mtime, timestamp_ntz'2026-03-08 03:30:00' AS ingested_at"
+    ).write.parquet(f"{workdir}/corpus_lines.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = reports.corpus_delivery_profile(spark, workdir).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.area == "corpus/x" and row.lag_p50_s == 7200.0

@@ -15,10 +15,9 @@ def test_stream_in_sittings_equals_batch_count(spark, tables, workdir):
     expected = sorted(duck(tables, ("corpus_lines",)).execute(WORD_COUNT_LINES_SQL).fetchall())
 
     # First sitting: the first half of the files, several micro-batches.
-    (cut,) = lines.select(F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("t")).approxQuantile(
-        "t", [0.5], 0.0
-    )
-    at = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    at = F.timestamp_diff("MICROSECOND", epoch, F.col("ingested_at"))
+    (cut,) = lines.select(at.alias("t")).approxQuantile("t", [0.5], 0.0)
     first = lines.where(at <= cut)
     first.repartition(3).write.mode("append").parquet(source)
     start_word_count_stream(spark, source, table, ck, max_files_per_trigger=1).awaitTermination()

@@ -144,8 +144,9 @@ def corpus_delivery_profile(spark: SparkSession, tables_dir: str, late_after_s:
         F.regexp_extract("file_path", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*/([^/]*/[^/]*)", 1).alias("area"),
         *LINE_KEY,
         F.col("line").isNull().alias("is_null"),
-        (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-         - F.unix_micros(F.col("file_mtime").cast("timestamp"))).alias("lag_us"),
+        # Difference of the stored wall-clock values, independent of the
+        # session time zone (no daylight-saving jumps).
+        F.timestamp_diff("MICROSECOND", F.col("file_mtime"), F.col("ingested_at")).alias("lag_us"),
     )
     # One shuffle on the line key: copies agree on every column, so grouping
     # on all of them counts each line's copies with a plain hash aggregate.
