@@ -86,7 +86,9 @@ def qualify_path(path: Column, user: Column, default_fs: str) -> Column:
     root = F.when(
         has_scheme,
         F.concat(
-            F.lower(F.regexp_extract(path, _SCHEME, 1)), F.lit("://"), F.lower(F.regexp_extract(path, _SCHEME, 2))
+            F.lower(F.regexp_extract(path, _SCHEME, 1)),
+            F.lit("://"),
+            F.lower(F.regexp_extract(path, _SCHEME, 2)),
         ),
     ).otherwise(F.lit(fs.split("://")[0].lower() + "://" + fs.split("://", 1)[1].split("/")[0].lower()))
     body = (

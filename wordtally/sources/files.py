@@ -45,7 +45,9 @@ def list_files(
     scan = reader.load(_as_list(paths))
     visible = scan.where(~is_hidden_name(file_name(F.col("path"))))
     listed = spark.createDataFrame([(listed_path(p),) for p in scan.inputFiles()], "path string")
-    read_paths = visible.select(F.regexp_replace("path", "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/").alias("path"))
+    read_paths = visible.select(
+        F.regexp_replace("path", "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/").alias("path")
+    )
     empty = (
         listed.where(~is_hidden_name(file_name(F.col("path"))))
         .join(read_paths, "path", "left_anti")

@@ -75,9 +75,10 @@ def guard_overlap(
     for item in inputs:
         src = qualify(spark, item)
         base = glob_base(src)
-        if is_same_or_inside(src, out) or (refuse_inside and is_same_or_inside(out, base)) or (base != src and (
-            is_same_or_inside(base, out) or is_same_or_inside(out, base)
-        )):
+        contains = is_same_or_inside(src, out)
+        inside = refuse_inside and is_same_or_inside(out, base)
+        glob_overlap = base != src and (is_same_or_inside(base, out) or is_same_or_inside(out, base))
+        if contains or inside or glob_overlap:
             raise OverlapError(f"output {out} overlaps input {item}")
     for f in files:
         if is_same_or_inside(listed_path(f), out):

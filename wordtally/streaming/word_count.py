@@ -125,5 +125,8 @@ def start_word_count_stream(
         .foreachBatch(_merge_into(table_root))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="10 seconds")
     return writer.start()
