@@ -204,6 +204,16 @@ def test_parse_argv():
     assert parse_argv(["-Da=1", "x", "-D"]) == ({"a": "1"}, None)
 
 
+def test_cli_options_and_refusal_in_process(spark, workdir):
+    words = " ".join(f"h{i:03d}" for i in range(100))
+    src = write(f"{workdir}/inproc/in/data.txt", words.encode())
+    out = f"{workdir}/inproc/out"
+    assert main(["-D", "mapreduce.job.reduces=2", os.path.dirname(src), out]) == 0
+    assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 2
+    assert main([os.path.dirname(src), f"{workdir}/inproc"]) == 3
+    assert os.path.exists(src)
+
+
 def test_cli_usage_error_exit_status():
     assert main(["-D", "a=b", "only-input"]) == 2
 
