@@ -56,6 +56,16 @@ def test_paths_keep_their_spelling(spark, workdir):
     assert len(list_files(spark, f"{workdir}/odd names").collect()) == 2
 
 
+def test_partition_style_folders_add_no_columns(spark, workdir):
+    write(f"{workdir}/parted/day=1/a.txt", b"hb\n")
+    write(f"{workdir}/parted/day=2/b.txt", b"bh\n")
+    df = text_scan(spark, f"{workdir}/parted")
+    assert df.columns == ["path", "line"]
+    assert sorted(r.line for r in df.collect()) == ["bh", "hb"]
+    files = list_files(spark, f"{workdir}/parted")
+    assert files.columns == ["path", "length", "content", "modified_at"] and files.count() == 2
+
+
 def test_invalid_utf8_becomes_replacement(spark, workdir):
     write(f"{workdir}/bad/a.txt", b"h\xff h\xfe\n")
     assert scan(spark, f"{workdir}/bad") == [("a.txt", "h� h�")]
