@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtally.llm import bpe, exact_dedup, language_id
+from wordtally.llm import bpe, contamination, exact_dedup, language_id, near_dedup
 from wordtally.llm.stages import without_documents
 from wordtally.session import read_table, scratch_path
 
@@ -31,6 +31,18 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return without_documents(docs, found.where("not kept").select("doc_id"))
 
 
+def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of each group of near copies, keep the document with the smallest id."""
+    found = near_dedup.near_dedup(docs)
+    return without_documents(docs, found.where("not kept").select("doc_id"))
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the table ``benchmark``."""
+    found = contamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    return without_documents(docs, found.where("contaminated").select("doc_id"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document that is left: ``doc_id, token_ids``."""
     return bpe.encode_documents(docs)
@@ -39,6 +51,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES: list[tuple[str, Stage]] = [
     ("language ID", keep_known_languages),
     ("exact dedup", keep_one_copy),
+    ("near dedup", keep_one_near_copy),
+    ("benchmark decontamination", drop_benchmark_passages),
     ("BPE encoding", encode),
 ]
 
