@@ -11,9 +11,10 @@ two documents agree in a register about as often as their sets overlap.
    near copies gives as many pairs as it has members.
 3. A pair's overlap is estimated from both sketches by maximum likelihood, and
    if it may reach the threshold, it is confirmed on the full sets.
-4. Confirmed links give connected components. Members of a bucket that ended up
-   outside its main component are then compared with all others in the bucket,
-   so a link past the leader isn't lost.
+4. Confirmed links give connected components. Members of a bucket that are
+   outside its main component try some leaders from within it. Those still
+   outside are compared with all others in their buckets, so a link past the
+   leaders isn't lost.
 """
 
 from __future__ import annotations
@@ -40,6 +41,12 @@ THRESHOLD_PERCENT = 75
 BANDS = 40
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Further leaders for members outside the main component of their bucket.
+NEW_LEADERS = 8
+#: Parities of all registers, 64 to a number. At the threshold, an eighth of
+#: them differ; the limit is over five standard deviations above that.
+PARITY_WORDS = -(-REGISTERS // 64)
+MOST_DIFFERING = 50
 #: Registers are whole logarithms to this base, from 0 to the largest.
 BASE = 1.001
 LARGEST = 2**16 - 1
@@ -49,7 +56,7 @@ SLACK = 0.16
 
 _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**32, (2, REGISTERS, 1), dtype=np.uint32) | np.uint32(1)
 
-SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_id binary, registers binary"
+SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_id binary, registers binary, parity array<bigint>"
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -66,6 +73,13 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LARGEST).astype(np.uint16)
 
 
+def parity_words(registers: np.ndarray) -> list[int]:
+    """The lowest bit of every register, packed into 64-bit numbers."""
+    bits = np.zeros(PARITY_WORDS * 64, dtype=np.uint8)
+    bits[:REGISTERS] = registers & 1
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def estimate_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Maximum-likelihood estimates of the Jaccard similarity of pairs of sets.
 
@@ -97,16 +111,18 @@ def estimate_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: n
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, set_ids, registers = [], [], []
+        sizes, set_ids, registers, parities = [], [], [], []
         for shingles in text_shingles(batch["text"], SHINGLE_WORDS):
             sizes.append(len(shingles))
             some = len(shingles) > 0
             set_ids.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if some else None)
-            registers.append(sketch(shingles).tobytes() if some else None)
+            made = sketch(shingles) if some else None
+            registers.append(made.tobytes() if some else None)
+            parities.append(parity_words(made) if some else None)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(set_ids, pa.binary()),
-             pa.array(registers, pa.binary())],
-            names=["doc_id", "n_shingles", "set_id", "registers"],
+             pa.array(registers, pa.binary()), pa.array(parities, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "set_id", "registers", "parity"],
         )
 
 
@@ -189,11 +205,10 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return _saved(placed.select("bucket", "rep").join(leaders, "bucket"), "members")
 
 
-def pairs_past_leaders(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that share a bucket but no component yet.
+def mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``bucket, rep, component, main``: members of the buckets that span components.
 
-    The component with the most members in a bucket is its main one. Only
-    members outside it look for partners, among all in the bucket.
+    The component with the most members in a bucket is its main one.
     """
     labelled = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component")
@@ -201,12 +216,46 @@ def pairs_past_leaders(members: DataFrame, components: DataFrame) -> DataFrame:
     counts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy("bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")
-    ).where("parts > 1")
-    mixed = _saved(labelled.join(main, "bucket"), "mixed")
-    outside = mixed.where("component != main").select("bucket", F.col("rep").alias("a"), F.col("component").alias("of_a"))
-    others = mixed.select("bucket", F.col("rep").alias("b"), F.col("component").alias("of_b"), "main")
-    found = outside.join(others, "bucket").where("of_a != of_b and (of_b = main or a < b)")
-    return found.select("a", "b").distinct()
+    )
+    return _saved(labelled.join(main.where("parts > 1").drop("parts"), "bucket"), "mixed")
+
+
+def pairs_with_leaders(mixed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of members outside their bucket's main component with leaders in it.
+
+    A leader is the main member whose id differs from a random number in the
+    lowest bits, so buckets with the same members choose the same leaders.
+    """
+    masks = np.random.default_rng(5).integers(0, 2**62, NEW_LEADERS).tolist()
+    nearest = [F.min(F.col("rep").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
+    leaders = mixed.where("component = main").groupBy("bucket").agg(F.array(*nearest).alias("leaders"))
+    outside = mixed.where("component != main").select("bucket", F.col("rep").alias("a"))
+    return outside.join(leaders, "bucket").select("a", F.explode("leaders").alias("b")).distinct()
+
+
+def remaining_pairs(mixed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that share a bucket but no component, at least one outside the main one.
+
+    Pairs that can't be similar enough are left out where they meet: by the
+    sizes of their sets, and by the registers' parities, of which unequal
+    registers share one half.
+    """
+    rows = mixed.join(classes.select("rep", "n", "parity"), "rep")
+    outside = rows.where("component != main").select(
+        "bucket", F.col("rep").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"),
+        F.col("parity").alias("parity_a"),
+    )
+    others = rows.select(
+        "bucket", F.col("rep").alias("b"), F.col("component").alias("of_b"), "main", "n", "parity"
+    )
+    differing = sum(
+        (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(PARITY_WORDS)), F.lit(0)
+    )
+    similar = (
+        (100 * F.least("n", "n_a") >= THRESHOLD_PERCENT * F.greatest("n", "n_a")) & (differing <= MOST_DIFFERING)
+    )
+    wanted = F.expr("of_a != of_b and (of_b = main or a < b)")
+    return outside.join(others, "bucket").where(wanted & similar).select("a", "b").distinct()
 
 
 def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,7 +273,7 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     smallest = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     classes = _saved(
         usable.join(smallest, ["set_id", "doc_id"])
-        .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers")
+        .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers", "parity")
         .dropDuplicates(["set_id"]),
         "classes",
     )
@@ -232,12 +281,10 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     led = members.where("rep != leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
     links = _saved(confirmed_links(docs, classes, led), "links")
     components = connected_components(links)
-    rest = _saved(pairs_past_leaders(members, components), "rest")
-    if not rest.isEmpty():
-        more = _saved(confirmed_links(docs, classes, rest), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            components = connected_components(links)
+    for find_pairs in (pairs_with_leaders, lambda mixed: remaining_pairs(mixed, classes)):
+        mixed = mixed_buckets(members, components)
+        links = links.unionByName(_saved(confirmed_links(docs, classes, find_pairs(mixed)), "links"))
+        components = connected_components(links)
     labels = classes.select("set_id", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component")
     )
