@@ -61,7 +61,7 @@ def link_quotes(
     parsed.select(
         "conv_id",
         "turn",
-        F.trim(_passage(F.col("lines"), F.lit(0))).alias("body"),
+        F.regexp_replace(_passage(F.col("lines"), F.lit(0)), r"^\s+|\s+$", "").alias("body"),
         F.when(deepest > 0, F.transform(
             F.sequence(F.lit(1), deepest),
             lambda level: passage_hash(_passage(F.col("lines"), level)),
