@@ -8,8 +8,8 @@ the two neighbouring ranks are refreshed. Words of like length do so side by
 side, as rows of one array. Words too long for rescanning take their merges
 from a heap instead.
 
-Documents are encoded where they are read; nothing is shuffled. Each Python
-worker remembers the ids of the words it has met, up to a fixed size.
+Documents are encoded where they are read; nothing is shuffled. Each task
+remembers the ids of the words it has met, up to a fixed size.
 """
 
 from __future__ import annotations
@@ -45,10 +45,10 @@ UNITS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 #: Longest word, in bytes, that is merged by rescanning its ranks.
 SHORT_WORD = 256
-#: Characters of units that a worker remembers before it starts afresh.
-CACHE_CHARS = 5_000_000
+#: Characters of units that a task remembers before it starts afresh.
+CACHE_CHARS = 2_500_000
 #: Characters of text encoded at a time.
-STEP_CHARS = 4_000_000
+STEP_CHARS = 1_000_000
 
 #: Stands for the rank of a pair that never merges.
 NO_MERGE = 2**31 - 1
@@ -199,6 +199,10 @@ class ByteBpe:
         known = self._units.__getitem__
         return [np.frombuffer(b"".join(map(known, units)), np.int32) for units in split]
 
+    def forget(self) -> None:
+        """Free the remembered units: the Python process may outlive its task by far."""
+        self._units, self._held = {}, 0
+
     def encode(self, text: str) -> list[int]:
         return self.encode_batch([text])[0].tolist()
 
@@ -253,10 +257,13 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(spec.value)
         for batch in batches:
-            ids = [x for group in steps(batch["text"]) for x in bpe.encode_batch(group)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "token_ids"]
-            )
+            done = 0
+            for texts in steps(batch["text"]):
+                ids = pa.array(bpe.encode_batch(texts), pa.list_(pa.int32()))
+                own = batch["doc_id"].slice(done, len(texts))
+                yield pa.RecordBatch.from_arrays([own, ids], names=["doc_id", "token_ids"])
+                done += len(texts)
+        bpe.forget()
 
     return map_batches(_texts(docs, id_col, text_col), encode, "doc_id bigint, token_ids array<int>")
 
@@ -305,6 +312,7 @@ def round_trip(
                  pa.array(of_texts, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        bpe.forget()
 
     return map_batches(_texts(docs, id_col, text_col), digest, ENCODED_SCHEMA)
 

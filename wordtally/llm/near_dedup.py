@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
 from wordtally.llm.shingles import text_shingles
+from wordtally.llm.stages import saved
 from wordtally.llm.tasks import map_batches
 from wordtally.operators.joins import sized
-from wordtally.session import read_table, scratch_path
+from wordtally.session import read_table
 
 SHINGLE_WORDS = 5
 #: Links need an intersection of at least this many hundredths of the union.
@@ -166,9 +167,8 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> Da
     spark = docs.sparkSession
     sketches_a = classes.select(F.col("rep").alias("a"), F.col("n").alias("size_a"), F.col("registers").alias("registers_a"))
     sketches_b = classes.select(F.col("rep").alias("b"), F.col("n").alias("size_b"), F.col("registers").alias("registers_b"))
-    path = scratch_path(spark, "pairs")
-    map_batches(pairs.join(sketches_a, "a").join(sketches_b, "b"), _may_link, "a bigint, b bigint").write.parquet(path)
-    close = spark.read.parquet(path)
+    sketched = pairs.join(sketches_a, "a").join(sketches_b, "b")
+    close = saved(map_batches(sketched, _may_link, "a bigint, b bigint"), "pairs")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fair = max(1, close.count() // (4 * n_parts))
     hubs = close.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / fair).cast("int").alias("copies"))
@@ -182,12 +182,6 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> Da
     return map_batches(cells, _confirm, "a bigint, b bigint")
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def shared_buckets(classes: DataFrame) -> DataFrame:
     """``bucket, rep, leader``: members of all buckets with more than one class.
 
@@ -200,9 +194,9 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     ])
     members = classes.select("rep", F.explode(bands).alias("bucket")).withColumn("order", F.xxhash64("rep"))
     shared = members.groupBy("bucket").agg(F.min("order").alias("least"), F.max("order").alias("most")).where("least < most")
-    placed = _saved(members.join(shared.drop("most"), "bucket"), "buckets")
+    placed = saved(members.join(shared.drop("most"), "bucket"), "buckets")
     leaders = placed.where(F.col("order") == F.col("least")).select("bucket", F.col("rep").alias("leader"))
-    return _saved(placed.select("bucket", "rep").join(leaders, "bucket"), "members")
+    return saved(placed.select("bucket", "rep").join(leaders, "bucket"), "members")
 
 
 def mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -217,7 +211,7 @@ def mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     main = counts.groupBy("bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")
     )
-    return _saved(labelled.join(main.where("parts > 1").drop("parts"), "bucket"), "mixed")
+    return saved(labelled.join(main.where("parts > 1").drop("parts"), "bucket"), "mixed")
 
 
 def pairs_with_leaders(mixed: DataFrame) -> DataFrame:
@@ -268,10 +262,10 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     table gives no rows.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = _saved(map_batches(docs, _sketch_texts, SKETCH_SCHEMA), "sketches")
+    sketches = saved(map_batches(docs, _sketch_texts, SKETCH_SCHEMA), "sketches")
     usable = sketches.where("set_id is not null and doc_id is not null")
     smallest = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    classes = _saved(
+    classes = saved(
         usable.join(smallest, ["set_id", "doc_id"])
         .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers", "parity")
         .dropDuplicates(["set_id"]),
@@ -279,11 +273,11 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     )
     members = shared_buckets(classes)
     led = members.where("rep != leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _saved(confirmed_links(docs, classes, led), "links")
+    links = saved(confirmed_links(docs, classes, led), "links")
     components = connected_components(links)
     for find_pairs in (pairs_with_leaders, lambda mixed: remaining_pairs(mixed, classes)):
         mixed = mixed_buckets(members, components)
-        links = links.unionByName(_saved(confirmed_links(docs, classes, find_pairs(mixed)), "links"))
+        links = links.unionByName(saved(confirmed_links(docs, classes, find_pairs(mixed)), "links"))
         components = connected_components(links)
     labels = classes.select("set_id", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component")

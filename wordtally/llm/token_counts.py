@@ -71,6 +71,7 @@ def count_section_tokens(
                 [batch["doc_id"], pa.array(totals, pa.int64()), pa.array(sections, pa.list_(pa.int32()))],
                 names=["doc_id", "n_tokens", "section_tokens"],
             )
+        bpe.forget()
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return map_batches(texts, count, COUNTS_SCHEMA)
