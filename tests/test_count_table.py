@@ -50,3 +50,11 @@ def test_stop_midway_then_resume(spark, tables, workdir):
 
 def test_empty_table(spark, workdir):
     assert read_counts(spark, f"{workdir}/none").count() == 0
+
+
+def test_first_upsert_without_rows(spark, tables, workdir):
+    batches = spark.read.parquet(f"{tables}/count_batches.parquet")
+    upsert_counts(spark, f"{workdir}/table", batches.limit(0))
+    upsert_counts(spark, f"{workdir}/table", batches)
+    expected = sorted(duck(tables, ("count_batches",)).execute(COUNT_TABLE_SQL).fetchall())
+    assert rows(read_counts(spark, f"{workdir}/table")) == expected

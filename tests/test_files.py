@@ -59,13 +59,27 @@ def test_paths_keep_their_spelling(spark, workdir):
 def test_partition_style_folders_add_no_columns(spark, workdir):
     write(f"{workdir}/parted/day=1/a.txt", b"hb\n")
     write(f"{workdir}/parted/day=2/b.txt", b"bh\n")
-    df = text_scan(spark, f"{workdir}/parted")
+    df = text_scan(spark, f"{workdir}/parted", recursive=True)
     assert df.columns == ["path", "line"]
     assert sorted(r.line for r in df.collect()) == ["bh", "hb"]
     files = list_files(spark, f"{workdir}/parted")
     assert files.columns == ["path", "length", "content", "modified_at"] and files.count() == 2
 
 
+def test_top_level_files_beside_partition_style_folders(spark, workdir):
+    write(f"{workdir}/mixed/top.txt", b"top\n")
+    write(f"{workdir}/mixed/day=1/a.txt", b"below\n")
+    write(f"{workdir}/plain/b.txt", b"plain\n")
+    assert scan(spark, f"{workdir}/mixed") == [("top.txt", "top")]
+    both = text_scan(spark, [f"{workdir}/mixed", f"{workdir}/plain"])
+    assert sorted(r.line for r in both.collect()) == ["plain", "top"]
+    assert scan(spark, f"{workdir}/mixed/top.txt") == [("top.txt", "top")]
+    assert scan(spark, f"{workdir}/m*") == [("top.txt", "top")]
+    assert [r.path.rsplit("/", 1)[1] for r in list_files(spark, f"{workdir}/mixed", recursive=False).collect()] == ["top.txt"]
+    run_word_count(spark, f"{workdir}/mixed", f"{workdir}/counts", prefixes=None)
+    assert [r.line for r in read_tsv(spark, f"{workdir}/counts").collect()] == ["top\t1"]
+
+
 def test_invalid_utf8_becomes_replacement(spark, workdir):
     write(f"{workdir}/bad/a.txt", b"h\xff h\xfe\n")
     assert scan(spark, f"{workdir}/bad") == [("a.txt", "h� h�")]
@@ -218,7 +232,7 @@ def test_cli_options_and_refusal_in_process(spark, workdir):
     words = " ".join(f"h{i:03d}" for i in range(100))
     src = write(f"{workdir}/inproc/in/data.txt", words.encode())
     out = f"{workdir}/inproc/out"
-    assert main(["-D", "mapreduce.job.reduces=2", os.path.dirname(src), out]) == 0
+    assert main(["-D", "wordtally.output.files=2", os.path.dirname(src), out]) == 0
     assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 2
     assert main([os.path.dirname(src), f"{workdir}/inproc"]) == 3
     assert os.path.exists(src)

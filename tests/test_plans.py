@@ -21,8 +21,8 @@ def test_word_count_plan(spark, tables):
 
 def test_documents_plan(spark, tables):
     p = plan(documents.word_count_documents(spark, tables))
-    # Only the text, plus the id used to spread a single-split input.
-    assert "ReadSchema: struct<doc_id:bigint,text:string>" in p
+    # Only the text is read.
+    assert "ReadSchema: struct<text:string>" in p
     assert "lang" not in p and "n_chars" not in p
     assert "partial_count" in p and "Python" not in p
 
@@ -48,18 +48,13 @@ def test_join_small_broadcasts_only_when_measured_small(spark):
 
 
 def test_flagship_shuffles(spark, tables, workdir):
-    # One row group: the spread by line key is reused by the dedup.
-    small = plan(corpus.word_count_lines(spark, tables))
-    assert small.count("Exchange hashpartitioning") == 2 and small.count("Exchange rangepartitioning") == 1
-    assert "RoundRobinPartitioning" not in small
-
-    # Many files: no spread; the dedup shuffles on the line key itself.
+    # One file or many: the same shuffles, by line key and by word.
     lines = spark.read.parquet(f"{tables}/corpus_lines.parquet")
     lines.repartition(32, "file_path", "byte_offset").write.parquet(f"{workdir}/corpus_lines.parquet")
-    big = plan(corpus.word_count_lines(spark, workdir))
-    assert "REPARTITION_BY_NUM" not in big
-    assert big.count("Exchange hashpartitioning") == 2
-    assert "hashpartitioning(file_path" in big
+    for where in (tables, workdir):
+        p = plan(corpus.word_count_lines(spark, where))
+        assert p.count("Exchange hashpartitioning") == 2 and p.count("Exchange rangepartitioning") == 1
+        assert "hashpartitioning(file_path" in p and "REPARTITION" not in p
     assert sorted(tuple(r) for r in corpus.word_count_lines(spark, workdir).collect()) == sorted(
         tuple(r) for r in corpus.word_count_lines(spark, tables).collect()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabletools import duck, rows
@@ -33,3 +34,7 @@ def test_stream_in_sittings_equals_batch_count(spark, tables, workdir):
     rest.repartition(2).write.mode("append").parquet(source)
     start_word_count_stream(spark, source, table, ck, max_files_per_trigger=1).awaitTermination()
     assert rows(read_totals(spark, table)) == expected
+
+    # Another checkpoint can't continue this table.
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_word_count_stream(spark, source, table, f"{workdir}/other")

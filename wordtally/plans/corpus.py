@@ -10,8 +10,6 @@ the kept tokens (the first shuffle moves a small fraction of the text), then
 a partial/final hash aggregate by word (the second shuffle moves one row per
 distinct word per task). The line key hashes ``file_path`` and
 ``byte_offset`` together, so one huge growing log is spread over all tasks.
-An input that arrives in too few splits is first spread by that same line
-key, and the dedup then reuses that partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from wordtally.functions.tokens import DEFAULT_PREFIXES, kept_tokens, tokens
 from wordtally.operators.aggregate import count_words, top_k, with_position
 from wordtally.operators.lines import one_copy_per_key, rows_with_items
 from wordtally.operators.tokens import emit_pairs as emit_pairs_op
-from wordtally.session import ensure_parallelism, read_table, scratch_path
+from wordtally.session import read_table, scratch_path
 from wordtally.sources.tsv import read_tsv
 from wordtally.sources.tsv import tsv_sink as write_tsv
 
@@ -106,7 +104,7 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Non-null lines, one copy per ``(file_path, byte_offset)``."""
     kept = lines.where(F.col("line").isNotNull()).select(*LINE_KEY, "line")
-    return one_copy_per_key(ensure_parallelism(kept, keys=LINE_KEY), LINE_KEY)
+    return one_copy_per_key(kept, LINE_KEY)
 
 
 def kept_words_per_line(
@@ -119,7 +117,7 @@ def kept_words_per_line(
     is kept, and the line text is more compact than its token array, so the
     lines are deduplicated first and tokenized after the shuffle.
     """
-    present = ensure_parallelism(lines.where(F.col("line").isNotNull()), keys=keys)
+    present = lines.where(F.col("line").isNotNull())
     if prefixes is None:
         distinct = one_copy_per_key(present.select(*keys, "line"), keys)
         return distinct.select(*keys, rows_with_items(tokens(F.col("line")), "words"))
@@ -185,7 +183,7 @@ def prefix_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform(tokens(F.col("line")), lambda w, i: F.struct(i.alias("token_no"), w.alias("word"))),
         lambda t: t["word"].startswith("h") | t["word"].startswith("b"),
     )
-    per_line = ensure_parallelism(lines.where(F.col("line").isNotNull()), keys=LINE_KEY).select(
+    per_line = lines.where(F.col("line").isNotNull()).select(
         *LINE_KEY, rows_with_items(pos, "kept")
     )
     per_line = one_copy_per_key(per_line, LINE_KEY)
@@ -221,7 +219,7 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     keeps a 5% error bound above four standard errors at half the cost of
     the next sketch size up.
     """
-    lines = ensure_parallelism(corpus(spark, tables_dir).where(F.col("line").isNotNull()), keys=LINE_KEY)
+    lines = corpus(spark, tables_dir).where(F.col("line").isNotNull())
     words = lines.select(F.explode(kept_tokens(F.col("line"))).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("est_words"))
 

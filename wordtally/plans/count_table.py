@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from wordtally.operators.aggregate import sum_by_key as sum_by_key_op
 from wordtally.operators.joins import sized
-from wordtally.session import ensure_parallelism, read_table
+from wordtally.session import read_table
 from wordtally.sources.versioned import commit, committed_version, version_path
 
 COUNTS_SCHEMA = "word string, cnt bigint, n_batches bigint, last_emitted_at timestamp"
 
+MERGED_SCHEMA = "word string, v int, batch_id bigint"
+
 SUM_BY_KEY_SQL = """
 SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt
 FROM (SELECT DISTINCT batch_id, word, cnt FROM count_batches)
@@ -56,7 +58,7 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     Two partial/final aggregates: the first (on ``batch_id, word``) spreads a
     word found in every batch over all tasks; the second sums per word.
     """
-    batches = ensure_parallelism(read_table(spark, tables_dir, "count_batches"), keys=("batch_id", "word"))
+    batches = read_table(spark, tables_dir, "count_batches")
     return sum_by_key_op(distinct_counts(batches), "word", "cnt", "cnt")
 
 
@@ -88,7 +90,8 @@ def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
     incoming = distinct_counts(batches.select("batch_id", "word", "cnt", "emitted_at")).persist()
     pair = ["batch_id", "word"]
     if version:
-        history = spark.read.parquet(f"{root}/merged").where(F.col("v") <= version).select(*pair)
+        # With a schema, as a version that merged nothing has no files to infer one from.
+        history = spark.read.schema(MERGED_SCHEMA).parquet(f"{root}/merged").where(F.col("v") <= version).select(*pair)
         seen = history.join(sized(incoming.select(*pair)), pair, "left_semi")
         fresh = incoming.join(seen, pair, "left_anti")
     else:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtally.plans.job import word_count
-from wordtally.session import ensure_parallelism, read_table
+from wordtally.session import read_table
 
 WORD_COUNT_DOCUMENTS_SQL = """
 SELECT word, count(*) AS cnt
@@ -22,7 +22,4 @@ GROUP BY word ORDER BY word
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt`` of h/b tokens over ``documents.text``, sorted by word."""
-    docs = ensure_parallelism(
-        read_table(spark, tables_dir, "documents").select("doc_id", "text"), keys=["doc_id"]
-    )
-    return word_count(docs, "text").orderBy("word")
+    return word_count(read_table(spark, tables_dir, "documents"), "text").orderBy("word")

@@ -2,7 +2,7 @@
 
 ``python -m wordtally [-D key=value ...] input output`` runs it through
 ``spark-submit`` in any deployment mode (cluster, client or ``local[*]``).
-``-D`` options become Hadoop settings of the session; ``mapreduce.job.reduces``
+``-D`` options become Hadoop settings of the session; ``wordtally.output.files``
 sets the number of output files (default 1, one fully sorted file) and
 ``wordtally.prefixes`` a comma-separated prefix list (default ``h,b``).
 """
@@ -65,7 +65,7 @@ def run_word_count(
     """
     inputs = [input_path] if isinstance(input_path, str) else list(input_path)
     lines = text_scan(spark, inputs)
-    guard_overlap(spark, inputs, output_path, files=lines.inputFiles())
+    guard_overlap(spark, inputs, output_path)
     counts = word_count(lines, "line", prefixes)
     tsv_sink(counts, output_path, num_files=num_files)
     return output_path
@@ -112,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         builder = builder.config(key if key.startswith("spark.") else f"spark.hadoop.{key}", value)
     spark = builder.getOrCreate()
     prefixes = options.get("wordtally.prefixes")
-    num_files = int(options.get("mapreduce.job.reduces", "1") or 1)
+    num_files = int(options.get("wordtally.output.files", "1") or 1)
     try:
         run_word_count(
             spark,

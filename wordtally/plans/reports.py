@@ -19,7 +19,7 @@ from wordtally.functions.tokens import DEFAULT_PREFIXES, kept_tokens
 from wordtally.operators.aggregate import count_words
 from wordtally.operators.lines import one_copy_per_key, rows_with_items
 from wordtally.plans.corpus import LINE_KEY, corpus
-from wordtally.session import ensure_parallelism, read_table
+from wordtally.session import read_table
 
 DATASET_FILE_STATS_SQL = """
 WITH f AS (
@@ -75,25 +75,28 @@ FROM d GROUP BY d.area
 def dataset_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset folder: file kinds, bytes, skew and under-replicated blocks.
 
-    ``content`` is read only for its length and dropped in the scan task;
-    blocks are reduced per file before the join, and both aggregates are
+    A file's size is that of its blocks (none if it is empty), so contents
+    aren't read. Blocks are reduced per file before the join, and both aggregates are
     partial, so a folder with a third of all files never lands whole in one
     task.
     """
     files = read_table(spark, tables_dir, "source_files").select(
-        "file_id", "dataset", "path", F.octet_length("content").cast("bigint").alias("bytes")
+        "file_id", "dataset", "path"
     )
     blocks = (
         read_table(spark, tables_dir, "file_blocks")
         .groupBy("file_id")
         .agg(
             F.count(F.lit(1)).alias("n_blocks"),
+            F.sum("block_length").alias("bytes"),
             F.sum((F.size("hosts") < 2).cast("int")).alias("n_under"),
         )
     )
     name = file_name(F.col("path"))
     visible = ~is_hidden_name(name)
-    joined = files.join(blocks, "file_id", "left").withColumn("visible", visible)
+    joined = files.join(blocks, "file_id", "left").withColumns(
+        {"visible": visible, "bytes": F.coalesce("bytes", F.lit(0))}
+    )
 
     def count_if(cond):
         return F.count(F.when(cond, True))
@@ -124,7 +127,7 @@ def word_count_by_month(
 ) -> DataFrame:
     """``month (yyyy-MM of file_mtime), word, cnt`` over distinct lines."""
     present = corpus(spark, tables_dir).where(F.col("line").isNotNull())
-    keyed = ensure_parallelism(present, keys=LINE_KEY).withColumn(
+    keyed = present.withColumn(
         "month", F.date_format("file_mtime", "yyyy-MM")
     )
     words = rows_with_items(kept_tokens(F.col("line"), prefixes), "words")

@@ -28,7 +28,7 @@ from wordtally.operators.joins import join_small
 from wordtally.operators.lines import rows_where
 from wordtally.operators.lines import split_lines as split_lines_op
 from wordtally.plans.job import word_count_per
-from wordtally.session import ensure_parallelism, read_table
+from wordtally.session import read_table
 
 
 # The block list grows with total bytes / block size (about a million rows
@@ -47,9 +47,7 @@ def file_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_lines(spark: SparkSession, tables_dir: str, max_line_bytes: int | None = None) -> DataFrame:
     """Each stored file's raw bytes as lines with byte lengths and offsets."""
-    files = ensure_parallelism(
-        stored_files(spark, tables_dir).select("file_id", "content"), keys=["file_id"]
-    )
+    files = stored_files(spark, tables_dir).select("file_id", "content")
     return split_lines_op(files, "content", "file_id", max_line_bytes=max_line_bytes)
 
 
@@ -60,9 +58,7 @@ def split_lines_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored block with its file path, placement and first ten raw bytes."""
-    files = ensure_parallelism(
-        stored_files(spark, tables_dir).select("file_id", "path", "content"), keys=["file_id"]
-    )
+    files = stored_files(spark, tables_dir).select("file_id", "path", "content")
     blocks = file_blocks(spark, tables_dir)
     joined = join_small(files, blocks, "file_id", limit_bytes=BLOCK_BROADCAST_LIMIT)
     head = F.col("content").substr(
@@ -113,9 +109,7 @@ def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds; only ``.gz`` bytes go to the Python decompressor, once per file.
     """
     files = stored_files(spark, tables_dir)
-    visible = ensure_parallelism(
-        files.where(~is_hidden_name(file_name(F.col("path")))).select("file_id", "path", "content")
-    ).select(
+    visible = files.where(~is_hidden_name(file_name(F.col("path")))).select(
         "file_id",
         "path",
         decompressed(F.col("content"), F.col("path")).alias("text"),
@@ -137,7 +131,7 @@ def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path": F.col("path"),
         "block_offset": F.col("block_offset"),
         "block_length": F.col("block_length"),
-        "n_lines": F.when(size > 0, n_lines).otherwise(F.lit(0).cast("bigint")),
+        "n_lines": F.when(F.length(strip_bom(F.col("text"))) > 0, n_lines).otherwise(F.lit(0).cast("bigint")),
         "head_hex": head,
     }
     return joined.select(rows_where(fields, lambda r: r["n_lines"] > 0))
@@ -159,7 +153,6 @@ def word_count_ingested(
         (F.concat(F.col("dataset"), F.lit("/"), file_name(F.col("path"))) == F.col("path"))
         & ~is_hidden_name(file_name(F.col("path")))
     ).select("dataset", "path", "content")
-    top = ensure_parallelism(top, keys=["path"])
     raw = decompressed(F.col("content"), F.col("path"))
     text = top.select("dataset", utf8_text(strip_bom(raw)).alias("text"))
     counts = word_count_per(text, "dataset", "text", prefixes)

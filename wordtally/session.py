@@ -40,21 +40,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from the folder ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def ensure_parallelism(
-    df: DataFrame, minimum: int | None = None, keys: tuple[str, ...] | list[str] = ()
-) -> DataFrame:
-    """Spread an input that arrives in too few splits over the cluster's cores.
-
-    A large input already has one split per file block, so it is returned
-    unchanged; only an input with fewer partitions than the default
-    parallelism (which is small by definition) pays a shuffle. With ``keys``
-    the rows are hash partitioned on them, so a later aggregate on the same
-    keys needs no second shuffle; without, they are dealt round-robin.
-    """
-    spark = df.sparkSession
-    want = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, *keys) if keys else df.repartition(want)

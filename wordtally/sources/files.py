@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.binary import file_name, head_hex, is_hidden_name, raw_bytes
-from wordtally.sources.paths import guard_overlap, listed_path
+from wordtally.sources.paths import guard_overlap, listed_path, top_level
 from wordtally.sources.text import read_lines
 
 
@@ -37,9 +37,7 @@ def list_files(
     only) and join back with empty content. ``glob`` keeps only file names
     matching the pattern (for example ``*.txt``).
     """
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     scan = reader.load(_as_list(paths))
@@ -58,9 +56,10 @@ def list_files(
             F.lit(None).cast("timestamp").alias("modified_at"),
         )
     )
-    return visible.select(
+    files = visible.select(
         "path", "length", "content", F.col("modificationTime").alias("modified_at")
     ).unionByName(empty)
+    return files if recursive else files.where(top_level(spark, _as_list(paths), F.col("path")))
 
 
 def file_ingest(

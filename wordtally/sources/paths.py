@@ -48,6 +48,22 @@ def listed_path_col(uri: Column) -> Column:
     return F.when(uri.contains("%"), F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))).otherwise(uri)
 
 
+def top_level(spark: SparkSession, paths: Iterable[str], path: Column) -> Column:
+    """Whether ``path`` is one of the input files or lies directly in an input folder.
+
+    Globs are expanded by the file system; the result has one entry per input
+    that was named, not per file in it.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found: list[str] = []
+    for item in paths:
+        p = jvm.org.apache.hadoop.fs.Path(item)
+        found += [canonical(s.getPath().toString()) for s in p.getFileSystem(conf).globStatus(p) or []]
+    plain = F.regexp_replace(path, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+    return plain.isin(found) | F.regexp_replace(plain, "/[^/]*$", "").isin(found)
+
+
 def is_same_or_inside(path: str, folder: str) -> bool:
     return path == folder or path.startswith(folder.rstrip("/") + "/")
 
@@ -69,14 +85,18 @@ def guard_overlap(
     Spark already lists them fully qualified, so they are compared as plain
     strings without a file-system call each. ``refuse_inside`` also refuses
     an output below an input, for recursive readers that would pick the
-    output up on the next run. Returns the qualified output.
+    output up on the next run; one that is an existing file there always is
+    refused, as it may be an input. Returns the qualified output.
     """
     out = qualify(spark, output)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output)
+    file_system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    is_file = file_system.exists(target) and file_system.getFileStatus(target).isFile()
     for item in inputs:
         src = qualify(spark, item)
         base = glob_base(src)
         contains = is_same_or_inside(src, out)
-        inside = refuse_inside and is_same_or_inside(out, base)
+        inside = (refuse_inside or is_file) and is_same_or_inside(out, base)
         glob_overlap = base != src and (is_same_or_inside(base, out) or is_same_or_inside(out, base))
         if contains or inside or glob_overlap:
             raise OverlapError(f"output {out} overlaps input {item}")

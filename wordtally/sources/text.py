@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.binary import is_hidden_name
-from wordtally.sources.paths import listed_path_col
+from wordtally.sources.paths import listed_path_col, top_level
 
 
 def read_lines(
@@ -26,11 +26,13 @@ def read_lines(
     explicit name filter also covers the few such names Spark itself keeps.
     Paths are reported as stored (Spark's URI escaping undone).
     """
-    reader = spark.read.format("text")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(list(paths) if not isinstance(paths, str) else paths)
+    # Always look below the inputs: otherwise a ``key=value`` subfolder would be
+    # taken for the whole input and the files beside it left out.
+    inputs = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(inputs)
     meta = F.col("_metadata")
+    if not recursive:
+        raw = raw.where(top_level(spark, inputs, listed_path_col(meta["file_path"])))
     return raw.where(~is_hidden_name(meta["file_name"])).select(
         listed_path_col(meta["file_path"]).alias("path"),
         meta["file_size"].alias("file_size"),

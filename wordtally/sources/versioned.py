@@ -18,7 +18,9 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
     """The newest committed version, or None before the first commit."""
     try:
         row = spark.read.parquet(f"{root}/_commits").agg(F.max("v").alias("v")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return None if row["v"] is None else int(row["v"])
 

@@ -115,6 +115,11 @@ def start_word_count_stream(
     ``max_files_per_trigger`` gives) and stops; otherwise it runs until
     stopped. Streaming state goes to RocksDB unless a state store is set.
     """
+    offsets = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/offsets")
+    started = offsets.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(offsets)
+    if not started and committed_version(spark, table_root) is not None:
+        # Batches would be numbered from 0 again and taken for ones already counted.
+        raise ValueError(f"{table_root} has counts from another checkpoint than {checkpoint}")
     use_disk_backed_state(spark)
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
