@@ -95,7 +95,7 @@ def mine_rules(
 
 
 def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """``tokens, label, confidence``: the most confident rule that each token set contains.
+    """``token_set, label, confidence``: the most confident rule that each token set contains.
 
     Rules are found by their tokens; one matches when all of its tokens were
     found. Of equally confident rules, one that allows wins.
@@ -104,15 +104,23 @@ def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
         F.xxhash64("antecedent", "label").alias("rule"), F.size("antecedent").alias("size"), "label", "confidence",
         F.explode("antecedent").alias("token"),
     )
-    tokens = token_sets.select("tokens", F.explode("tokens").alias("token"))
+    # Numbers as keys and fixed-size values keep these aggregates in hash tables.
+    tokens = token_sets.select(F.xxhash64("tokens").alias("token_set"), F.explode("tokens").alias("token"))
     complete = (
         tokens.join(sized(numbered), "token")
-        .groupBy("tokens", "rule", "size", "label", "confidence")
+        .groupBy("token_set", "rule", "size", "confidence", (F.col("label") == ALLOW).alias("allows"))
         .agg(F.count(F.lit(1)).alias("found"))
         .where("found = size")
     )
-    best = F.max(F.struct("confidence", (F.col("label") == ALLOW).alias("allows"), "label"))
-    return complete.groupBy("tokens").agg(best.alias("best")).select("tokens", "best.label", "best.confidence")
+    best = complete.groupBy("token_set").agg(
+        F.coalesce(F.max(F.when(F.col("allows"), F.col("confidence"))), F.lit(0.0)).alias("to_allow"),
+        F.coalesce(F.max(F.when(~F.col("allows"), F.col("confidence"))), F.lit(0.0)).alias("to_block"),
+    )
+    return best.select(
+        "token_set",
+        F.when(F.col("to_allow") >= F.col("to_block"), ALLOW).otherwise(BLOCK).alias("label"),
+        F.greatest("to_allow", "to_block").alias("confidence"),
+    )
 
 
 def filter_urls(
@@ -144,7 +152,9 @@ def filter_urls(
     else:
         rules = mine_rules(covered.select("tokens", F.col("prefix.verdict").alias("label")))
         # URLs of one site mostly share their tokens, so each set is judged once.
-        judged = others.join(sized(match_rules(others.select("tokens").distinct(), rules)), "tokens", "left")
+        judged = others.withColumn("token_set", F.xxhash64("tokens")).join(
+            sized(match_rules(others.select("tokens").distinct(), rules)), "token_set", "left"
+        )
     return sure.unionByName(judged.select(
         "page_id", "host", "path", F.lit(None).cast("string").alias("rule"),
         F.coalesce("label", F.lit(ALLOW)).alias("verdict"), "confidence",
