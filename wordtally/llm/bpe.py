@@ -20,6 +20,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -145,12 +146,16 @@ class ByteBpe:
                 found[i] = ids
         return found
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
     def _merge_long_word(self, word: bytes) -> bytes:
         """Merge one long word in time n log n: the pending merges wait in a heap."""
         parts = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
         n = len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        ranks = dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+        ranks = self._rank_of_pair
         heap: list[tuple[int, int, int]] = []
 
         def offer(left: int, right: int) -> None:

@@ -27,6 +27,15 @@ def share_package(spark: SparkSession) -> None:
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``df.mapInArrow`` for a function of this package."""
+    """``df.mapInArrow`` for a function of this package.
+
+    Python processes outlive their tasks, so memory that Arrow holds in reserve
+    is given back at the end of each.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     share_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
