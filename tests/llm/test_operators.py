@@ -252,6 +252,13 @@ def edits(a, b):
     return row[-1]
 
 
+def test_similar_lines_with_many_equal_characters(spark):
+    lines = ["a" * 255, "a" * 257, "a" * 258, "e" * 257, "a" * 254 + "ee"]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = {(frozenset((r.a, r.b)), r.distance) for r in line_dedup.similar_lines(table).collect()}
+    assert found == {(frozenset(pair), d) for *pair, d in ((0, 1, 2), (1, 2, 1), (0, 4, 2))}
+
+
 @pytest.mark.parametrize("most", [1, 2])
 def test_similar_lines(spark, most):
     draw = random.Random(4)

@@ -5,7 +5,8 @@ apart and one is cut into ``k + 1`` segments, the other holds at least one of
 them unchanged, close to the same place. So every line is indexed by its
 segments, and looks up its own substrings of the right length at the few places
 where a segment could have moved to, for each length the other line could have.
-Lines that meet are compared by edit distance within a band of ``k``.
+Lines that meet are compared by how often they hold some common characters,
+which an edit hardly changes, and then by edit distance within a band of ``k``.
 Everything runs as DataFrame operations.
 """
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from wordtally.session import read_table, scratch_path
 
 MAX_EDITS = 2
+#: Characters that are counted to tell lines apart before they are compared.
+COUNTED = " aeinort"
 
 
 def segment_bounds(length: Column, segment: int, parts: int) -> tuple[Column, Column]:
@@ -53,7 +56,30 @@ def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
                 at = begin + moved
                 fits = (at >= 0) & (at + size <= length) & (other >= 0)
                 keys.append(F.when(fits, F.xxhash64(other, F.lit(i), F.substring(line, at + 1, size))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    return F.array_distinct(F.array(*keys))
+
+
+def character_counts(line: Column) -> Column:
+    """How often a line holds each counted character, modulo 256, in one byte each."""
+    size = F.octet_length(line)
+    packed = F.lit(0).cast("bigint")
+    for i, character in enumerate(COUNTED):
+        count = (size - F.octet_length(F.replace(line, F.lit(character), F.lit("")))).cast("bigint")
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(255)), 8 * i))
+    return packed
+
+
+def counts_apart(a: Column, b: Column) -> Column:
+    """Sum of the differences between two lines' character counts.
+
+    An edit adds at most 2. Counts that went past 255 can only seem closer.
+    """
+    total = F.lit(0).cast("bigint")
+    for i in range(len(COUNTED)):
+        of_a, of_b = (F.shiftright(x, 8 * i).bitwiseAND(F.lit(255)) for x in (a, b))
+        apart = F.abs(of_a - of_b)
+        total += F.least(apart, 256 - apart)
+    return total
 
 
 def distinct_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,14 +100,19 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     pair, ``a`` is the longer line, or has the smaller id if they are as long.
     """
     spark = lines.sparkSession
-    length = F.length("line")
-    index = lines.select(
-        F.col("line_id").alias("b"), length.alias("size_b"), F.explode(segment_keys(F.col("line"), length, max_edits)).alias("key")
-    )
-    probes = lines.select(
-        F.col("line_id").alias("a"), length.alias("size_a"), F.explode(probe_keys(F.col("line"), length, max_edits)).alias("key")
+    line, size = F.col("line"), F.col("size")
+    counted = lines.select("line_id", "line", F.length("line").alias("size"), character_counts(line).alias("counts"))
+    index = counted.select(
+        F.col("line_id").alias("b"), size.alias("size_b"), F.col("counts").alias("counts_b"),
+        F.explode(segment_keys(line, size, max_edits)).alias("key"),
     )
-    met = probes.join(index, "key").where("size_a > size_b or size_a = size_b and a < b").select("a", "b").distinct()
+    probes = counted.select(
+        F.col("line_id").alias("a"), size.alias("size_a"), F.col("counts").alias("counts_a"),
+        F.explode(probe_keys(line, size, max_edits)).alias("key"),
+    ).where("key is not null")
+    ordered = F.expr("size_a > size_b or size_a = size_b and a < b")
+    close = counts_apart(F.col("counts_a"), F.col("counts_b")) <= 2 * max_edits
+    met = probes.join(index, "key").where(ordered & close).select("a", "b").distinct()
     path = scratch_path(spark, "line-pairs")
     met.write.parquet(path)
     met = spark.read.parquet(path)
