@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabletools import duck, rows
 from wordtally.plans.corpus import WORD_COUNT_LINES_SQL
-from wordtally.streaming.word_count import read_totals, start_word_count_stream
+from wordtally.streaming.word_count import add_totals, read_totals, start_word_count_stream
 
 
 def test_stream_in_sittings_equals_batch_count(spark, tables, workdir):
@@ -38,3 +38,13 @@ def test_stream_in_sittings_equals_batch_count(spark, tables, workdir):
     # Another checkpoint can't continue this table.
     with pytest.raises(ValueError, match="another checkpoint"):
         start_word_count_stream(spark, source, table, f"{workdir}/other")
+
+
+def test_replayed_micro_batch_changes_nothing(spark, workdir):
+    table = f"{workdir}/table"
+    for epoch, totals in enumerate([[("hat", 2), ("bat", 1)], [("hat", 5)]]):
+        updates = spark.createDataFrame(totals, "word string, cnt long")
+        add_totals(table, updates, epoch)
+        add_totals(table, updates, epoch)
+    assert rows(read_totals(spark, table)) == [("bat", 1), ("hat", 5)]
+    assert spark.read.parquet(f"{table}/counts/v=1").count() == 1

@@ -210,18 +210,30 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return top_k(word_counts(corpus(spark, tables_dir)), k)
 
 
-def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct h/b tokens.
+#: Sketches of all tasks are first merged into this many, side by side.
+SKETCH_GROUPS = 64
+
+
+def _in_sketch_groups(words: DataFrame) -> DataFrame:
+    """``words`` with a group for each task's rows, so that no one task merges every task's sketch."""
+    return words.withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS)
+
+
+def distinct_words_approx(spark: SparkSession, tables_dir: str, log_registers: int = 13) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct h/b tokens.
 
     Re-delivered lines cannot change a set of distinct words, so no dedup
-    shuffle is needed: one scan, per-task sketches merged at the end. The
-    default ``rsd`` selects 8,192 registers (1.15% standard error), which
-    keeps a 5% error bound above four standard errors at half the cost of
-    the next sketch size up.
+    shuffle is needed: one scan, per-task sketches, merged in two steps. The
+    default of 2^13 registers has a standard error of 1.15%, which keeps a 5%
+    error bound above four standard errors.
     """
     lines = corpus(spark, tables_dir).where(F.col("line").isNotNull())
     words = lines.select(F.explode(kept_tokens(F.col("line"))).alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("est_words"))
+    sketches = _in_sketch_groups(words).groupBy("sketch_group").agg(
+        F.hll_sketch_agg("word", log_registers).alias("sketch")
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.agg(F.coalesce(estimate.cast("double"), F.lit(0.0)).alias("est_words"))
 
 
 def frequent_words_approx(
@@ -232,7 +244,7 @@ def frequent_words_approx(
 ) -> DataFrame:
     """h/b tokens making up at least ``support`` of all kept tokens, approx counts.
 
-    A frequent-items sketch (``approx_top_k``) of ``max_tracked`` counters per
+    A frequent-items sketch of ``max_tracked`` counters per
     task bounds memory whatever the vocabulary size; its count error is a
     small fraction of N (about 3.5 / max_tracked). Reporting at a threshold
     of 0.9 x support keeps every true heavy hitter and no word far below it.
@@ -241,9 +253,13 @@ def frequent_words_approx(
     per_line = kept_words_per_line(corpus(spark, tables_dir))
     words = per_line.select(F.explode("words").alias("word"))
     k = int(1.0 / (0.9 * support)) + 1
-    summary = words.agg(
+    sketches = _in_sketch_groups(words).groupBy("sketch_group").agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(word, {k}, {int(max_tracked)})").alias("top"),
+        F.expr(f"approx_top_k_accumulate(word, {int(max_tracked)})").alias("sketch"),
+    )
+    summary = sketches.agg(
+        F.sum("n").alias("n"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {int(max_tracked)}), {k})").alias("top"),
     )
     items = summary.select("n", F.explode("top").alias("t")).select(
         F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_cnt"), "n"

@@ -6,15 +6,15 @@ must count once whenever they arrive.
 
 Table layout under ``root`` (all Parquet, all on shared storage)::
 
-    counts/v=N/               word, cnt, n_batches, last_emitted_at  (full state at version N)
+    counts/v=N/               word, cnt, n_batches, last_emitted_at  (what version N added)
     merged/v=N/batch_id=B/    word                                   (pairs first merged by version N)
     _commits/v=N/             one marker row, written last
 
 Version N exists only once its commit marker does. An upsert reads the
 latest committed version, writes version N+1 with overwrite (so a run that
 stopped halfway is simply redone) and commits last; readers never see a half
-written version and a rerun never counts a pair twice. Old versions are kept
-as history.
+written version and a rerun never counts a pair twice. A run writes as much as
+its batches hold, whatever the table's size; readers sum the versions per word.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from wordtally.operators.joins import sized
 from wordtally.session import read_table
 from wordtally.sources.versioned import commit, committed_version, version_path
 
-COUNTS_SCHEMA = "word string, cnt bigint, n_batches bigint, last_emitted_at timestamp"
+COUNTS_SCHEMA = "word string, cnt bigint, n_batches bigint, last_emitted_at timestamp_ntz, v int"
 
 MERGED_SCHEMA = "word string, v int, batch_id bigint"
 
@@ -67,11 +67,16 @@ def _committed_version(spark: SparkSession, root: str) -> int:
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The committed count table (empty before the first upsert)."""
+    """The committed count table, one row per word (empty before the first upsert)."""
     version = _committed_version(spark, root)
     if version == 0:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.parquet(version_path(root, "counts", version))
+        added = spark.createDataFrame([], COUNTS_SCHEMA)
+    else:
+        # With a schema, as a version that added nothing has no files to infer one from.
+        added = spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/counts").where(F.col("v") <= version)
+    return added.groupBy("word").agg(
+        F.sum("cnt").alias("cnt"), F.sum("n_batches").alias("n_batches"), F.max("last_emitted_at").alias("last_emitted_at")
+    )
 
 
 def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
@@ -80,9 +85,8 @@ def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
     Pairs already merged are found by streaming the merged-pairs history
     past the incoming keys (broadcast once measured small, so the history is
     scanned, not shuffled, and only its batch folders that the incoming rows
-    touch need reading); the rest are summed per word and combined with the
-    current state by a full outer join on word (both sides hash partitioned
-    by word, so the state never has to fit in one task).
+    touch need reading); the rest are summed per word and written as the new
+    version's own counts.
     """
     version = _committed_version(spark, root)
     # Used for sizing, the history check and the merge: cached, and lost
@@ -97,30 +101,13 @@ def upsert_counts(spark: SparkSession, root: str, batches: DataFrame) -> int:
     else:
         fresh = incoming
     fresh = fresh.persist()
-    delta = fresh.groupBy("word").agg(
-        F.sum(F.col("cnt").cast("bigint")).alias("d_cnt"),
-        F.count(F.lit(1)).alias("d_batches"),
-        F.max("emitted_at").alias("d_last"),
+    added = fresh.groupBy("word").agg(
+        F.sum(F.col("cnt").cast("bigint")).alias("cnt"),
+        F.count(F.lit(1)).alias("n_batches"),
+        F.max(F.col("emitted_at").cast("timestamp_ntz")).alias("last_emitted_at"),
     )
-    if version:
-        current = read_counts(spark, root)
-        merged = current.join(delta, "word", "full_outer").select(
-            "word",
-            (F.coalesce("cnt", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).cast("bigint").alias("cnt"),
-            (F.coalesce("n_batches", F.lit(0)) + F.coalesce("d_batches", F.lit(0)))
-            .cast("bigint")
-            .alias("n_batches"),
-            F.greatest("last_emitted_at", "d_last").alias("last_emitted_at"),
-        )
-    else:
-        merged = delta.select(
-            "word",
-            F.col("d_cnt").alias("cnt"),
-            F.col("d_batches").cast("bigint").alias("n_batches"),
-            F.col("d_last").alias("last_emitted_at"),
-        )
     new = version + 1
-    merged.write.mode("overwrite").parquet(version_path(root, "counts", new))
+    added.write.mode("overwrite").parquet(version_path(root, "counts", new))
     (
         fresh.select(*pair)
         .hint("rebalance", "batch_id")

@@ -9,8 +9,9 @@ folder, in any order and any number of batches. The query keeps:
   key alone (in RocksDB unless another state store is set, partitioned
   across tasks);
 * the running per-word totals as streaming aggregation state;
-* an output table rewritten per micro-batch with the updated totals merged
-  in, versioned by batch id and committed by a marker written last.
+* an output table to which each micro-batch adds the totals that it changed,
+  versioned by batch id and committed by a marker written last. Totals never
+  fall, so a word's largest total is its current one.
 
 All progress lives in the checkpoint folder, so stopping and restarting at
 any point replays nothing twice and loses nothing: a replayed micro-batch
@@ -20,6 +21,7 @@ rewrites the same version with the same totals.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from wordtally.sources.versioned import commit, committed_version, version_path
 LINES_SCHEMA = (
     "file_path string, byte_offset bigint, line string, file_mtime timestamp_ntz, ingested_at timestamp_ntz"
 )
-TOTALS_SCHEMA = "word string, cnt bigint"
+TOTALS_SCHEMA = "word string, cnt bigint, v int"
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -51,38 +53,25 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
 
 
-def _totals_at(spark: SparkSession, table_root: str, version: int | None) -> DataFrame:
+def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest committed running-count table: ``word, cnt``."""
+    version = committed_version(spark, table_root)
     if version is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.parquet(version_path(table_root, "counts", version))
+        changed = spark.createDataFrame([], TOTALS_SCHEMA)
+    else:
+        changed = spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_root}/counts").where(F.col("v") <= version)
+    return changed.groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
-def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest committed running-count table: ``word, cnt``."""
-    return _totals_at(spark, table_root, committed_version(spark, table_root))
-
-
-def _merge_into(table_root: str):
-    def merge(updates: DataFrame, epoch: int) -> None:
-        spark = updates.sparkSession
-        # The micro-batch result is used twice; cache it so the stateful plan
-        # runs once. A lost block is recomputed from the same batch.
-        updates = updates.select("word", F.col("cnt").cast("bigint").alias("cnt")).persist()
-        try:
-            if updates.isEmpty():
-                return
-            base = committed_version(spark, table_root)
-            if base is not None and base >= epoch:
-                # Replay of a batch already committed: the totals are the same.
-                return
-            current = _totals_at(spark, table_root, base)
-            merged = current.join(updates.select("word"), "word", "left_anti").unionByName(updates)
-            merged.write.mode("overwrite").parquet(version_path(table_root, "counts", epoch))
-            commit(spark, table_root, epoch)
-        finally:
-            updates.unpersist()
-
-    return merge
+def add_totals(table_root: str, updates: DataFrame, epoch: int) -> None:
+    """Write the totals that micro-batch ``epoch`` changed, unless it is committed already."""
+    spark = updates.sparkSession
+    version = committed_version(spark, table_root)
+    if version is None or version < epoch:
+        updates.select("word", F.col("cnt").cast("bigint").alias("cnt")).write.mode("overwrite").parquet(
+            version_path(table_root, "counts", epoch)
+        )
+        commit(spark, table_root, epoch)
 
 
 def running_counts(lines: DataFrame, prefixes: Iterable[str] | None = DEFAULT_PREFIXES) -> DataFrame:
@@ -127,7 +116,7 @@ def start_word_count_stream(
     counts = running_counts(reader.parquet(source_dir), prefixes)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_merge_into(table_root))
+        .foreachBatch(partial(add_totals, table_root))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
