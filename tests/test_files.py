@@ -157,6 +157,16 @@ def test_file_profile_by_split(spark, workdir):
     assert sum(g[2] for g in got) == 12
 
 
+@pytest.mark.parametrize("n_words", [0, 3, 40])
+def test_tsv_sink_writes_every_file(spark, workdir, n_words):
+    out = f"{workdir}/out"
+    words = [(f"h{i:02d}", i) for i in range(n_words)]
+    tsv_sink(spark.createDataFrame(words, "word string, cnt long"), out, num_files=8)
+    assert len([name for name in os.listdir(out) if name.startswith("part-")]) == 8
+    found = read_tsv(spark, out).orderBy("file_no", "word").collect()
+    assert [(r.word, r.cnt) for r in found] == words
+
+
 def test_tsv_sink_replaces_folder_and_writes_plain_lines(spark, workdir):
     out = f"{workdir}/out"
     write(f"{out}/stale/x", b"old")

@@ -23,7 +23,8 @@ def tsv_sink(
     No header, quoting or escaping. With ``num_files=1`` one part file holds
     the whole, fully sorted output; with more, the rows are range partitioned
     on ``key`` so file ``i`` holds only keys below those of file ``i + 1`` and
-    each file is sorted (large vocabularies write in parallel). Overwrite
+    each file is sorted (large vocabularies write in parallel); with fewer keys
+    than files, the last files are empty. Overwrite
     removes the old folder tree; the commit protocol publishes the part files
     and ``_SUCCESS`` only when every task has finished, so a failed run never
     leaves a half-written result visible.
@@ -39,6 +40,16 @@ def tsv_sink(
         .option("compression", compression or "none")
         .text(path)
     )
+    _add_empty_files(df.sparkSession, path, num_files)
+
+
+def _add_empty_files(spark: SparkSession, path: str, num_files: int) -> None:
+    """Add what is missing to ``num_files`` part files: Spark writes none for an empty partition."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = sum(status.getPath().getName().startswith("part-") for status in files.listStatus(folder))
+    for i in range(written, num_files):
+        files.createNewFile(folder.suffix(f"/part-{i:05d}-none.txt"))
 
 
 def read_tsv(spark: SparkSession, path: str, *, sep: str = "\t") -> DataFrame:
