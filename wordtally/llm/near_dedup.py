@@ -13,8 +13,9 @@ two documents agree in a register about as often as their sets overlap.
    if it may reach the threshold, it is confirmed on the full sets.
 4. Confirmed links give connected components. Members of a bucket that are
    outside its main component try some leaders from within it. Those still
-   outside are compared with all others in their buckets, so a link past the
-   leaders isn't lost.
+   outside are compared with the others in their buckets, so a link past the
+   leaders isn't lost. Shingles that only one member has can't be common to
+   two, which bounds every pair's similarity before the pair is made.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ NEW_LEADERS = 8
 #: them differ; the limit is over five standard deviations above that.
 PARITY_WORDS = -(-REGISTERS // 64)
 MOST_DIFFERING = 50
+#: Shingles are counted in so many parts, by their hash, to bound what two sets have in common.
+PARTS = 16
 #: Registers are whole logarithms to this base, from 0 to the largest.
 BASE = 1.001
 LARGEST = 2**16 - 1
@@ -57,7 +60,7 @@ SLACK = 0.16
 
 _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**32, (2, REGISTERS, 1), dtype=np.uint32) | np.uint32(1)
 
-SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_id binary, registers binary, parity array<bigint>"
+SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_id binary, registers binary, parity array<bigint>, parts array<int>"
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -110,23 +113,43 @@ def estimate_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: n
     return (low + high) / 2
 
 
+def set_digest(shingles: np.ndarray) -> bytes:
+    """The name of a shingle set: equal sets, and in effect only they, share it."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, set_ids, registers, parities = [], [], [], []
+        sizes, set_ids, registers, parities, parts = [], [], [], [], []
         for shingles in text_shingles(batch["text"], SHINGLE_WORDS):
             sizes.append(len(shingles))
             some = len(shingles) > 0
-            set_ids.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if some else None)
+            set_ids.append(set_digest(shingles) if some else None)
             made = sketch(shingles) if some else None
             registers.append(made.tobytes() if some else None)
             parities.append(parity_words(made) if some else None)
+            parts.append(np.bincount((shingles % np.uint64(PARTS)).astype(np.int64), minlength=PARTS) if some else None)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(set_ids, pa.binary()),
-             pa.array(registers, pa.binary()), pa.array(parities, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_id", "registers", "parity"],
+             pa.array(registers, pa.binary()), pa.array(parities, pa.list_(pa.int64())),
+             pa.array(parts, pa.list_(pa.int32()))],
+            names=["doc_id", "n_shingles", "set_id", "registers", "parity", "parts"],
         )
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set, with its part; rows whose text isn't that of the set are passed over."""
+    for batch in batches:
+        names = zip(batch["set_number"].to_pylist(), batch["set_id"].to_pylist())
+        for (number, set_id), shingles in zip(names, text_shingles(batch["text"], SHINGLE_WORDS)):
+            if len(shingles) and set_digest(shingles) == set_id:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(shingles), number)), pa.array(shingles.view(np.int64)),
+                     pa.array((shingles % np.uint64(PARTS)).astype(np.int32))],
+                    names=["set_number", "shingle", "part"],
+                )
+
+
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose estimated similarity may reach the threshold."""
     for batch in batches:
@@ -227,26 +250,53 @@ def pairs_with_leaders(mixed: DataFrame) -> DataFrame:
     return outside.join(leaders, "bucket").select("a", F.explode("leaders").alias("b")).distinct()
 
 
-def remaining_pairs(mixed: DataFrame, classes: DataFrame) -> DataFrame:
+def with_shared_parts(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``classes`` with ``parts`` counting only shingles that occur in another of these sets too.
+
+    A shingle is in one set only if the smallest and the largest number of the
+    sets that hold it are equal, so even the most common one is combined where
+    it is read.
+    """
+    numbered = classes.withColumn("set_number", F.xxhash64("set_id"))
+    texts = docs.join(sized(numbered.select(F.col("rep").alias("doc_id"), "set_number", "set_id")), "doc_id")
+    shingles = map_batches(
+        texts.select("set_number", "set_id", "text"), _list_shingles, "set_number bigint, shingle bigint, part int"
+    )
+    holders = shingles.groupBy("shingle", "part").agg(
+        F.min("set_number").alias("set_number"), F.max("set_number").alias("last")
+    )
+    alone = holders.where("set_number = last").groupBy("set_number").agg(
+        F.array(*[F.count_if(F.col("part") == i).cast("int") for i in range(PARTS)]).alias("alone")
+    )
+    shared = F.when(F.col("alone").isNull(), F.col("parts")).otherwise(
+        F.array(*[F.col("parts")[i] - F.col("alone")[i] for i in range(PARTS)])
+    )
+    return numbered.join(alone, "set_number", "left").withColumn("parts", shared).select(*classes.columns)
+
+
+def remaining_pairs(mixed: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs ``a, b`` that share a bucket but no component, at least one outside the main one.
 
-    Pairs that can't be similar enough are left out where they meet: by the
-    sizes of their sets, and by the registers' parities, of which unequal
-    registers share one half.
+    Pairs that can't be similar enough are left out where they meet: by how
+    many shingles they can have in common at most, part by part, and by the registers'
+    parities, of which unequal registers share one half.
     """
-    rows = mixed.join(classes.select("rep", "n", "parity"), "rep")
+    met = classes.join(mixed.select("rep").distinct(), "rep")
+    sizes = saved(with_shared_parts(docs, met).select("rep", "n", "parts", "parity"), "shared")
+    rows = mixed.join(sizes, "rep")
     outside = rows.where("component != main").select(
         "bucket", F.col("rep").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"),
-        F.col("parity").alias("parity_a"),
+        F.col("parts").alias("parts_a"), F.col("parity").alias("parity_a"),
     )
     others = rows.select(
-        "bucket", F.col("rep").alias("b"), F.col("component").alias("of_b"), "main", "n", "parity"
+        "bucket", F.col("rep").alias("b"), F.col("component").alias("of_b"), "main", "n", "parts", "parity"
     )
+    common = sum((F.least(F.col("parts")[i], F.col("parts_a")[i]) for i in range(PARTS)), F.lit(0))
     differing = sum(
         (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(PARITY_WORDS)), F.lit(0)
     )
-    similar = (
-        (100 * F.least("n", "n_a") >= THRESHOLD_PERCENT * F.greatest("n", "n_a")) & (differing <= MOST_DIFFERING)
+    similar = (differing <= MOST_DIFFERING) & (
+        (100 + THRESHOLD_PERCENT) * common >= THRESHOLD_PERCENT * (F.col("n") + F.col("n_a"))
     )
     wanted = F.expr("of_a != of_b and (of_b = main or a < b)")
     return outside.join(others, "bucket").where(wanted & similar).select("a", "b").distinct()
@@ -267,7 +317,7 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     smallest = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     classes = saved(
         usable.join(smallest, ["set_id", "doc_id"])
-        .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers", "parity")
+        .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers", "parity", "parts")
         .dropDuplicates(["set_id"]),
         "classes",
     )
@@ -275,7 +325,7 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     led = members.where("rep != leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
     links = saved(confirmed_links(docs, classes, led), "links")
     components = connected_components(links)
-    for find_pairs in (pairs_with_leaders, lambda mixed: remaining_pairs(mixed, classes)):
+    for find_pairs in (pairs_with_leaders, lambda mixed: remaining_pairs(mixed, docs, classes)):
         mixed = mixed_buckets(members, components)
         links = links.unionByName(saved(confirmed_links(docs, classes, find_pairs(mixed)), "links"))
         components = connected_components(links)
