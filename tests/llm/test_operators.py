@@ -215,6 +215,20 @@ def test_scores(spark, odd, documents):
     assert model > base
 
 
+def test_scores_know_pairs_of_rare_words(spark):
+    # Made-up texts: each word is rare and has one fixed follower, or the followers of all words are exchanged.
+    draw = random.Random(5)
+    starts = [draw.randrange(2000) for _ in range(3000)]
+    in_order = [" ".join(f"w{(s + i) % 2000}" for i in range(20)) for s in starts]
+    exchanged = [" ".join(draw.sample(text.split(), 20)) for text in in_order[:300]]
+    held_out = [i for i in range(10_000) if zlib.crc32(str(i).encode()) % 7 == 2]
+    others = [i for i in range(10_000) if zlib.crc32(str(i).encode()) % 7 != 2]
+    rows = [*zip(others, in_order), *zip(held_out, in_order[:300]), *zip(held_out[300:], exchanged)]
+    found = interpolated_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    per_token = {r.doc_id: r.score / r.n_tokens for r in found if r.held_out}
+    assert min(per_token[i] for i in held_out[:300]) > max(per_token[i] for i in held_out[300:600]) + 1
+
+
 def test_listed_urls(spark):
     urls = {
         "http://A.com/x": ("a.com", "/x", "com/", "allow"),

@@ -7,237 +7,168 @@ only frequent contexts give reliable bigrams. Its weights are learned by
 expectation-maximisation on a fold of the training documents whose counts are
 deleted from the estimates.
 
-Contexts are single words down to a fixed relative frequency, which bounds
-their number; all rarer words share one class. In that class a word has its
-share of the class's occurrences, so probabilities still add up to one.
-
-Word counts cover all training documents. Counts of words above a second fixed
-frequency are sent to the tasks, again a bounded number, and settle most
-tokens where their text is read. Only the rare words go through a shuffle.
+Every pair of neighbouring words in the training texts is counted, however
+rare, in a distributed table that grows with the corpus. Each pair's score is
+worked out once there and joined to the places where the pair occurs. The most
+frequent pairs, a bounded number, are also sent to the tasks, which settle them
+where their text is read; all others go through a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.language_id import fold
-from wordtally.llm.shingles import text_steps, word_hashes
+from wordtally.llm.shingles import mix, text_steps, word_hashes
+from wordtally.llm.stages import saved
 from wordtally.llm.tasks import map_batches
-from wordtally.session import read_table, scratch_path
+from wordtally.session import read_table
 
-#: Words with at least this share of all tokens are contexts of their own.
-CONTEXT_SHARE = 1 / 1024
-#: Words with at least this share have their counts sent to all tasks.
+#: Pairs with at least this share of all tokens have their scores sent to all tasks.
 FREQUENT_SHARE = 1 / 2**20
 EM_ROUNDS = 60
 
-#: The token that ends every text.
+#: The token that ends every text, and so comes before the first word of the next.
 END = np.uint64(0x5EED0FE2D)
 
-COUNT_SCHEMA = "word bigint, n bigint, n_deleted bigint"
-TOKEN_SCHEMA = (
-    "doc_id bigint, word bigint, slope double, floor double, n_tokens bigint, n_known bigint, base double, score double"
-)
+PAIR_SCHEMA = "before bigint, word bigint, n bigint, n_deleted bigint"
+TOKEN_SCHEMA = "doc_id bigint, before bigint, word bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, token hashes, row of each token)``, an end token after each text."""
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(first row, predecessor of each token, tokens, row of each)``, an end token after each text."""
     for first, data, text_ends in text_steps(texts):
         words, upto = word_hashes(data, text_ends)
         sizes = np.diff(upto, prepend=0) + 1
-        yield first, np.insert(words, upto, END), np.repeat(np.arange(len(sizes)), sizes)
+        tokens = np.insert(words, upto, END)
+        # Each text follows an end token; the last one stands before the first.
+        yield first, np.roll(tokens, 1), tokens, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _summed(keys: list[np.ndarray], deleted: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of :data:`COUNT_SCHEMA` for one batch."""
-    joined = np.concatenate([np.zeros(0, np.int64), *keys])
-    distinct, at, n = np.unique(joined, return_inverse=True, return_counts=True)
-    weights = np.concatenate([np.zeros(0, bool), *deleted])
-    n_deleted = np.bincount(at, weights=weights, minlength=len(distinct)).astype(np.int64)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(distinct), pa.array(n.astype(np.int64)), pa.array(n_deleted)], names=["word", "n", "n_deleted"]
-    )
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before) + words
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        deleted = batch["deleted"].to_numpy(zero_copy_only=False)
-        keys, flags = [], []
-        for first, tokens, rows in _tokens(batch["text"]):
-            keys.append(tokens.view(np.int64))
-            flags.append(deleted[first + rows])
-        yield _summed(keys, flags)
-
-
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``keys`` in ``sorted_keys``, and which of them are there."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == keys
-
-
-def _classes(contexts: np.ndarray, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token's predecessor and of the token itself.
-
-    Classes follow the order of ``contexts``; then come that of all other
-    words and, as a predecessor only, the beginning of a text.
-    """
-    at, own = _find(contexts, words)
-    following = np.where(own, at, len(contexts))
-    before = np.roll(following, 1)
-    before[np.diff(rows, prepend=-1) > 0] = len(contexts) + 1
-    return before, following
-
-
-@dataclass
-class Model:
-    """What scoring needs besides the counts of rare words."""
-
-    n_tokens: int
-    n_distinct: int
-    contexts: np.ndarray
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    n_rest: int  # tokens of words that aren't contexts
-    bigram: np.ndarray  # weighted probability of each class after each class
-    unigram_weight: np.ndarray
-    unseen: np.ndarray  # weighted constant after each class
+        training, deleted = (batch[c].to_numpy(zero_copy_only=False) for c in ("training", "deleted"))
+        for first, before, words, rows in _tokens(batch["text"]):
+            _, own, at = np.unique(_pair_keys(before, words), return_index=True, return_inverse=True)
+            counts = [
+                np.bincount(at, weights=flags[first + rows], minlength=len(own)).astype(np.int64)
+                for flags in (training, deleted)
+            ]
+            columns = [before[own].view(np.int64), words[own].view(np.int64), *counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "n", "n_deleted"])
 
 
 def learn_weights(
-    pairs: np.ndarray, pairs_deleted: np.ndarray, totals: np.ndarray, totals_deleted: np.ndarray,
-    rest: list[tuple[int, int]], n_distinct: int,
+    bucket: np.ndarray, mass: np.ndarray, p_pair: np.ndarray, p_word: np.ndarray, n_distinct: int
 ) -> np.ndarray:
-    """Mixture weights (bigram, word, constant) for each class as a predecessor.
+    """Mixture weights (pair, word, constant) for each size of context, in powers of two.
 
-    ``rest`` lists words without a class of their own as ``(count without the
-    deleted fold, tokens in the deleted fold)``.
+    The arrays describe tokens of the deleted fold: the size of their context,
+    how many there are, and their estimates from the other folds. Sizes
+    without such tokens take the weights of the next smaller one.
     """
-    kept, kept_totals = pairs - pairs_deleted, totals - totals_deleted
-    seen_before = kept.sum(axis=1)
-    bucket = np.ceil(np.log2(seen_before + 1)).astype(int)
-    weights = np.tile([0.0, 0.5, 0.5], (len(pairs), 1))
-    n = max(1, kept_totals.sum())
-    n_rest, deleted_rest = max(1, kept_totals[-1]), max(1, sum(t for _, t in rest))
-    for b in np.unique(bucket[seen_before > 0]):
-        rows = np.flatnonzero(bucket == b)
-        before, after = np.nonzero(pairs_deleted[rows, :-1])
-        before = rows[before]
-        mass = [pairs_deleted[before, after]]
-        p_pair = [kept[before, after] / seen_before[before]]
-        p_word = [kept_totals[after] / n]
-        for count, tokens in rest:
-            mass.append(pairs_deleted[rows, -1] * tokens / deleted_rest)
-            p_pair.append(kept[rows, -1] / seen_before[rows] * count / n_rest)
-            p_word.append(np.full(len(rows), count / n))
-        mass, p_pair, p_word = (np.concatenate(x) for x in (mass, p_pair, p_word))
-        parts = np.stack([p_pair, p_word, np.full(len(mass), 1 / (n_distinct + 1))])
+    weights = np.tile([0.0, 0.5, 0.5], (65, 1))
+    for b in range(65):
+        own = bucket == b
+        if not mass[own].sum():
+            weights[b] = weights[max(0, b - 1)]
+            continue
+        parts = np.stack([p_pair[own], p_word[own], np.full(own.sum(), 1 / (n_distinct + 1))])
         share = np.full(3, 1 / 3)
-        if mass.sum():
-            for _ in range(EM_ROUNDS):
-                joint = parts * share[:, None]
-                share = (joint / joint.sum(axis=0) * mass).sum(axis=1) / mass.sum()
-            share = np.maximum(share, 1e-9) / np.maximum(share, 1e-9).sum()
-        weights[rows] = share
+        for _ in range(EM_ROUNDS):
+            joint = parts * share[:, None]
+            share = (joint / joint.sum(axis=0) * mass[own]).sum(axis=1) / mass[own].sum()
+        share[1:] = np.maximum(share[1:], 1e-9)
+        weights[b] = share / share.sum()
     return weights
 
 
-def train(docs: DataFrame, vocabulary: DataFrame) -> Model:
-    """Learn the model from ``docs`` (``text, deleted``) and its word counts."""
-    stats = vocabulary.agg(F.sum("n"), F.count(F.lit(1))).first()
-    n_tokens, n_distinct = int(stats[0] or 0), int(stats[1])
-    frequent = vocabulary.where(F.col("n") >= n_tokens * FREQUENT_SHARE).select("word", "n", "n_deleted").toArrow()
-    words, counts, deleted = (frequent[c].to_numpy() for c in ("word", "n", "n_deleted"))
-    order = np.argsort(words)
-    words, counts, deleted = words[order], counts[order], deleted[order]
-    own = counts >= max(1, n_tokens * CONTEXT_SHARE)
-    contexts, k = words[own], int(own.sum())
+def _size(count: Column) -> Column:
+    """The power of two that a count lies under."""
+    return F.ceil(F.log2(count + 1)).cast("int")
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flagged = batch["deleted"].to_numpy(zero_copy_only=False)
-            keys, flags = [], []
-            for first, tokens, rows in _tokens(batch["text"]):
-                before, following = _classes(contexts, tokens.view(np.int64), rows)
-                keys.append(before * (k + 1) + following)
-                flags.append(flagged[first + rows])
-            yield _summed(keys, flags)
-
-    cells = map_batches(docs, count_pairs, COUNT_SCHEMA).groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("n_deleted").alias("n_deleted")
-    ).toArrow()
-    pairs, pairs_deleted = np.zeros((2, (k + 2) * (k + 1)))
-    pairs[cells["word"].to_numpy()] = cells["n"].to_numpy()
-    pairs_deleted[cells["word"].to_numpy()] = cells["n_deleted"].to_numpy()
-    pairs, pairs_deleted = pairs.reshape(k + 2, k + 1), pairs_deleted.reshape(k + 2, k + 1)
-    totals, totals_deleted = pairs.sum(axis=0), pairs_deleted.sum(axis=0)
-    # Rare words by the power of two of their count: at most 64 rows.
-    remaining = F.col("n") - F.col("n_deleted")
-    rest = (
-        vocabulary.where(F.col("n") < max(1, n_tokens * CONTEXT_SHARE))
-        .groupBy(F.ceil(F.log2(remaining + 1)).alias("size"))
-        .agg(F.avg(remaining).alias("count"), F.sum("n_deleted").alias("tokens"))
-        .collect()
+
+def score_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """``before, word, n, known, base, score`` for every counted pair, and the number of training tokens."""
+    words = saved(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_deleted").alias("n_deleted")), "words")
+    stats = words.agg(F.sum("n"), F.sum("n_deleted"), F.count_if(F.col("n") > 0)).first()
+    n_tokens, n_deleted, n_distinct = (int(x or 0) for x in stats)
+    # Every token but the last of all has a follower, so a context is as frequent as its word.
+    counted = saved(
+        pairs.join(words.toDF("before", "before_n", "before_deleted"), "before").join(
+            words.toDF("word", "word_n", "word_deleted"), "word"
+        ),
+        "pairs",
     )
-    weights = learn_weights(
-        pairs, pairs_deleted, totals, totals_deleted, [(r["count"], r["tokens"]) for r in rest if r["tokens"]], n_distinct
+    context = F.col("before_n") - F.col("before_deleted")
+    p_pair = F.when(context > 0, (F.col("n") - F.col("n_deleted")) / context).otherwise(0.0)
+    p_word = (F.col("word_n") - F.col("word_deleted")) / F.lit(float(max(1, n_tokens - n_deleted)))
+    # Tokens with about the same estimates are added up, so few rows are left whatever the input.
+    held = counted.where("n_deleted > 0").select(
+        _size(context).alias("bucket"), F.col("n_deleted").alias("mass"), p_pair.alias("p_pair"), p_word.alias("p_word")
+    ).groupBy("bucket", F.round(2 * F.log2("p_pair")), F.round(2 * F.log2("p_word"))).agg(
+        F.sum("mass").cast("double").alias("mass"),
+        *[(F.sum(F.col(p) * F.col("mass")) / F.sum("mass")).alias(p) for p in ("p_pair", "p_word")],
+    ).select("bucket", "mass", "p_pair", "p_word").toArrow()
+    weights = learn_weights(*[held[c].to_numpy() for c in held.column_names], n_distinct)
+    of_pair, of_word, constant = (
+        F.element_at(F.array(*[F.lit(float(w)) for w in column]), _size(F.col("before_n")) + 1) for column in weights.T
     )
-    before = np.maximum(pairs.sum(axis=1, keepdims=True), 1)
-    return Model(
-        n_tokens, n_distinct, contexts, words, counts, int(totals[-1]),
-        weights[:, :1] * pairs / before, weights[:, 1], weights[:, 2] / (n_distinct + 1),
+    p = (
+        F.when(F.col("before_n") > 0, of_pair * F.col("n") / F.col("before_n")).otherwise(0.0)
+        + of_word * F.col("word_n") / max(1, n_tokens)
+        + constant / (n_distinct + 1)
     )
+    base = F.log10((F.col("word_n") + 1) / F.lit(float(n_tokens + n_distinct + 1)))
+    return counted.select(
+        "before", "word", "n", (F.col("word_n") > 0).cast("bigint").alias("known"), base.alias("base"),
+        F.log10(p).alias("score"),
+    ), n_tokens
 
 
-def _score_tokens(model: Model):
-    """Sums of each text's frequent words, and a row for every other token.
-
-    The probability of such a token is ``slope`` times its count plus ``floor``.
-    """
-    n, whole = max(1, model.n_tokens), model.n_tokens + model.n_distinct + 1
-    rest = len(model.contexts)
+def _score_tokens(frequent: pa.Table):
+    """Sums over each text's frequent pairs, and a row for every other token."""
+    keys = _pair_keys(*[frequent[c].to_numpy().view(np.uint64) for c in ("before", "word")])
+    order = np.argsort(keys)
+    keys, values = keys[order], [frequent[c].to_numpy()[order] for c in ("known", "base", "score")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"]
-            for first, tokens, rows in _tokens(batch["text"]):
-                words = tokens.view(np.int64)
-                before, following = _classes(model.contexts, words, rows)
-                at, settled = _find(model.frequent, words)
-                pair, floor = model.bigram[before, following], model.unseen[before]
-                within = np.where(following == rest, 1 / max(1, model.n_rest), 0.0)
-                slope = pair * within + model.unigram_weight[before] / n
-                count = model.frequent_counts[at[settled]]
-                p = slope[settled] * count + floor[settled] + np.where(following[settled] == rest, 0, pair[settled])
+            for first, before, words, rows in _tokens(batch["text"]):
+                own = _pair_keys(before, words)
+                at = np.searchsorted(keys, own)
+                settled = np.zeros(len(own), bool)
+                inside = at < len(keys)
+                settled[inside] = keys[at[inside]] == own[inside]
                 n_rows = rows[-1] + 1
-                sums = [
-                    np.bincount(rows[settled], weights=w, minlength=n_rows)
-                    for w in (np.log10((count + 1) / whole), np.log10(p))
-                ]
-                known = np.bincount(rows[settled], minlength=n_rows)
-                own = ids.slice(first, n_rows)
-                yield _token_rows(own, sizes=np.bincount(rows, minlength=n_rows), known=known, base=sums[0], score=sums[1])
-                open_rows = rows[~settled]
-                yield _token_rows(own.take(pa.array(open_rows)), words[~settled], slope[~settled], floor[~settled])
+                ids = batch["doc_id"].slice(first, n_rows)
+                known, base, total = (
+                    np.bincount(rows[settled], weights=v[at[settled]], minlength=n_rows) for v in values
+                )
+                sizes = np.bincount(rows, minlength=n_rows)
+                yield _token_rows(ids, n_tokens=sizes, n_known=known.astype(np.int64), base=base, score=total)
+                yield _token_rows(
+                    ids.take(pa.array(rows[~settled])),
+                    before=before[~settled].view(np.int64), word=words[~settled].view(np.int64),
+                )
 
     return score
 
 
-def _token_rows(ids: pa.Array, word=None, slope=None, floor=None, sizes=None, known=None, base=None, score=None) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    columns = [
-        pa.nulls(len(ids), kind) if values is None else pa.array(values, kind)
-        for values, kind in zip((word, slope, floor, sizes, known, base, score), kinds)
-    ]
-    names = ["doc_id", "word", "slope", "floor", "n_tokens", "n_known", "base", "score"]
-    return pa.RecordBatch.from_arrays([ids, *columns], names=names)
+def _token_rows(ids: pa.Array, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of :data:`TOKEN_SCHEMA`, null where no column is given."""
+    kinds = dict.fromkeys(("before", "word", "n_tokens", "n_known"), pa.int64()) | dict.fromkeys(("base", "score"), pa.float64())
+    arrays = [pa.array(columns[c], kind) if c in columns else pa.nulls(len(ids), kind) for c, kind in kinds.items()]
+    return pa.RecordBatch.from_arrays([ids, *arrays], names=["doc_id", *kinds])
 
 
 def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -253,30 +184,30 @@ def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
-    training = texts.where(~held_out).select("text", F.coalesce(fold("doc_id", 7) == 3, F.lit(False)).alias("deleted"))
-    path = scratch_path(spark, "word-counts")
-    map_batches(training, _count_words, COUNT_SCHEMA).groupBy("word").agg(
+    flagged = texts.select(
+        "text", (~held_out).alias("training"), F.coalesce(fold("doc_id", 7) == 3, F.lit(False)).alias("deleted")
+    )
+    pairs = map_batches(flagged, _count_pairs, PAIR_SCHEMA).groupBy("before", "word").agg(
         F.sum("n").alias("n"), F.sum("n_deleted").alias("n_deleted")
-    ).write.parquet(path)
-    vocabulary = spark.read.parquet(path)
-    model = train(training, vocabulary)
-    path = scratch_path(spark, "scored-tokens")
-    map_batches(texts, _score_tokens(model), TOKEN_SCHEMA).write.parquet(path)
-    scored = spark.read.parquet(path)
-    count = F.coalesce("n", F.lit(0))
-    rare = scored.where("word is not null").join(vocabulary.select("word", "n"), "word", "left").select(
-        "doc_id",
-        F.lit(0).cast("bigint").alias("n_tokens"),
-        (count > 0).cast("bigint").alias("n_known"),
-        F.log10((count + 1) / F.lit(float(model.n_tokens + model.n_distinct + 1))).alias("base"),
-        F.log10(F.col("slope") * count + F.col("floor")).alias("score"),
     )
-    sums = scored.where("word is null").select(rare.columns).unionByName(rare).groupBy("doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]
+    scores, train_tokens = score_pairs(saved(pairs, "pair-counts"))
+    frequent = scores.where(F.col("n") >= max(1, train_tokens * FREQUENT_SHARE)).drop("n").toArrow()
+    tokens = map_batches(texts, _score_tokens(frequent), TOKEN_SCHEMA)
+    # Rows that hold sums match no pair; a key of their own spreads them over the tasks.
+    pair = F.xxhash64("before", "word")
+    tokens = tokens.withColumn("pair", F.when(F.col("word").isNull(), F.xxhash64("doc_id", "score")).otherwise(pair))
+    looked_up = scores.select(pair.alias("pair"), *[F.col(c).alias(f"pair_{c}") for c in ("known", "base", "score")])
+    is_sum = F.col("word").isNull()
+    sums = tokens.join(looked_up, "pair", "left").groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        *[
+            F.sum(F.when(is_sum, F.col(own)).otherwise(F.col(f"pair_{c}"))).alias(own)
+            for own, c in (("n_known", "known"), ("base", "base"), ("score", "score"))
+        ],
     )
     return sums.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score",
+        F.lit(train_tokens).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score",
     )
 
 
