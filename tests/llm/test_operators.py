@@ -64,7 +64,7 @@ OPERATORS = {
 def test_empty_table_and_odd_rows(strange, name):
     assert OPERATORS[name](strange.limit(0)).count() == 0
     n = len(OPERATORS[name](strange).collect())
-    assert n == {"lines": 3, "scores": 7, "quotes": 7}.get(name, 8)
+    assert n == {"lines": 6, "scores": 7, "quotes": 7}.get(name, 8)
 
 
 def test_exact_dedup(spark, odd, documents, strange):
@@ -284,6 +284,18 @@ def test_similar_lines(spark, most):
     }
 
 
+def test_every_repeat_of_a_line_is_named(spark):
+    # Made-up documents with a repeated line, near copies of it and a line that occurs once.
+    texts = {1: "alone here\n\na common passage", 2: "a common passage", 3: "a comon passage", 4: "a comon pasage!"}
+    found = line_dedup.line_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    classes = defaultdict(set)
+    for row in found:
+        classes[row.class_id].add((row.doc_id, row.line_no, row.n_copies, row.kept))
+    assert sorted(map(sorted, classes.values())) == [
+        [(1, 0, 1, True)], [(1, 2, 2, True), (2, 0, 2, False), (3, 0, 1, False), (4, 0, 1, False)],
+    ]
+
+
 def test_dropping_documents_keeps_rows_without_id(spark, strange):
     left = without_documents(strange, spark.createDataFrame([(3,), (None,)], "doc_id long"))
     assert left.columns == strange.columns

@@ -7,7 +7,8 @@ segments, and looks up its own substrings of the right length at the few places
 where a segment could have moved to, for each length the other line could have.
 Lines that meet are compared by how often they hold some common characters,
 which an edit hardly changes, and then by edit distance within a band of ``k``.
-Everything runs as DataFrame operations.
+Lines that are linked, directly or through others, form a class, and every line
+of every document is given its class. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.llm.components import connected_components
+from wordtally.llm.stages import saved
 from wordtally.session import read_table, scratch_path
 
 MAX_EDITS = 2
@@ -82,14 +85,20 @@ def counts_apart(a: Column, b: Column) -> Column:
     return total
 
 
-def distinct_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``line_id, line, n_copies, first_doc``: all different non-empty lines."""
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.split(F.col(text_col), "\r?\n")).alias("line"))
+def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, line_no, line``: all non-empty lines, numbered from 0 with the empty ones."""
+    lines = docs.select(
+        F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\r?\n")).alias("line_no", "line")
+    )
+    return lines.where(F.col("line") != "")
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, line, n_copies, first``: all different lines, and where each comes first."""
     return (
-        lines.where(F.col("line") != "")
-        .groupBy("line")
-        .agg(F.count(F.lit(1)).alias("n_copies"), F.min("doc_id").alias("first_doc"))
-        .select(F.xxhash64("line").alias("line_id"), "line", "n_copies", "first_doc")
+        lines.groupBy("line")
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("doc_id", "line_no")).alias("first"))
+        .select(F.xxhash64("line").alias("line_id"), "line", "n_copies", "first")
     )
 
 
@@ -126,26 +135,43 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 def line_repeats(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS
 ) -> DataFrame:
-    """``line_id, first_doc, n_copies, n_links`` for every different line of ``docs``.
+    """``doc_id, line_no, line_id, class_id, n_copies, n_links, kept`` for every line of every document.
 
-    ``n_copies`` counts its occurrences, ``first_doc`` is the smallest id with
-    it, and ``n_links`` the number of other lines at most ``max_edits`` edits
-    away. Empty lines and null texts have no rows; rows that repeat a document
-    count again; a line found only in rows without an id has no ``first_doc``.
+    Equal lines share their ``line_id``. Lines at most ``max_edits`` edits
+    apart share their ``class_id``, the smallest ``line_id`` among them, and so
+    do those linked through other lines. One line of each class is ``kept``: the
+    first in the document with the smallest id. ``n_copies`` counts the line's
+    occurrences, and ``n_links`` the different lines at most ``max_edits`` away.
+
+    Empty lines and null texts have no rows, but count in ``line_no``. Rows that
+    repeat a document count again; lines with the same id and number are kept
+    together, as nothing tells them apart. Rows without an id come first.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "lines")
-    distinct_lines(docs, id_col, text_col).write.parquet(path)
-    lines = spark.read.parquet(path)
-    links = similar_lines(lines, max_edits)
+    occurrences = document_lines(docs, id_col, text_col)
+    lines = saved(distinct_lines(occurrences), "lines")
+    links = saved(similar_lines(lines, max_edits), "line-links")
     counts = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(
         F.count(F.lit(1)).alias("n_links")
     )
-    return lines.join(counts, "line_id", "left").select(
-        "line_id", "first_doc", "n_copies", F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links")
+    linked = saved(
+        lines.select("line_id", "first", "n_copies")
+        .join(counts, "line_id")
+        .join(connected_components(links).toDF("line_id", "class_id"), "line_id"),
+        "linked-lines",
+    )
+    firsts = linked.groupBy("class_id").agg(F.min("first").alias("first"))
+    classes = linked.drop("first").join(firsts, "class_id").select("line_id", "class_id", "n_copies", "n_links", "first")
+    alone = lines.join(linked, "line_id", "left_anti").select(
+        "line_id", F.col("line_id").alias("class_id"), "n_copies", F.lit(0).cast("bigint").alias("n_links"), "first"
+    )
+    return occurrences.select("doc_id", "line_no", F.xxhash64("line").alias("line_id")).join(
+        classes.unionByName(alone), "line_id"
+    ).select(
+        "doc_id", "line_no", "line_id", "class_id", "n_copies", "n_links",
+        F.struct("doc_id", "line_no").eqNullSafe(F.col("first")).alias("kept"),
     )
 
 
 def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copies and near copies of every line in ``documents``."""
+    """The class of every line in ``documents``."""
     return line_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
