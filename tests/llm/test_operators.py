@@ -145,7 +145,8 @@ def test_benchmark_passages(spark, odd, documents):
             row["doc_id"], len(words), len(hit), len(items - {None}),
             hashlib.sha256(listed.encode()).hexdigest(), bool(hit),
         ))
-    assert sorted(map(tuple, contamination.find_benchmark_passages(spark, odd).collect())) == sorted(expected)
+    found = contamination.find_benchmark_passages(spark, odd).collect()
+    assert sorted(tuple(r)[:6] for r in found) == sorted(expected)
 
 
 def test_proximity_finds_a_phrase_with_an_extra_word(spark):
@@ -156,7 +157,17 @@ def test_proximity_finds_a_phrase_with_an_extra_word(spark):
     postings = contamination.corpus_postings(docs, places.select("term").distinct())
     exact = {r.doc_id for r in contamination.alignments(postings, places, items).collect()}
     near = {r.doc_id for r in contamination.proximity_matches(postings, places).collect()}
-    assert 3 in exact and near <= {1, 2}
+    assert 3 in exact and 1 in near and near <= {1, 2}
+
+
+def test_items_with_an_extra_word_are_reported(spark):
+    # A made-up item of 15 words; one more in its middle leaves no ten in a row.
+    item = [f"w{i}" for i in range(15)]
+    texts = {1: [*item[:7], "very", *item[7:]], 2: item, 3: item[::-1]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.contaminated, r.item_ids, r.near_ids) for r in contamination.find_contamination(docs, benchmark).collect()}
+    assert found == {1: (False, [], ["7"]), 2: (True, ["7"], []), 3: (False, [], [])}
 
 
 def shingles(text):

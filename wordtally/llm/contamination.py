@@ -12,6 +12,9 @@ occurs in it.
    where the item would have to begin. Where the lists of enough anchors agree
    on it, the item is aligned with the document there.
 4. Aligned words are compared one window at a time for the exact matches.
+5. Where anchors agree or lie near their places to each other, but no window is
+   exact, one whose words are all close to their places is a proximity match, as
+   after adding a word.
 
 Postings are keyed by document, so a word or passage that is frequent all over
 the corpus spreads over all tasks. Everything runs as DataFrame operations.
@@ -31,6 +34,9 @@ WINDOW_WORDS = 10
 #: Anchors per window: its rarest words.
 ANCHORS = 2
 
+#: Words that an edited passage may have moved by.
+SLACK = 3
+
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -111,7 +117,7 @@ def alignments(postings: DataFrame, places: DataFrame, items: DataFrame) -> Data
     ).select("doc_id", "item", "begin")
 
 
-def proximity_matches(postings: DataFrame, places: DataFrame, slack: int = 3) -> DataFrame:
+def proximity_matches(postings: DataFrame, places: DataFrame, slack: int = SLACK) -> DataFrame:
     """``doc_id, item, begin, gap``: anchors near, but not at, their places to each other.
 
     Two neighbouring anchors of one item match if the places where they put
@@ -139,6 +145,18 @@ def _matches(text_words: Column, item: Column) -> Column:
     )
 
 
+def _is_near(text_words: Column, item: Column, slack: int = SLACK) -> Column:
+    """Whether all words of a window of ``item`` are in the text, each at most ``slack`` words from its place."""
+
+    def found(word: Column, place: Column) -> Column:
+        first = item["begin"] + place - slack
+        size = F.greatest(F.least(first, F.lit(0)) + 2 * slack + 1, F.lit(0))
+        return F.array_contains(F.slice(text_words, F.greatest(first, F.lit(0)) + 1, size), word)
+
+    marks = F.array_join(F.transform(item["item_words"], lambda w, i: F.when(found(w, i), "1").otherwise("0")), "")
+    return marks.contains(F.repeat(F.lit("1"), item["span"]))
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -146,10 +164,12 @@ def find_contamination(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``doc_id, n_words, n_hit, n_items, item_ids, contaminated`` for every document.
+    """``doc_id, n_words, n_hit, n_items, item_ids, contaminated, n_near, near_ids`` for every document.
 
     ``n_hit`` counts the words inside any occurrence of a window, ``item_ids``
     lists (sorted, as strings) the items with a window in the document.
+    ``near_ids`` lists those that have only a proximity match there, which
+    doesn't make a document ``contaminated``.
 
     Null or wordless texts have no words and no hits; an empty benchmark
     matches nothing. Rows that repeat an id are each judged by their own text.
@@ -164,7 +184,9 @@ def find_contamination(
     anchors(items, term_counts(docs, items)).write.parquet(places_path)
     places = spark.read.parquet(places_path)
     corpus_postings(docs, places.select("term").distinct()).write.parquet(index_path)
-    aligned = alignments(spark.read.parquet(index_path), places, items).join(sized(items), "item")
+    postings = spark.read.parquet(index_path)
+    near = proximity_matches(postings, places).select("doc_id", "item", "begin")
+    aligned = alignments(postings, places, items).union(near).distinct().join(sized(items), "item")
     per_doc = aligned.groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "span", "item_words", "item_ids")).alias("aligned")
     )
@@ -190,6 +212,12 @@ def find_contamination(
                 lambda m: F.size(m["starts"]) > 0,
             ),
         ).otherwise(nothing).alias("matches"),
+        F.coalesce(
+            F.flatten(F.transform(
+                F.filter("aligned", lambda a: _is_near(F.col("words"), a)), lambda a: a["item_ids"]
+            )),
+            F.array().cast("array<string>"),
+        ).alias("near"),
     )
     hit = F.flatten(F.transform(
         "matches", lambda m: F.flatten(F.transform(m["starts"], lambda s: F.sequence(s, s + m["span"] - 1)))
@@ -199,15 +227,18 @@ def find_contamination(
         F.col("n_words").cast("bigint").alias("n_words"),
         F.size(F.array_distinct(hit)).cast("bigint").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["item_ids"])))).alias("item_ids"),
+        "near",
     )
+    near_ids = F.array_sort(F.array_except("near", "item_ids"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"), "item_ids",
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size(near_ids).cast("bigint").alias("n_near"), near_ids.alias("near_ids"),
     )
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of ``documents`` with its words inside passages of ``benchmark``."""
+    """Every row of ``documents`` with its words inside passages of ``benchmark``, and the items it nearly holds."""
     found = find_contamination(
         read_table(spark, tables_dir, "documents").select("doc_id", "text"),
         read_table(spark, tables_dir, "benchmark"),
@@ -215,5 +246,5 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", "n_items",
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
+        "contaminated", "n_near", "near_ids",
     )
