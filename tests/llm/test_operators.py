@@ -256,6 +256,18 @@ def test_listed_urls(spark):
     assert all(found[i][3] == x[3] for i, x in enumerate(urls.values()) if x[2])
 
 
+def test_rules_need_evidence_beyond_the_list(spark):
+    # Made-up URLs: most covered ones are blocked for their language, whatever the site, except that ads always are.
+    urls = [f"http://s{i}.net/{'es' if i % 2 else 'fr'}/{i}" for i in range(60)]
+    urls += [f"http://s{i}.com/news/{i}" for i in range(40)] + [f"http://s{i}.net/es/ads/{i}" for i in range(40)]
+    urls += [f"http://small.net/es/{i}" for i in range(5)]
+    open_ones = {"http://clean.net/en/1": "allow", "http://fine.org/es/2": "allow", "http://other.org/ads/3": "block"}
+    open_ones["http://small.net/en/4"] = "allow"
+    pages = spark.createDataFrame(list(enumerate([*urls, *open_ones])), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_rules.filter_urls(pages).collect()}
+    assert [found[len(urls) + i] for i in range(4)] == list(open_ones.values())
+
+
 def test_quoted_messages_are_linked(spark):
     # Made-up messages: the second answers the first, the third the second, the last nothing.
     texts = ["Hello there", "> hello, there\nHi", ">> Hello there\n> Hi\n\nBye", "> unknown\nWhat?", None]

@@ -2,13 +2,16 @@
 
 URLs that a listed prefix covers are labelled by it. Their tokens (host labels,
 path words, query keys, scheme) and labels are mined with FP-growth for token
-combinations that go with a label. Rules above a support and a confidence judge
-the URLs that no prefix covers, found through an inverted index from tokens to
-rules. Everything runs as DataFrame operations.
+combinations that go with a label. Tokens that the prefixes themselves test are
+left out, as they only repeat the list. Rules above a support and a confidence,
+and clearly more often right than the label's own share, judge the URLs that no
+prefix covers, found through an inverted index from tokens to rules. Everything
+runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from typing import NamedTuple
 
@@ -42,6 +45,11 @@ LISTED = (
 #: those with its label.
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.6
+#: How many times as frequent a label must be with a token combination as overall.
+MIN_LIFT = 1.2
+#: Standard errors by which a rule's confidence must lie above its label's share,
+#: so that a few URLs that happen to agree make no rule.
+MIN_ERRORS = 3.0
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -70,6 +78,12 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     ))
 
 
+def tested_tokens(listed: tuple[Prefix, ...] = LISTED) -> list[str]:
+    """The tokens that decide whether a listed prefix covers a URL."""
+    hosts = {f"host {t}" for p in listed for t in p.host.split(".") if t}
+    return sorted(hosts | {f"path {t}" for p in listed for t in re.split("[/.]", re.sub("[0-9]+", "0", p.path)) if t})
+
+
 def listed_prefix(host: Column, path: Column, listed: tuple[Prefix, ...] = LISTED) -> Column:
     """Struct ``rule, verdict`` of the longest listed prefix that covers a URL, or null."""
     longest_first = sorted(listed, key=lambda p: -len(p.host + p.path))
@@ -83,13 +97,24 @@ def listed_prefix(host: Column, path: Column, listed: tuple[Prefix, ...] = LISTE
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """``antecedent array<string>, label, confidence`` from rows of ``tokens, label``."""
+    """``antecedent array<string>, label, confidence`` from rows of ``tokens, label``.
+
+    The lower end of a rule's confidence (Wilson's interval) must reach the
+    label's share of all rows.
+    """
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("label "), F.col("label")))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     label = F.regexp_extract(F.col("consequent")[0], "^label (.*)$", 1)
-    return model.associationRules.select("antecedent", label.alias("label"), "confidence").where(
+    p, z2 = F.col("confidence"), MIN_ERRORS**2
+    n = F.col("support") * baskets.count() / p
+    lowest = (p + z2 / (2 * n) - F.sqrt(z2 * (p * (1 - p) / n + z2 / (4 * n * n)))) / (1 + z2 / n)
+    proven = (F.col("lift") >= min_lift) & (lowest >= p / F.col("lift"))
+    return model.associationRules.where(proven).select("antecedent", label.alias("label"), "confidence").where(
         (F.col("label") != "") & ~F.exists("antecedent", lambda t: t.startswith("label "))
     )
 
@@ -138,8 +163,10 @@ def filter_urls(
     urls = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
     urls = urls.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     path = scratch_path(spark, "urls")
+    tokens = url_tokens(F.col("url"), F.col("host"), F.col("path"))
+    tested = F.array(*[F.lit(t) for t in tested_tokens(listed)]).cast("array<string>")
     urls.select(
-        "page_id", "host", "path", url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"),
+        "page_id", "host", "path", F.array_except(tokens, tested).alias("tokens"),
         listed_prefix(F.col("host"), F.col("path"), listed).alias("prefix"),
     ).write.parquet(path)
     urls = spark.read.parquet(path)
