@@ -279,6 +279,16 @@ def test_quoted_messages_are_linked(spark):
     }
 
 
+def test_partial_and_mixed_quotes_are_linked(spark):
+    # Made-up messages: parts of one quoted, one quoted below a line of its own, and two quoted at once.
+    texts = [
+        "First point here.\n\nSecond point, which is longer.", "> Second point, which is longer.\nAgreed, I think so",
+        "> Ann wrote:\n> Agreed, I think so\nFine", "> First point here.\n\nYes.\n\n> Agreed, I think so\n\nNo.",
+    ]
+    rows = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)], "conv_id long, turn long, text string")
+    assert {r.turn: r.parent for r in quotes.link_quotes(rows).collect()} == {0: None, 1: 0, 2: 1, 3: 1}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

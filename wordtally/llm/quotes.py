@@ -2,9 +2,10 @@
 
 Lines that begin with ``>`` quote an earlier message, and each further ``>``
 goes one reply further back. A message's own lines and its quoted passages are
-normalised (letters and digits only, lower case) and hashed, and a passage is
-joined to the message whose own lines have the same hash. The nested levels
-name a message's ancestors, which puts it in its place in the conversation;
+normalised (letters and digits only, lower case) and hashed as a whole, by
+paragraph and by line, so a quote may leave out parts of a message, mix several
+or hold lines of its own. It comes from the message with which it shares most
+text. The nested levels name a message's ancestors, which puts it in its place in the conversation;
 the quotes themselves are dropped. Everything runs as DataFrame operations.
 """
 
@@ -24,14 +25,24 @@ def _level(line: Column) -> Column:
 
 
 def _passage(lines: Column, level: Column) -> Column:
-    """The lines at one quote level, without their marks."""
-    own = F.filter(lines, lambda line: line["level"] == level)
-    return F.array_join(F.transform(own, lambda line: line["text"]), "\n")
+    """The lines at one quote level, without their marks; others are left blank, which ends a paragraph."""
+    return F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["text"]).otherwise("")), "\n")
 
 
-def passage_hash(text: Column) -> Column:
-    """Hash of a passage that white space, case and punctuation don't change."""
-    return F.xxhash64(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")))
+def _body(lines: Column) -> Column:
+    """A message's own lines."""
+    own = F.filter(lines, lambda line: line["level"] == 0)
+    return F.regexp_replace(F.array_join(F.transform(own, lambda line: line["text"]), "\n"), r"^\s+|\s+$", "")
+
+
+def passage_parts(text: Column) -> Column:
+    """``hash, size`` of a passage, its paragraphs and its lines, which white space, case and punctuation don't change."""
+    parts = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n"))
+    letters = F.transform(parts, lambda part: F.lower(F.regexp_replace(part, r"[^\p{L}\p{N}]+", "")))
+    return F.transform(
+        F.array_distinct(F.filter(letters, lambda part: part != "")),
+        lambda part: F.struct(F.xxhash64(part).alias("hash"), F.length(part).alias("size")),
+    )
 
 
 def link_quotes(
@@ -44,8 +55,9 @@ def link_quotes(
     ancestors from the first on and then itself: sorting a conversation by
     ``path`` puts replies below what they answer.
 
-    A passage only matches earlier messages of the same conversation; of equal
-    ones the first counts. Null text is an empty body. Rows without a
+    A passage only matches earlier messages of the same conversation. Text that
+    several of them hold counts for the first; if a quote shares as much with
+    two messages, it comes from the later one. Null text is an empty body. Rows without a
     conversation or turn keep their body and have no parent. Rows that repeat a
     conversation and turn give one row for each distinct text.
     """
@@ -61,22 +73,29 @@ def link_quotes(
     parsed.select(
         "conv_id",
         "turn",
-        F.regexp_replace(_passage(F.col("lines"), F.lit(0)), r"^\s+|\s+$", "").alias("body"),
+        _body(F.col("lines")).alias("body"),
+        passage_parts(_passage(F.col("lines"), F.lit(0))).alias("own"),
         F.when(deepest > 0, F.transform(
             F.sequence(F.lit(1), deepest),
-            lambda level: passage_hash(_passage(F.col("lines"), level)),
+            lambda level: passage_parts(_passage(F.col("lines"), level)),
         )).alias("quoted"),
     ).distinct().write.parquet(path)
     parsed = messages.sparkSession.read.parquet(path)
-    # One row per distinct text and conversation, so common ones join no more than once.
-    originals = parsed.groupBy("conv_id", passage_hash(F.col("body")).alias("hash")).agg(F.min("turn").alias("origin"))
-    passages = parsed.where("quoted is not null").select(
-        "conv_id", "turn", "body", F.posexplode("quoted").alias("level", "hash")
+    # One row per distinct part and conversation, so common ones join no more than once.
+    originals = parsed.select("conv_id", "turn", F.explode("own.hash").alias("hash")).groupBy("conv_id", "hash").agg(
+        F.min("turn").alias("origin")
     )
+    passages = parsed.where("quoted is not null").select(
+        "conv_id", "turn", F.xxhash64("body").alias("of"), F.posexplode("quoted").alias("level", "parts")
+    ).select("conv_id", "turn", "of", "level", F.inline("parts"))
     ancestors = (
         passages.join(originals, ["conv_id", "hash"])
         .where("origin < turn")
-        .groupBy("conv_id", "turn", F.xxhash64("body").alias("of"))
+        .groupBy("conv_id", "turn", "of", "level", "origin")
+        .agg(F.sum("size").alias("shared"))
+        .groupBy("conv_id", "turn", "of", "level")
+        .agg(F.max(F.struct("shared", "origin"))["origin"].alias("origin"))
+        .groupBy("conv_id", "turn", "of")
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("level")).alias("back"), "origin"))).alias("found"))
     )
     keyed = parsed.select("conv_id", "turn", "body", F.xxhash64("body").alias("of"))
