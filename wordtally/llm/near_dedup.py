@@ -6,16 +6,12 @@ off at both ends. Registers of a union are the larger ones of its parts, and
 two documents agree in a register about as often as their sets overlap.
 
 1. Documents with equal sets form a class, represented by its smallest id.
-2. Registers are taken in bands; classes that agree in a whole band share a
-   bucket. Each member is paired with its bucket's leader, so a large group of
-   near copies gives as many pairs as it has members.
+2. Registers are taken in bands; classes that agree in a whole band share a bucket.
 3. A pair's overlap is estimated from both sketches by maximum likelihood, and
-   if it may reach the threshold, it is confirmed on the full sets.
-4. Confirmed links give connected components. Members of a bucket that are
-   outside its main component try some leaders from within it. Those still
-   outside are compared with the others in their buckets, so a link past the
-   leaders isn't lost. Shingles that only one member has can't be common to
-   two, which bounds every pair's similarity before the pair is made.
+   if it may reach the threshold, it is confirmed on the full sets. In crowded
+   buckets, members are compared with a leader, as
+   :mod:`wordtally.llm.similar_sets` describes.
+4. Confirmed links give connected components.
 """
 
 from __future__ import annotations
@@ -30,9 +26,9 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
 from wordtally.llm.shingles import text_shingles
+from wordtally.llm.similar_sets import link_members
 from wordtally.llm.stages import saved
 from wordtally.llm.tasks import map_batches
-from wordtally.operators.joins import sized
 from wordtally.session import read_table
 
 SHINGLE_WORDS = 5
@@ -43,14 +39,6 @@ THRESHOLD_PERCENT = 75
 BANDS = 40
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Further leaders for members outside the main component of their bucket.
-NEW_LEADERS = 8
-#: Parities of all registers, 64 to a number. At the threshold, an eighth of
-#: them differ; the limit is over five standard deviations above that.
-PARITY_WORDS = -(-REGISTERS // 64)
-MOST_DIFFERING = 50
-#: Shingles are counted in so many parts, by their hash, to bound what two sets have in common.
-PARTS = 16
 #: Registers are whole logarithms to this base, from 0 to the largest.
 BASE = 1.001
 LARGEST = 2**16 - 1
@@ -60,7 +48,7 @@ SLACK = 0.16
 
 _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**32, (2, REGISTERS, 1), dtype=np.uint32) | np.uint32(1)
 
-SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_id binary, registers binary, parity array<bigint>, parts array<int>"
+SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_id binary, registers binary"
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -77,13 +65,6 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LARGEST).astype(np.uint16)
 
 
-def parity_words(registers: np.ndarray) -> list[int]:
-    """The lowest bit of every register, packed into 64-bit numbers."""
-    bits = np.zeros(PARITY_WORDS * 64, dtype=np.uint8)
-    bits[:REGISTERS] = registers & 1
-    return np.packbits(bits).view(np.int64).tolist()
-
-
 def estimate_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Maximum-likelihood estimates of the Jaccard similarity of pairs of sets.
 
@@ -120,36 +101,17 @@ def set_digest(shingles: np.ndarray) -> bytes:
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, set_ids, registers, parities, parts = [], [], [], [], []
+        sizes, set_ids, registers = [], [], []
         for shingles in text_shingles(batch["text"], SHINGLE_WORDS):
             sizes.append(len(shingles))
-            some = len(shingles) > 0
-            set_ids.append(set_digest(shingles) if some else None)
-            made = sketch(shingles) if some else None
-            registers.append(made.tobytes() if some else None)
-            parities.append(parity_words(made) if some else None)
-            parts.append(np.bincount((shingles % np.uint64(PARTS)).astype(np.int64), minlength=PARTS) if some else None)
+            set_ids.append(set_digest(shingles) if len(shingles) else None)
+            registers.append(sketch(shingles).tobytes() if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(set_ids, pa.binary()),
-             pa.array(registers, pa.binary()), pa.array(parities, pa.list_(pa.int64())),
-             pa.array(parts, pa.list_(pa.int32()))],
-            names=["doc_id", "n_shingles", "set_id", "registers", "parity", "parts"],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(set_ids, pa.binary()), pa.array(registers, pa.binary())],
+            names=["doc_id", "n_shingles", "set_id", "registers"],
         )
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle of each set, with its part; rows whose text isn't that of the set are passed over."""
-    for batch in batches:
-        names = zip(batch["set_number"].to_pylist(), batch["set_id"].to_pylist())
-        for (number, set_id), shingles in zip(names, text_shingles(batch["text"], SHINGLE_WORDS)):
-            if len(shingles) and set_digest(shingles) == set_id:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(shingles), number)), pa.array(shingles.view(np.int64)),
-                     pa.array((shingles % np.uint64(PARTS)).astype(np.int32))],
-                    names=["set_number", "shingle", "part"],
-                )
-
-
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose estimated similarity may reach the threshold."""
     for batch in batches:
@@ -163,143 +125,23 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare full sets; each hub's own row comes before those of its partners."""
-    hub = np.zeros(0, np.uint64)
-    for batch in batches:
-        hubs, partners = batch["b"].to_pylist(), batch["a"].to_pylist()
-        linked = []
-        for b, a, shingles in zip(hubs, partners, text_shingles(batch["text"], SHINGLE_WORDS)):
-            if a is None:
-                hub = shingles
-                continue
-            common = len(np.intersect1d(hub, shingles, assume_unique=True))
-            if 100 * common >= THRESHOLD_PERCENT * (len(hub) + len(shingles) - common):
-                linked.append((a, b))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], names=["a", "b"]
+def close_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sketches may belong to linked sets."""
+    for side in "ab":
+        sketches = classes.select(
+            F.col("rep").alias(side), F.col("n").alias(f"size_{side}"), F.col("registers").alias(f"registers_{side}")
         )
+        pairs = pairs.join(sketches, side)
+    return map_batches(pairs, _may_link, "a bigint, b bigint")
 
 
-def confirmed_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of class representatives whose full sets are similar enough.
-
-    Partners of one document ``b`` stream past its set. If it has very many,
-    its row is replicated and they are dealt over the replicas.
-    """
-    spark = docs.sparkSession
-    sketches_a = classes.select(F.col("rep").alias("a"), F.col("n").alias("size_a"), F.col("registers").alias("registers_a"))
-    sketches_b = classes.select(F.col("rep").alias("b"), F.col("n").alias("size_b"), F.col("registers").alias("registers_b"))
-    sketched = pairs.join(sketches_a, "a").join(sketches_b, "b")
-    close = saved(map_batches(sketched, _may_link, "a bigint, b bigint"), "pairs")
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fair = max(1, close.count() // (4 * n_parts))
-    hubs = close.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / fair).cast("int").alias("copies"))
-    dealt = close.join(hubs, "b").select("a", "b", F.pmod(F.xxhash64("a"), "copies").cast("int").alias("copy"))
-    copies = hubs.select(
-        F.lit(None).cast("bigint").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
-    )
-    wanted = dealt.unionByName(copies).withColumn("doc_id", F.coalesce("a", "b"))
-    texts = docs.join(sized(wanted), "doc_id").select("a", "b", "copy", "text")
-    cells = texts.repartition(n_parts, "b", "copy").sortWithinPartitions("b", "copy", F.col("a").isNotNull())
-    return map_batches(cells, _confirm, "a bigint, b bigint")
-
-
-def shared_buckets(classes: DataFrame) -> DataFrame:
-    """``bucket, rep, leader``: members of all buckets with more than one class.
-
-    The leader is the member with the smallest hash, so that a group of near
-    copies has the same leader in most of its buckets.
-    """
+def shared_bands(classes: DataFrame) -> DataFrame:
+    """``bucket, rep, need, n``: each document once for every band of its sketch."""
     size = 2 * BAND_REGISTERS
     bands = F.array(*[
         F.xxhash64(F.lit(i), F.substring("registers", 1 + i * size, size)) for i in range(BANDS)
     ])
-    members = classes.select("rep", F.explode(bands).alias("bucket")).withColumn("order", F.xxhash64("rep"))
-    shared = members.groupBy("bucket").agg(F.min("order").alias("least"), F.max("order").alias("most")).where("least < most")
-    placed = saved(members.join(shared.drop("most"), "bucket"), "buckets")
-    leaders = placed.where(F.col("order") == F.col("least")).select("bucket", F.col("rep").alias("leader"))
-    return saved(placed.select("bucket", "rep").join(leaders, "bucket"), "members")
-
-
-def mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``bucket, rep, component, main``: members of the buckets that span components.
-
-    The component with the most members in a bucket is its main one.
-    """
-    labelled = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "bucket", "rep", F.coalesce("component", "rep").alias("component")
-    )
-    counts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")
-    )
-    return saved(labelled.join(main.where("parts > 1").drop("parts"), "bucket"), "mixed")
-
-
-def pairs_with_leaders(mixed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of members outside their bucket's main component with leaders in it.
-
-    A leader is the main member whose id differs from a random number in the
-    lowest bits, so buckets with the same members choose the same leaders.
-    """
-    masks = np.random.default_rng(5).integers(0, 2**62, NEW_LEADERS).tolist()
-    nearest = [F.min(F.col("rep").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
-    leaders = mixed.where("component = main").groupBy("bucket").agg(F.array(*nearest).alias("leaders"))
-    outside = mixed.where("component != main").select("bucket", F.col("rep").alias("a"))
-    return outside.join(leaders, "bucket").select("a", F.explode("leaders").alias("b")).distinct()
-
-
-def with_shared_parts(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``classes`` with ``parts`` counting only shingles that occur in another of these sets too.
-
-    A shingle is in one set only if the smallest and the largest number of the
-    sets that hold it are equal, so even the most common one is combined where
-    it is read.
-    """
-    numbered = classes.withColumn("set_number", F.xxhash64("set_id"))
-    texts = docs.join(sized(numbered.select(F.col("rep").alias("doc_id"), "set_number", "set_id")), "doc_id")
-    shingles = map_batches(
-        texts.select("set_number", "set_id", "text"), _list_shingles, "set_number bigint, shingle bigint, part int"
-    )
-    holders = shingles.groupBy("shingle", "part").agg(
-        F.min("set_number").alias("set_number"), F.max("set_number").alias("last")
-    )
-    alone = holders.where("set_number = last").groupBy("set_number").agg(
-        F.array(*[F.count_if(F.col("part") == i).cast("int") for i in range(PARTS)]).alias("alone")
-    )
-    shared = F.when(F.col("alone").isNull(), F.col("parts")).otherwise(
-        F.array(*[F.col("parts")[i] - F.col("alone")[i] for i in range(PARTS)])
-    )
-    return numbered.join(alone, "set_number", "left").withColumn("parts", shared).select(*classes.columns)
-
-
-def remaining_pairs(mixed: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that share a bucket but no component, at least one outside the main one.
-
-    Pairs that can't be similar enough are left out where they meet: by how
-    many shingles they can have in common at most, part by part, and by the registers'
-    parities, of which unequal registers share one half.
-    """
-    met = classes.join(mixed.select("rep").distinct(), "rep")
-    sizes = saved(with_shared_parts(docs, met).select("rep", "n", "parts", "parity"), "shared")
-    rows = mixed.join(sizes, "rep")
-    outside = rows.where("component != main").select(
-        "bucket", F.col("rep").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"),
-        F.col("parts").alias("parts_a"), F.col("parity").alias("parity_a"),
-    )
-    others = rows.select(
-        "bucket", F.col("rep").alias("b"), F.col("component").alias("of_b"), "main", "n", "parts", "parity"
-    )
-    common = sum((F.least(F.col("parts")[i], F.col("parts_a")[i]) for i in range(PARTS)), F.lit(0))
-    differing = sum(
-        (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(PARITY_WORDS)), F.lit(0)
-    )
-    similar = (differing <= MOST_DIFFERING) & (
-        (100 + THRESHOLD_PERCENT) * common >= THRESHOLD_PERCENT * (F.col("n") + F.col("n_a"))
-    )
-    wanted = F.expr("of_a != of_b and (of_b = main or a < b)")
-    return outside.join(others, "bucket").where(wanted & similar).select("a", "b").distinct()
+    return classes.select(F.explode(bands).alias("bucket"), "rep", F.lit(1).alias("need"), "n")
 
 
 def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -317,18 +159,15 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     smallest = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     classes = saved(
         usable.join(smallest, ["set_id", "doc_id"])
-        .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers", "parity", "parts")
+        .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers")
         .dropDuplicates(["set_id"]),
         "classes",
     )
-    members = shared_buckets(classes)
-    led = members.where("rep != leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
-    links = saved(confirmed_links(docs, classes, led), "links")
+    links = link_members(
+        docs, shared_bands(classes), width=SHINGLE_WORDS, percent=THRESHOLD_PERCENT,
+        may_link=lambda pairs: close_pairs(classes, pairs),
+    )
     components = connected_components(links)
-    for find_pairs in (pairs_with_leaders, lambda mixed: remaining_pairs(mixed, docs, classes)):
-        mixed = mixed_buckets(members, components)
-        links = links.unionByName(saved(confirmed_links(docs, classes, find_pairs(mixed)), "links"))
-        components = connected_components(links)
     labels = classes.select("set_id", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component")
     )
