@@ -3,7 +3,7 @@
 Two sets are linked if their Jaccard similarity reaches a threshold. Callers put
 sets into buckets so that linked ones share at least one. Pairs within a small
 bucket are compared as they are. In a crowded one, every member is compared
-with its leader only: the member with the fewest shingles that no other has,
+with its leader only: the member that meets most others in all its buckets,
 which is the original of a group of near copies.
 
 That loses no link that connects anything new. What a member adds to the leader's
@@ -30,7 +30,7 @@ from wordtally.llm.tasks import map_batches
 from wordtally.operators.joins import sized
 
 #: Members of the largest bucket whose pairs are all compared.
-SMALL_BUCKET = 16
+SMALL_BUCKET = 32
 #: Rounds with leaders. Pairs that still share a bucket after them are all compared.
 ROUNDS = 2
 
@@ -106,26 +106,6 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, width: int, percent: int, *,
     return map_batches(cells, compare, COMPARED_SCHEMA if led else LINK_SCHEMA)
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rep, shingles in zip(batch["doc_id"].to_pylist(), text_shingles(batch["text"], width)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(shingles), rep)), pa.array(shingles.view(np.int64))], names=["rep", "shingle"]
-            )
-
-
-def lone_shingles(docs: DataFrame, reps: DataFrame, width: int) -> DataFrame:
-    """``rep, alone``: how many shingles of each document no other of ``reps`` has; none give no row.
-
-    Only the smallest and largest holder of a shingle are kept, so the most
-    common ones are combined where they are read.
-    """
-    texts = docs.select("doc_id", "text").join(sized(reps.toDF("doc_id")), "doc_id")
-    shingles = map_batches(texts, partial(_list_shingles, width=width), "rep bigint, shingle bigint")
-    holders = shingles.groupBy("shingle").agg(F.min("rep").alias("rep"), F.max("rep").alias("last"))
-    return holders.where("rep = last").groupBy("rep").agg(F.count(F.lit(1)).alias("alone"))
-
-
 def _placed(members: DataFrame) -> DataFrame:
     """``members`` that may be linked to another in their bucket, with its ``size``.
 
@@ -191,7 +171,7 @@ def link_members(
     """
     links = docs.sparkSession.createDataFrame([], LINK_SCHEMA)
     members = members.select("bucket", "rep", "need", "n", F.lit(True).alias("open"), _reach(percent).alias("reach"))
-    alone = None
+    met = None
     for i in range(ROUNDS + 1):
         placed = saved(_placed(members), "members")
         crowded = placed.where(F.col("size") > SMALL_BUCKET) if i < ROUNDS else placed.limit(0)
@@ -200,10 +180,9 @@ def link_members(
         links = links.union(saved(compare_sets(docs, pairs, width, percent), "links"))
         if crowded.isEmpty():
             return links
-        if alone is None:
-            alone = saved(lone_shingles(docs, crowded.select("rep").distinct(), width), "alone")
-        ranked = crowded.join(sized(alone), "rep", "left").select("bucket", "rep", F.coalesce("alone", F.lit(0)).alias("alone"))
-        leaders = ranked.groupBy("bucket").agg(F.min(F.struct("alone", "rep"))["rep"].alias("b"))
+        if met is None:
+            met = saved(crowded.groupBy("rep").agg(F.sum("size").alias("met")), "met")
+        leaders = crowded.join(sized(met), "rep").groupBy("bucket").agg(F.max(F.struct("met", "rep"))["rep"].alias("b"))
         led = crowded.join(sized(leaders), "bucket").where("rep != b").select(F.col("rep").alias("a"), "b").distinct()
         compared = saved(compare_sets(docs, saved(led, "led"), width, percent, led=True), "compared")
         links = links.union(compared.where("linked").select("a", "b"))
