@@ -10,6 +10,7 @@ from tabletools import duck, rows
 from wordtally.plans import corpus, documents
 
 EXACT = [
+    ("word_count_late_lines", corpus.word_count_late_lines, corpus.LATE_LINES_SQL),
     ("word_count_lines", corpus.word_count_lines, corpus.WORD_COUNT_LINES_SQL),
     ("word_count_all_words", corpus.word_count_all_words, corpus.WORD_COUNT_ALL_WORDS_SQL),
     ("word_count_by_file", corpus.word_count_by_file, corpus.WORD_COUNT_BY_FILE_SQL),

@@ -44,6 +44,10 @@ WHERE starts_with(word, 'h') OR starts_with(word, 'b')
 GROUP BY word ORDER BY word
 """
 
+LATE_LINES_SQL = WORD_COUNT_LINES_SQL.replace(
+    "FROM corpus_lines", "FROM (FROM corpus_lines WHERE ingested_at - file_mtime > INTERVAL 24 HOURS)"
+)
+
 WORD_COUNT_ALL_WORDS_SQL = f"""
 WITH {_DISTINCT_LINES_SQL}
 SELECT word, count(*) AS cnt FROM toks GROUP BY word ORDER BY word
@@ -143,6 +147,12 @@ def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(corpus(spark, tables_dir)).orderBy("word")
 
 
+def word_count_late_lines(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """As :func:`word_count_lines`, over lines that landed more than ``hours`` after their file's modification."""
+    delay = F.make_dt_interval(hours=F.lit(hours))
+    return word_counts(corpus(spark, tables_dir).where(F.col("ingested_at") > F.col("file_mtime") + delay))
+
+
 def word_count_all_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count every token (prefix filter off): the full vocabulary, sorted."""
     return word_counts(corpus(spark, tables_dir), prefixes=None).orderBy("word")

@@ -28,7 +28,9 @@ from wordtally.operators.joins import join_small
 from wordtally.operators.lines import rows_where
 from wordtally.operators.lines import split_lines as split_lines_op
 from wordtally.plans.job import word_count_per
-from wordtally.session import read_table
+from wordtally.session import read_table, scratch_path
+from wordtally.sources.packing import pack_lines, read_packed
+from wordtally.sources.quarantine import accepted_files, quarantine
 
 
 # The block list grows with total bytes / block size (about a million rows
@@ -137,23 +139,50 @@ def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(rows_where(fields, lambda r: r["n_lines"] > 0))
 
 
-def word_count_ingested(
-    spark: SparkSession, tables_dir: str, prefixes=DEFAULT_PREFIXES
-) -> DataFrame:
-    """The h/b word count per dataset, straight from the stored-files table.
+def job_inputs(files: DataFrame) -> DataFrame:
+    """The stored files that a counting run reads: visible ones directly inside their dataset's folder."""
+    name = file_name(F.col("path"))
+    return files.where((F.concat(F.col("dataset"), F.lit("/"), name) == F.col("path")) & ~is_hidden_name(name))
+
+
+def count_stored_files(files: DataFrame, prefixes=DEFAULT_PREFIXES) -> DataFrame:
+    """``dataset, word, cnt`` over stored files, read as the text scan would.
 
-    Reads each dataset's top-level visible files as the text scan would:
     ``.gz`` content is decompressed (Arrow-batched; only those rows' bytes go
     to Python, from the same single scan), a leading byte order mark is dropped and invalid UTF-8 replaced.
     Line terminators are token delimiters, so whole files are tokenized
-    without splitting lines first. Columns: ``dataset, word, cnt``.
+    without splitting lines first.
     """
-    files = stored_files(spark, tables_dir)
-    top = files.where(
-        (F.concat(F.col("dataset"), F.lit("/"), file_name(F.col("path"))) == F.col("path"))
-        & ~is_hidden_name(file_name(F.col("path")))
-    ).select("dataset", "path", "content")
     raw = decompressed(F.col("content"), F.col("path"))
-    text = top.select("dataset", utf8_text(strip_bom(raw)).alias("text"))
+    text = files.select("dataset", "path", "content").select("dataset", utf8_text(strip_bom(raw)).alias("text"))
     counts = word_count_per(text, "dataset", "text", prefixes)
     return counts.withColumnRenamed("_key", "dataset").select("dataset", "word", "cnt")
+
+
+def word_count_ingested(
+    spark: SparkSession, tables_dir: str, prefixes=DEFAULT_PREFIXES
+) -> DataFrame:
+    """The h/b word count per dataset, straight from the stored-files table."""
+    return count_stored_files(job_inputs(stored_files(spark, tables_dir)), prefixes)
+
+
+def input_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check all input files and count only the readable ones; returns ``path, status, bad_offset``.
+
+    The checked files and the counts are written beside the session's checkpoints.
+    """
+    path = scratch_path(spark, "checked-files")
+    checked = quarantine(job_inputs(stored_files(spark, tables_dir)), path)
+    count_stored_files(accepted_files(spark, path)).write.parquet(scratch_path(spark, "checked-counts"))
+    return checked.select("path", "status", "bad_offset")
+
+
+#: Size of the files that small text files are packed into.
+PACKED_BYTES = 256 * 1024
+
+
+def compact_text_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack each dataset's text into few files in a new folder; returns what these hold, line by line."""
+    path = scratch_path(spark, "packed")
+    pack_lines(job_inputs(stored_files(spark, tables_dir)), path, PACKED_BYTES)
+    return read_packed(spark, path)
