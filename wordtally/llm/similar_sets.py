@@ -32,7 +32,7 @@ from wordtally.operators.joins import sized
 #: Members of the largest bucket whose pairs are all compared.
 SMALL_BUCKET = 32
 #: Rounds with leaders. Pairs that still share a bucket after them are all compared.
-ROUNDS = 2
+ROUNDS = 4
 
 LINK_SCHEMA = "a bigint, b bigint"
 COMPARED_SCHEMA = (
