@@ -47,6 +47,21 @@ def test_text_scan(spark, folder):
     assert scan(spark, folder, recursive=True) == sorted(expected + [("n.txt", "bsub")])
 
 
+def test_visible_files_in_hidden_folders(spark, folder, workdir):
+    write(f"{folder}/_hid/b.txt", b"in hidden\n")
+    write(f"{folder}/_hid/.c", b"no\n")
+    write(f"{folder}/sub/.deep/_er/x[1]/.y*/d.txt", b"deeper\n")
+    write(f"{folder}/_k=v/e2.txt", b"kept\n")
+    write(f"{folder}/_hid/none.txt", b"")
+    read = {"a.txt", "z.gz", "n.txt", "b.txt", "d.txt", "e2.txt"}
+    lines = scan(spark, folder, recursive=True)
+    assert {name for name, _ in lines} == read and len(lines) == 10
+    assert {n for n, _ in scan(spark, folder)} == {"a.txt", "z.gz"}
+    assert sorted(os.path.basename(r.path) for r in file_profile(spark, folder).collect()) == sorted(read)
+    table = file_ingest(spark, folder, f"{workdir}/table").collect()
+    assert sorted(os.path.basename(r.path) for r in table) == sorted(read | {"e.txt", "none.txt"})
+
+
 def test_paths_keep_their_spelling(spark, workdir):
     odd = f"{workdir}/odd names/a b+c%41\u00e9.txt"
     write(odd, b"hb\n")

@@ -38,6 +38,9 @@ def test_stream_in_sittings_equals_batch_count(spark, tables, workdir):
     # Another checkpoint can't continue this table.
     with pytest.raises(ValueError, match="another checkpoint"):
         start_word_count_stream(spark, source, table, f"{workdir}/other")
+    # Nor can this checkpoint fill a new table, which would lack all finished batches.
+    with pytest.raises(ValueError, match="lacks counts"):
+        start_word_count_stream(spark, source, f"{workdir}/new", ck)
 
 
 def test_replayed_micro_batch_changes_nothing(spark, workdir):

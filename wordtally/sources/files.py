@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.binary import file_name, head_hex, is_hidden_name, raw_bytes
-from wordtally.sources.paths import guard_overlap, listed_path, top_level
+from wordtally.sources.paths import guard_overlap, listed_path, top_level, with_hidden_folders
 from wordtally.sources.text import read_lines
 
 
@@ -31,8 +31,8 @@ def list_files(
     """Every visible file under ``paths`` with its exact bytes.
 
     Columns: ``path``, ``length`` (bigint), ``content`` (binary, compressed
-    files left compressed), ``modified_at``. Names starting with ``_`` or
-    ``.`` are skipped at every depth. Spark's binary file source never emits
+    files left compressed), ``modified_at``. Files whose names start with ``_``
+    or ``.`` are skipped at every depth; folders with such names are searched. Spark's binary file source never emits
     zero-length files, so those come from the scan's own file listing (paths
     only) and join back with empty content. ``glob`` keeps only file names
     matching the pattern (for example ``*.txt``).
@@ -40,7 +40,8 @@ def list_files(
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    scan = reader.load(_as_list(paths))
+    inputs = _as_list(paths)
+    scan = reader.load(with_hidden_folders(spark, inputs) if recursive else inputs)
     visible = scan.where(~is_hidden_name(file_name(F.col("path"))))
     listed = spark.createDataFrame([(listed_path(p),) for p in scan.inputFiles()], "path string")
     read_paths = visible.select(
@@ -59,7 +60,7 @@ def list_files(
     files = visible.select(
         "path", "length", "content", F.col("modificationTime").alias("modified_at")
     ).unionByName(empty)
-    return files if recursive else files.where(top_level(spark, _as_list(paths), F.col("path")))
+    return files if recursive else files.where(top_level(spark, inputs, F.col("path")))
 
 
 def file_ingest(

@@ -9,6 +9,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+#: Hidden-looking folders that Spark looks into all the same.
+_KEPT_BY_SPARK = re.compile(r"/(_[^/]*=[^/]*|_metadata[^/]*|_common_metadata[^/]*)$")
 _SCHEME_TRIPLE_SLASH = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):///")
 
 
@@ -64,6 +67,31 @@ def top_level(spark: SparkSession, paths: Iterable[str], path: Column) -> Column
     return plain.isin(found) | F.regexp_replace(plain, "/[^/]*$", "").isin(found)
 
 
+def with_hidden_folders(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """``paths`` and every folder below them that Spark's own lookup passes over for its name.
+
+    Spark skips whole folders whose names start with ``_`` or ``.``, visible
+    files in them included. Named as inputs of their own, they are read. The file system
+    matches the names depth by depth; only entries of such folders reach Python.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for item in paths:
+        found.append(item)
+        level = item.rstrip("/")
+        file_system = jvm.org.apache.hadoop.fs.Path(item).getFileSystem(conf)
+
+        def matches(pattern: str) -> list:
+            return file_system.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
+        while len(matches(f"{level}/*")):
+            folders = {status.getPath().getParent().toString() for status in matches(f"{level}/[_.]*/*")}
+            found += [_GLOB_CHARACTERS.sub(r"\\\g<0>", f) for f in sorted(folders) if not _KEPT_BY_SPARK.search(f)]
+            level += "/*"
+    return found
+
+
 def is_same_or_inside(path: str, folder: str) -> bool:
     return path == folder or path.startswith(folder.rstrip("/") + "/")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.binary import is_hidden_name
-from wordtally.sources.paths import listed_path_col, top_level
+from wordtally.sources.paths import listed_path_col, top_level, with_hidden_folders
 
 
 def read_lines(
@@ -22,14 +22,15 @@ def read_lines(
     The Hadoop line reader behind Spark's text source ends lines at LF, CR or
     CRLF, decompresses by extension (``.gz``), drops a UTF-8 byte order mark
     at the start of a file only, and splits large uncompressed files across
-    tasks. Files named ``_*`` or ``.*`` are skipped at every depth; the
-    explicit name filter also covers the few such names Spark itself keeps.
+    tasks. Files named ``_*`` or ``.*`` are skipped at every depth; visible
+    files in folders with such names are read.
     Paths are reported as stored (Spark's URI escaping undone).
     """
     # Always look below the inputs: otherwise a ``key=value`` subfolder would be
     # taken for the whole input and the files beside it left out.
     inputs = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(inputs)
+    folders = with_hidden_folders(spark, inputs) if recursive else inputs
+    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(folders)
     meta = F.col("_metadata")
     if not recursive:
         raw = raw.where(top_level(spark, inputs, listed_path_col(meta["file_path"])))

@@ -88,6 +88,14 @@ def running_counts(lines: DataFrame, prefixes: Iterable[str] | None = DEFAULT_PR
     )
 
 
+def _batches(spark: SparkSession, checkpoint: str, log: str) -> list[int]:
+    """Numbers of the micro-batches that a stream's log still lists."""
+    entries = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/{log}/[0-9]*")
+    found = entries.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(entries)
+    names = [status.getPath().getName() for status in found or []]
+    return [int(name) for name in names if name.isdigit()]
+
+
 def start_word_count_stream(
     spark: SparkSession,
     source_dir: str,
@@ -103,12 +111,16 @@ def start_word_count_stream(
     ``available_now`` processes what has arrived (in as many micro-batches as
     ``max_files_per_trigger`` gives) and stops; otherwise it runs until
     stopped. Streaming state goes to RocksDB unless a state store is set.
+    A table and a checkpoint that don't belong together are refused.
     """
-    offsets = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/offsets")
-    started = offsets.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(offsets)
-    if not started and committed_version(spark, table_root) is not None:
+    version = committed_version(spark, table_root)
+    if version is not None and not _batches(spark, checkpoint, "offsets"):
         # Batches would be numbered from 0 again and taken for ones already counted.
         raise ValueError(f"{table_root} has counts from another checkpoint than {checkpoint}")
+    finished = max(_batches(spark, checkpoint, "commits"), default=-1)
+    if finished > (-1 if version is None else version):
+        # These batches won't be read again, so their words would be missing.
+        raise ValueError(f"{table_root} lacks counts that {checkpoint} has finished")
     use_disk_backed_state(spark)
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
