@@ -7,7 +7,14 @@ import os
 from pyspark.sql import functions as F
 
 from tabletools import duck, rows
-from wordtally.plans.count_table import COUNT_TABLE_SQL, SUM_BY_KEY_SQL, read_counts, sum_by_key, upsert_counts
+from wordtally.plans.count_table import (
+    COUNT_TABLE_SQL,
+    SUM_BY_KEY_SQL,
+    compact_counts,
+    read_counts,
+    sum_by_key,
+    upsert_counts,
+)
 
 
 def test_sum_by_key_matches_sql(spark, tables):
@@ -48,6 +55,34 @@ def test_stop_midway_then_resume(spark, tables, workdir):
     assert os.path.isdir(f"{root}/_commits/v=2")
 
 
+def test_compaction_changes_no_result(spark, workdir):
+    root = f"{workdir}/table"
+    runs = [[(b, "hat", 2**31 - 1), (b, f"b{b}", -b)] for b in range(5)]
+
+    def merge(*batches):
+        found = spark.createDataFrame([r for b in batches for r in runs[b]], "batch_id long, word string, cnt int")
+        upsert_counts(spark, root, found.withColumn("emitted_at", F.lit("2026-03-01").cast("timestamp_ntz")))
+
+    assert compact_counts(spark, root) == 0
+    merge(0, 1)
+    merge(1)  # adds nothing
+    merge(2)
+    before = rows(read_counts(spark, root))
+    reading = read_counts(spark, root)
+    # A compaction that stopped before its marker, with wrong rows.
+    spark.createDataFrame([("hat", 1)], "word string, cnt long").write.parquet(f"{root}/snapshot/counts/v=3")
+    assert rows(read_counts(spark, root)) == before
+    assert compact_counts(spark, root) == compact_counts(spark, root) == 3
+    assert rows(reading) == rows(read_counts(spark, root)) == before
+    assert all("/snapshot/" in f for f in read_counts(spark, root).inputFiles())
+    merge(0, 3)  # delivers the first run again
+    merge(4, 2)
+    compact_counts(spark, root)
+    merge(*range(5))
+    found = {r.word: (r.cnt, r.n_batches) for r in read_counts(spark, root).collect()}
+    assert found == {"hat": (5 * (2**31 - 1), 5)} | {f"b{b}": (-b, 1) for b in range(5)}
+
+
 def test_empty_table(spark, workdir):
     assert read_counts(spark, f"{workdir}/none").count() == 0
 
