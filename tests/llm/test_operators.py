@@ -124,6 +124,17 @@ def test_language_accuracy_on_held_out_documents(spark, odd, documents):
     assert all(r.lang_pred == "und" and not r.accepted for r in found if r.doc_id not in langs)
 
 
+def test_texts_without_letters_or_with_draws_have_no_language(spark):
+    by_lang = {"en": b"the house is in the garden and the weather is fine", "de": b"das haus steht im garten und das wetter ist gut"}
+    texts = {1: "½ ² Ⅷ 12!", 2: "the house is in the garden", 3: "DAS HAUS STEHT IM GARTEN", 4: "zq", 5: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.accepted) for r in language_id.identify_languages(docs, by_lang).collect()}
+    assert found == {1: ("und", False), 2: ("en", True), 3: ("de", True), 4: ("en", False), 5: ("und", False)}
+    # A dictionary also learns what only the end of a long text holds.
+    long = spark.createDataFrame([(1, "a " * 5000 + "zebra " * 200, "en")], "doc_id long, text string, lang string")
+    assert b"zebra" in language_id.learn_dictionaries(long)["en"]
+
+
 def test_benchmark_passages(spark, odd, documents):
     windows = defaultdict(set)
     for item in pq.read_table(f"{odd}/benchmark.parquet").to_pylist():
@@ -279,6 +290,21 @@ def test_quoted_messages_are_linked(spark):
     }
 
 
+def test_branches_sort_below_what_they_answer(spark):
+    # Made-up messages: each quotes only the one it answers; the third answers the first, the fourth the second.
+    said = ["red", "green", "blue", "white", "black", "brown"]
+    answered = [None, 0, 0, 1, 3, 2]
+    texts = [word if a is None else f"> {said[a]}\n{word}" for word, a in zip(said, answered)]
+    rows = [(1, i, "ab"[i % 2], t, 0) for i, t in enumerate(texts)] + [(None, 0, "a", "> red", 0), (1, None, "b", "> red", 0)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, path int")
+    found = quotes.link_quotes(table, role_col="role").collect()
+    ordered = sorted((r.path, r.role, r.parent) for r in found if r.conv_id and r.turn is not None)
+    assert ordered == [
+        ([0], "a", None), ([0, 1], "b", 0), ([0, 1, 3], "b", 1), ([0, 1, 3, 4], "a", 3), ([0, 2], "a", 0), ([0, 2, 5], "b", 2),
+    ]
+    assert len(found) == len(rows)
+
+
 def test_partial_and_mixed_quotes_are_linked(spark):
     # Made-up messages: parts of one quoted, one quoted below a line of its own, and two quoted at once.
     texts = [

@@ -256,7 +256,11 @@ def steps(texts: pa.Array) -> Iterator[list[str]]:
 def encode_documents(
     docs: DataFrame, tokenizer: str | None = None, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, token_ids array<int>`` for every row; null text has no tokens."""
+    """``doc_id, token_ids array<int>, decoded_sha256`` for every row; null text has no tokens.
+
+    The ids are decoded again where they are made: a faulty encoding shows as a
+    digest that isn't the text's.
+    """
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,13 +268,17 @@ def encode_documents(
         for batch in batches:
             done = 0
             for texts in steps(batch["text"]):
-                ids = pa.array(bpe.encode_batch(texts), pa.list_(pa.int32()))
+                ids = bpe.encode_batch(texts)
+                digests = [hashlib.sha256(bpe.decode(found.tolist()).encode()).hexdigest() for found in ids]
                 own = batch["doc_id"].slice(done, len(texts))
-                yield pa.RecordBatch.from_arrays([own, ids], names=["doc_id", "token_ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [own, pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())],
+                    names=["doc_id", "token_ids", "decoded_sha256"],
+                )
                 done += len(texts)
         bpe.forget()
 
-    return map_batches(_texts(docs, id_col, text_col), encode, "doc_id bigint, token_ids array<int>")
+    return map_batches(_texts(docs, id_col, text_col), encode, "doc_id bigint, token_ids array<int>, decoded_sha256 string")
 
 
 def decode_documents(

@@ -163,13 +163,14 @@ def find_contamination(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    proximity: bool = True,
 ) -> DataFrame:
     """``doc_id, n_words, n_hit, n_items, item_ids, contaminated, n_near, near_ids`` for every document.
 
     ``n_hit`` counts the words inside any occurrence of a window, ``item_ids``
     lists (sorted, as strings) the items with a window in the document.
     ``near_ids`` lists those that have only a proximity match there, which
-    doesn't make a document ``contaminated``.
+    doesn't make a document ``contaminated``; without ``proximity`` they aren't looked for.
 
     Null or wordless texts have no words and no hits; an empty benchmark
     matches nothing. Rows that repeat an id are each judged by their own text.
@@ -185,8 +186,10 @@ def find_contamination(
     places = spark.read.parquet(places_path)
     corpus_postings(docs, places.select("term").distinct()).write.parquet(index_path)
     postings = spark.read.parquet(index_path)
-    near = proximity_matches(postings, places).select("doc_id", "item", "begin")
-    aligned = alignments(postings, places, items).union(near).distinct().join(sized(items), "item")
+    aligned = alignments(postings, places, items)
+    if proximity:
+        aligned = aligned.union(proximity_matches(postings, places).select("doc_id", "item", "begin"))
+    aligned = aligned.distinct().join(sized(items), "item")
     per_doc = aligned.groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "span", "item_words", "item_ids")).alias("aligned")
     )
@@ -194,6 +197,10 @@ def find_contamination(
     per_doc = per_doc.withColumnRenamed("doc_id", "aligned_id")
     joined = docs.join(sized(per_doc), docs["doc_id"] == per_doc["aligned_id"], "left")
     split = joined.select("doc_id", words(F.col("text")).alias("words"), "aligned")
+    no_items = F.array().cast("array<string>")
+    near_items = F.flatten(F.transform(
+        F.filter("aligned", lambda a: _is_near(F.col("words"), a)), lambda a: a["item_ids"]
+    ))
     nothing = F.array().cast("array<struct<starts:array<int>,span:int,item_ids:array<string>>>")
     checked = split.select(
         "doc_id",
@@ -212,12 +219,7 @@ def find_contamination(
                 lambda m: F.size(m["starts"]) > 0,
             ),
         ).otherwise(nothing).alias("matches"),
-        F.coalesce(
-            F.flatten(F.transform(
-                F.filter("aligned", lambda a: _is_near(F.col("words"), a)), lambda a: a["item_ids"]
-            )),
-            F.array().cast("array<string>"),
-        ).alias("near"),
+        (F.coalesce(near_items, no_items) if proximity else no_items).alias("near"),
     )
     hit = F.flatten(F.transform(
         "matches", lambda m: F.flatten(F.transform(m["starts"], lambda s: F.sequence(s, s + m["span"] - 1)))

@@ -26,18 +26,18 @@ from wordtally.session import read_table
 
 UNKNOWN = "und"
 
-#: Documents per language that dictionaries are made from, and the characters
-#: taken from each, so that no single document fills a dictionary.
+#: Documents per language that dictionaries are made from. Of a long one, evenly
+#: spread pieces are taken, so that no single document fills a dictionary.
 SAMPLE_DOCS = 200
-SAMPLE_CHARS = 1_500
+SAMPLE_PIECES = 10
+SAMPLE_PIECE_CHARS = 600
 #: Characters compressed at a time. In a longer piece the text's own earlier
 #: words would replace the dictionary.
 PIECE_CHARS = 4_000
 LEVEL = 3
-#: A text is accepted if the runner-up's size is larger by this share at least.
+#: A text is accepted if the runner-up's size is larger by this share at least. In
+#: a short text that is a single byte, so only draws are rejected there.
 MIN_MARGIN = 0.002
-#: Shorter texts, in characters, can't show a margin and are always accepted.
-SHORT_TEXT = 200
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -46,7 +46,21 @@ PREDICTION_SCHEMA = "doc_id bigint, lang_pred string, score double, margin doubl
 
 def plain_words(text: str | None) -> str:
     """Lower-case letters with single spaces for everything else; empty if there are none."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    # Number forms such as fractions and Roman numerals pass the pattern.
+    return words if any(map(str.isalpha, words)) else ""
+
+
+def spread_pieces(text: Column) -> Column:
+    """A bounded part of a text, taken from its whole length; all of a short one."""
+    last = SAMPLE_PIECES - 1
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.lit(last)),
+        lambda i: F.substring(
+            text, (F.lit(1) + F.floor(i * (F.length(text) - SAMPLE_PIECE_CHARS) / last)).cast("int"), F.lit(SAMPLE_PIECE_CHARS)
+        ),
+    )
+    return F.when(F.length(text) <= SAMPLE_PIECES * SAMPLE_PIECE_CHARS, text).otherwise(F.array_join(pieces, " "))
 
 
 def learn_dictionaries(
@@ -75,7 +89,7 @@ def learn_dictionaries(
         rows.where(draw < rate[F.col("lang")])
         .orderBy(F.xxhash64("id"), "id")
         .limit(2 * sample_docs * len(sizes))
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .select("lang", spread_pieces(F.col("text")).alias("text"))
         .collect()
     )
     parts: dict[str, dict[str, None]] = {lang: {} for lang in sizes}
@@ -125,8 +139,8 @@ def identify_languages(
     """``doc_id, lang_pred, score, margin, accepted`` for every row, from its whole text.
 
     ``lang_pred`` is the closest learned language even when the choice isn't
-    accepted, which is when the margin is below ``min_margin``; it is ``und`` for null text, for text without letters, and when
-    no language was learned. One row per input row; an empty table gives none.
+    accepted, which is when the margin is below ``min_margin``; it is ``und``
+    for null text, for text without letters, and when no language was learned. One row per input row; an empty table gives none.
     """
     contents = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
@@ -135,12 +149,11 @@ def identify_languages(
         for batch in batches:
             langs, scores, margins, accepted = [], [], [], []
             for text in batch["text"]:
-                words = plain_words(text.as_py())
-                lang, score, margin = classify(words, by_lang)
+                lang, score, margin = classify(plain_words(text.as_py()), by_lang)
                 langs.append(lang)
                 scores.append(score)
                 margins.append(margin)
-                accepted.append(lang != UNKNOWN and (margin >= min_margin or len(words) < SHORT_TEXT))
+                accepted.append(lang != UNKNOWN and margin >= min_margin)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(margins, pa.float64()), pa.array(accepted, pa.bool_())],

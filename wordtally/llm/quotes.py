@@ -5,8 +5,8 @@ goes one reply further back. A message's own lines and its quoted passages are
 normalised (letters and digits only, lower case) and hashed as a whole, by
 paragraph and by line, so a quote may leave out parts of a message, mix several
 or hold lines of its own. It comes from the message with which it shares most
-text. The nested levels name a message's ancestors, which puts it in its place in the conversation;
-the quotes themselves are dropped. Everything runs as DataFrame operations.
+text. What each message answers gives the tree of the conversation; the quotes
+themselves are dropped. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtally.llm.stages import saved
 from wordtally.session import scratch_path
 
 _MARKS = r"^((?:>[ \t]*)+)"
@@ -45,34 +46,62 @@ def passage_parts(text: Column) -> Column:
     )
 
 
+def reply_paths(answers: DataFrame) -> DataFrame:
+    """``conv_id, turn, path`` from the message that each one answers (``up``, null for none).
+
+    In every round, a path takes on that of the message it begins below, so
+    the number of rounds grows with the logarithm of the longest path.
+    """
+    paths = saved(answers.select("conv_id", "turn", "up", F.array("turn").alias("path")), "paths")
+    while not paths.where("up is not null").isEmpty():
+        above = paths.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
+        paths = saved(
+            paths.join(above, ["conv_id", "up"], "left").select(
+                "conv_id", "turn", F.col("next").alias("up"),
+                F.when(F.col("before").isNull(), F.col("path")).otherwise(F.concat("before", "path")).alias("path"),
+            ),
+            "paths",
+        )
+    return paths.drop("up")
+
+
 def link_quotes(
-    messages: DataFrame, *, conversation_col: str = "conv_id", order_col: str = "turn", text_col: str = "text"
+    messages: DataFrame,
+    *,
+    conversation_col: str = "conv_id",
+    order_col: str = "turn",
+    text_col: str = "text",
+    role_col: str | None = None,
 ) -> DataFrame:
-    """``conv_id, turn, parent, path, body`` for every message.
+    """``conv_id, turn, parent, path, body`` for every message, and its ``role`` if ``role_col`` names one.
 
     ``body`` is the text without quotes, ``parent`` the turn that it answers
-    (null if it quotes nothing that is there), and ``path`` lists its known
+    (null if it quotes nothing that is there), and ``path`` lists its
     ancestors from the first on and then itself: sorting a conversation by
-    ``path`` puts replies below what they answer.
+    ``path`` puts replies below what they answer, however little they quote.
+    If only a deeper level of its quotes is there, its path goes on from that.
 
     A passage only matches earlier messages of the same conversation. Text that
     several of them hold counts for the first; if a quote shares as much with
     two messages, it comes from the later one. Null text is an empty body. Rows without a
     conversation or turn keep their body and have no parent. Rows that repeat a
-    conversation and turn give one row for each distinct text.
+    conversation and turn give one row for each distinct text and role; they
+    share one path, below the latest message that any of them answers.
     """
     lines = F.transform(
         F.split(F.coalesce(F.col(text_col), F.lit("")), "\r?\n"),
         lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _MARKS, "").alias("text")),
     )
+    role = F.lit(None).cast("string") if role_col is None else F.col(role_col)
     parsed = messages.select(
-        F.col(conversation_col).alias("conv_id"), F.col(order_col).alias("turn"), lines.alias("lines")
+        F.col(conversation_col).alias("conv_id"), F.col(order_col).alias("turn"), role.alias("role"), lines.alias("lines")
     )
     deepest = F.array_max(F.transform("lines", lambda line: line["level"]))
     path = scratch_path(messages.sparkSession, "messages")
     parsed.select(
         "conv_id",
         "turn",
+        "role",
         _body(F.col("lines")).alias("body"),
         passage_parts(_passage(F.col("lines"), F.lit(0))).alias("own"),
         F.when(deepest > 0, F.transform(
@@ -96,17 +125,16 @@ def link_quotes(
         .groupBy("conv_id", "turn", "of", "level")
         .agg(F.max(F.struct("shared", "origin"))["origin"].alias("origin"))
         .groupBy("conv_id", "turn", "of")
-        .agg(F.sort_array(F.collect_list(F.struct((-F.col("level")).alias("back"), "origin"))).alias("found"))
+        .agg(F.min(F.struct("level", "origin")).alias("nearest"))
     )
-    keyed = parsed.select("conv_id", "turn", "body", F.xxhash64("body").alias("of"))
-    linked = keyed.join(ancestors, ["conv_id", "turn", "of"], "left")
-    nearest = F.element_at("found", -1)
-    return linked.select(
+    keyed = parsed.select("conv_id", "turn", "role", "body", F.xxhash64("body").alias("of"))
+    linked = saved(keyed.join(ancestors, ["conv_id", "turn", "of"], "left").drop("of"), "linked")
+    paths = reply_paths(linked.groupBy("conv_id", "turn").agg(F.max("nearest.origin").alias("up")))
+    return linked.join(paths, ["conv_id", "turn"], "left").select(
         "conv_id",
         "turn",
-        F.when(nearest["back"] == 0, nearest["origin"]).alias("parent"),
-        F.concat(
-            F.coalesce(F.transform("found", lambda f: f["origin"]), F.array().cast("array<bigint>")), F.array("turn")
-        ).alias("path"),
+        *([] if role_col is None else ["role"]),
+        F.when(F.col("nearest.level") == 0, F.col("nearest.origin")).alias("parent"),
+        F.coalesce("path", F.array("turn")).alias("path"),
         "body",
     )
