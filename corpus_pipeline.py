@@ -13,15 +13,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtally.llm import bpe, contamination, exact_dedup, language_id, near_dedup
-from wordtally.llm.stages import without_documents
+from wordtally.llm.stages import saved, without_documents
 from wordtally.session import read_table, scratch_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are in none of the languages labelled in ``lang``."""
-    found = language_id.identify_languages(docs, language_id.learn_dictionaries(docs))
+    """Drop documents that are in none of the languages labelled in ``lang``, those without letters included.
+
+    If no document has a label, there is nothing to judge by and all stay.
+    """
+    dictionaries = language_id.learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = language_id.identify_languages(docs, dictionaries)
     return without_documents(docs, found.where("not accepted").select("doc_id"))
 
 
@@ -39,12 +45,16 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the table ``benchmark``."""
-    found = contamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    # Saved first: a filter on the verdict would otherwise split the texts once more for each use.
+    found = saved(
+        contamination.find_contamination(docs, benchmark, proximity=False).select("doc_id", "contaminated"), "contaminated"
+    )
     return without_documents(docs, found.where("contaminated").select("doc_id"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document that is left: ``doc_id, token_ids``."""
+def encode_and_decode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of every document that is left, and the digest of the text they decode to."""
     return bpe.encode_documents(docs)
 
 
@@ -53,7 +63,7 @@ STAGES: list[tuple[str, Stage]] = [
     ("exact dedup", keep_one_copy),
     ("near dedup", keep_one_near_copy),
     ("benchmark decontamination", drop_benchmark_passages),
-    ("BPE encoding", encode),
+    ("BPE encoding and decoding", encode_and_decode),
 ]
 
 
