@@ -37,7 +37,7 @@ EM_ROUNDS = 60
 END = np.uint64(0x5EED0FE2D)
 
 PAIR_SCHEMA = "before bigint, word bigint, n bigint, n_deleted bigint"
-TOKEN_SCHEMA = "doc_id bigint, before bigint, word bigint, n_tokens bigint, n_known bigint, base double, score double"
+TOKEN_SCHEMA = "doc_id bigint, pair bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -51,7 +51,14 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
 
 
 def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before) + words
+    """One number for both hashes, so that rows in a shuffle carry 8 bytes instead of 16."""
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ words
+
+
+def _pair_key() -> Column:
+    """:func:`_pair_keys` of the columns ``before`` and ``word``."""
+    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
+    return turned.bitwiseXOR(F.col("word"))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +105,7 @@ def _size(count: Column) -> Column:
 
 
 def score_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """``before, word, n, known, base, score`` for every counted pair, and the number of training tokens."""
+    """``pair, n, known, base, score`` for every counted pair, and the number of training tokens."""
     words = saved(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_deleted").alias("n_deleted")), "words")
     stats = words.agg(F.sum("n"), F.sum("n_deleted"), F.count_if(F.col("n") > 0)).first()
     n_tokens, n_deleted, n_distinct = (int(x or 0) for x in stats)
@@ -106,7 +113,7 @@ def score_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
     counted = saved(
         pairs.join(words.toDF("before", "before_n", "before_deleted"), "before").join(
             words.toDF("word", "word_n", "word_deleted"), "word"
-        ),
+        ).withColumn("pair", _pair_key()).drop("before", "word"),
         "pairs",
     )
     context = F.col("before_n") - F.col("before_deleted")
@@ -130,14 +137,14 @@ def score_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
     )
     base = F.log10((F.col("word_n") + 1) / F.lit(float(n_tokens + n_distinct + 1)))
     return counted.select(
-        "before", "word", "n", (F.col("word_n") > 0).cast("bigint").alias("known"), base.alias("base"),
+        "pair", "n", (F.col("word_n") > 0).cast("bigint").alias("known"), base.alias("base"),
         F.log10(p).alias("score"),
     ), n_tokens
 
 
 def _score_tokens(frequent: pa.Table):
     """Sums over each text's frequent pairs, and a row for every other token."""
-    keys = _pair_keys(*[frequent[c].to_numpy().view(np.uint64) for c in ("before", "word")])
+    keys = frequent["pair"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys, values = keys[order], [frequent[c].to_numpy()[order] for c in ("known", "base", "score")]
 
@@ -155,18 +162,17 @@ def _score_tokens(frequent: pa.Table):
                     np.bincount(rows[settled], weights=v[at[settled]], minlength=n_rows) for v in values
                 )
                 sizes = np.bincount(rows, minlength=n_rows)
-                yield _token_rows(ids, n_tokens=sizes, n_known=known.astype(np.int64), base=base, score=total)
-                yield _token_rows(
-                    ids.take(pa.array(rows[~settled])),
-                    before=before[~settled].view(np.int64), word=words[~settled].view(np.int64),
-                )
+                # Sums match no pair; keys made from the ids spread them over the tasks.
+                spread = mix(ids.fill_null(0).to_numpy().view(np.uint64)).view(np.int64)
+                yield _token_rows(ids, pair=spread, n_tokens=sizes, n_known=known.astype(np.int64), base=base, score=total)
+                yield _token_rows(ids.take(pa.array(rows[~settled])), pair=own[~settled].view(np.int64))
 
     return score
 
 
 def _token_rows(ids: pa.Array, **columns: np.ndarray) -> pa.RecordBatch:
     """Rows of :data:`TOKEN_SCHEMA`, null where no column is given."""
-    kinds = dict.fromkeys(("before", "word", "n_tokens", "n_known"), pa.int64()) | dict.fromkeys(("base", "score"), pa.float64())
+    kinds = dict.fromkeys(("pair", "n_tokens", "n_known"), pa.int64()) | dict.fromkeys(("base", "score"), pa.float64())
     arrays = [pa.array(columns[c], kind) if c in columns else pa.nulls(len(ids), kind) for c, kind in kinds.items()]
     return pa.RecordBatch.from_arrays([ids, *arrays], names=["doc_id", *kinds])
 
@@ -193,11 +199,8 @@ def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     scores, train_tokens = score_pairs(saved(pairs, "pair-counts"))
     frequent = scores.where(F.col("n") >= max(1, train_tokens * FREQUENT_SHARE)).drop("n").toArrow()
     tokens = map_batches(texts, _score_tokens(frequent), TOKEN_SCHEMA)
-    # Rows that hold sums match no pair; a key of their own spreads them over the tasks.
-    pair = F.xxhash64("before", "word")
-    tokens = tokens.withColumn("pair", F.when(F.col("word").isNull(), F.xxhash64("doc_id", "score")).otherwise(pair))
-    looked_up = scores.select(pair.alias("pair"), *[F.col(c).alias(f"pair_{c}") for c in ("known", "base", "score")])
-    is_sum = F.col("word").isNull()
+    looked_up = scores.select("pair", *[F.col(c).alias(f"pair_{c}") for c in ("known", "base", "score")])
+    is_sum = F.col("n_tokens").isNotNull()
     sums = tokens.join(looked_up, "pair", "left").groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         *[
