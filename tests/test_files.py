@@ -157,6 +157,17 @@ def test_file_profile(spark, folder):
     }
 
 
+def test_file_profile_sorts_nothing(spark, workdir):
+    write(f"{workdir}/heads/a.txt", bytes(range(12, 40)) + b"\nb\n")
+    write(f"{workdir}/heads/b.txt", b"\nhat\n")
+    for by in ("file", "split"):
+        for size in (0, 3, 7, 10, 25):
+            profile = file_profile(spark, f"{workdir}/heads", by=by, head_bytes=size)
+            # Byte 13 is a line end.
+            assert sorted((r.n_lines, r.head_hex) for r in profile.collect()) == [(2, ""), (3, "0C"[: 2 * size])]
+    assert "Sort" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_file_profile_by_split(spark, workdir):
     data = b"".join(b"%02d hello big\n" % i for i in range(12))
     write(f"{workdir}/splits/f.txt", data)

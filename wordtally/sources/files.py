@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.binary import file_name, head_hex, is_hidden_name, raw_bytes
@@ -17,6 +17,10 @@ from wordtally.sources.paths import guard_overlap, listed_path, top_level, with_
 from wordtally.sources.text import read_lines
 
 
+#: Hexadecimal digits that fit into a 64-bit number with one more before them.
+PACKED_DIGITS = 14
+
+
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -106,22 +110,39 @@ def file_profile(
     bytes of the group's first line, uppercase hexadecimal. A file or split
     with no lines gives no row.
 
-    The first line is found without sorting: each row gets an id that grows in
-    read order within a task, and ``min_by`` over ``(split_start, id)`` picks
-    it. Both aggregates are partial, so a huge file never piles up in one task.
+    Lines are first added up per split, where their read order picks the first
+    one, and then the few splits per file. Every value on the way has a fixed
+    width, the head bytes packed into numbers included, so Spark aggregates by
+    hashing and sorts nothing; a huge file never piles up in one task.
     """
     if by not in ("file", "split"):
         raise ValueError("by must be 'file' or 'split'")
+    parts = [f"_head{i}" for i in range(0, max(1, 2 * head_bytes), PACKED_DIGITS)]
+    head = head_hex(raw_bytes(F.col("value")), head_bytes)
     lines = read_lines(spark, paths, recursive=recursive).select(
         "path",
         "file_size",
         "split_start",
         "split_length",
-        head_hex(raw_bytes(F.col("value")), head_bytes).alias("head"),
+        *[_packed(F.substring(head, 1 + i * PACKED_DIGITS, PACKED_DIGITS)).alias(p) for i, p in enumerate(parts)],
         F.monotonically_increasing_id().alias("_row"),
     )
-    keys = ["path", "file_size"] + (["split_start", "split_length"] if by == "split" else [])
-    return lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min_by("head", F.struct("split_start", "_row")).alias("head_hex"),
+    keys = ["path", "file_size", "split_start", "split_length"]
+    found = lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_lines"), *[F.min_by(p, "_row").alias(p) for p in parts]
     )
+    if by == "file":
+        keys = keys[:2]
+        found = found.groupBy(*keys).agg(
+            F.sum("n_lines").alias("n_lines"), *[F.min_by(p, "split_start").alias(p) for p in parts]
+        )
+    return found.select(*keys, "n_lines", F.concat(*map(_unpacked, parts)).alias("head_hex"))
+
+
+def _packed(digits: Column) -> Column:
+    """Up to :data:`PACKED_DIGITS` hexadecimal digits as a number, behind a 1 that keeps leading zeros."""
+    return F.conv(F.concat(F.lit("1"), digits), 16, 10).cast("bigint")
+
+
+def _unpacked(number: str) -> Column:
+    return F.substring(F.hex(number), 2, PACKED_DIGITS)
