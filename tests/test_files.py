@@ -241,6 +241,33 @@ def test_run_word_count_many_sorted_files(spark, workdir):
     assert flat == sorted(w.encode() for w in words)
 
 
+def test_run_word_count_of_each_folder(spark, workdir):
+    """Every folder gets its own sorted output, and more folders don't take more Spark jobs."""
+    def jobs_for(n: int) -> int:
+        for i in range(n):
+            write(f"{workdir}/{n}/in %{i}/a.txt", f"hi b{i} é\nho hi".encode())
+            write(f"{workdir}/{n}/in %{i}/sub/b.txt", b"hidden below")
+        write(f"{workdir}/{n}/none/a.txt", b"no such words")
+        inputs = [f"{workdir}/{n}/none", *(f"{workdir}/{n}/in %{i}" for i in range(n)), f"{workdir}/{n}/in*"]
+        group = f"folders-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        out = run_word_count(spark, inputs, f"{workdir}/out-{n}", each=True)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        written = []
+        for i in range(n + 2):
+            (part,) = (p for p in os.listdir(f"{out}/input={i}") if p.startswith("part-"))
+            written.append(open(f"{out}/input={i}/{part}").read())
+        every = "".join(f"{w}\t1\n" for w in sorted(f"b{i}" for i in range(n))) + f"hi\t{2 * n}\nho\t{n}\n"
+        assert written == ["", *(f"b{i}\t1\nhi\t2\nho\t1\n" for i in range(n)), every]
+        found = read_tsv(spark, out).where("word = 'ho'").orderBy("input").collect()
+        assert [(r.input, r.cnt, r.file_no) for r in found] == [*((i + 1, 1, 0) for i in range(n)), (n + 1, n, 0)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(12) <= jobs_for(2) + 1
+    with pytest.raises(ValueError):
+        run_word_count(spark, f"{workdir}/2/none/a.txt", f"{workdir}/2/more", each=True)
+
+
 def test_run_word_count_refuses_output_over_input(spark, workdir):
     src = write(f"{workdir}/guard/in/data.txt", b"hello\n")
     with pytest.raises(OverlapError):

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.tokens import DEFAULT_PREFIXES, kept_tokens
 from wordtally.operators.aggregate import count_words
-from wordtally.sources.paths import OverlapError, guard_overlap
+from wordtally.sources.paths import OverlapError, guard_overlap, matching, parent
 from wordtally.sources.text import text_scan
-from wordtally.sources.tsv import tsv_sink
+from wordtally.sources.tsv import add_missing_folders, tsv_sink
 
 USAGE = "usage: wordtally [-D key=value ...] <input> <output>"
 
@@ -54,6 +54,7 @@ def run_word_count(
     *,
     prefixes: Iterable[str] | None = DEFAULT_PREFIXES,
     num_files: int = 1,
+    each: bool = False,
 ) -> str:
     """Count kept tokens in the text files at ``input_path`` into ``output_path``.
 
@@ -62,15 +63,38 @@ def run_word_count(
     An output that equals or contains an input file is refused before
     anything is deleted; then the output folder is replaced. Returns the
     qualified output path.
+
+    With ``each``, every input folder is counted on its own: the ``i``-th one
+    (from 0) into the subfolder ``input=i`` of the output. All folders are read,
+    counted and written together, so the number of Spark jobs doesn't grow with theirs.
     """
     inputs = [input_path] if isinstance(input_path, str) else list(input_path)
     lines = text_scan(spark, inputs)
     guard_overlap(spark, inputs, output_path)
-    counts = word_count(lines, "line", prefixes)
-    tsv_sink(counts, output_path, num_files=num_files)
+    if each:
+        _count_each(spark, lines, inputs, output_path, prefixes)
+    else:
+        tsv_sink(word_count(lines, "line", prefixes), output_path, num_files=num_files)
     return output_path
 
 
+def _count_each(
+    spark: SparkSession, lines: DataFrame, inputs: list[str], output_path: str, prefixes: Iterable[str] | None
+) -> None:
+    places = []
+    for i, item in enumerate(inputs):
+        for location, is_folder in matching(spark, item).items():
+            if not is_folder:
+                raise ValueError(f"{location} is not a folder")
+            places.append((location, i))
+    numbered = spark.createDataFrame(places, "_key string, input int")
+    counts = word_count_per(lines, parent(F.col("path")), "line", prefixes).join(F.broadcast(numbered), "_key")
+    # A glob may name several folders.
+    summed = counts.groupBy("input", "word").agg(F.sum("cnt").alias("cnt"))
+    tsv_sink(summed, output_path, folder="input")
+    add_missing_folders(spark, output_path, [f"input={i}" for i in range(len(inputs))])
+
+
 def parse_argv(argv: Sequence[str]) -> tuple[dict[str, str], list[str] | None]:
     """Split launch arguments into ``-D`` options and the remaining arguments.
 

@@ -57,14 +57,21 @@ def top_level(spark: SparkSession, paths: Iterable[str], path: Column) -> Column
     Globs are expanded by the file system; the result has one entry per input
     that was named, not per file in it.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found: list[str] = []
-    for item in paths:
-        p = jvm.org.apache.hadoop.fs.Path(item)
-        found += [canonical(s.getPath().toString()) for s in p.getFileSystem(conf).globStatus(p) or []]
+    found = [location for item in paths for location in matching(spark, item)]
     plain = F.regexp_replace(path, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
-    return plain.isin(found) | F.regexp_replace(plain, "/[^/]*$", "").isin(found)
+    return plain.isin(found) | parent(path).isin(found)
+
+
+def matching(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The files and folders that a path or glob names, each in its one spelling, and whether it is a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    statuses = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []
+    return {canonical(s.getPath().toString()): s.isDirectory() for s in statuses}
+
+
+def parent(path: Column) -> Column:
+    """The folder that a listed file lies in, spelled as by :func:`matching`."""
+    return F.regexp_replace(F.regexp_replace(path, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/"), "/[^/]*$", "")
 
 
 def with_hidden_folders(spark: SparkSession, paths: Iterable[str]) -> list[str]:
