@@ -5,8 +5,8 @@ least ``k`` shingles among the first ones of each, for any ``k``, if ``k - 1`` m
 shingles are taken than for one. Such a longer prefix meets more documents,
 but few of them share ``k`` shingles with it.
 
-1. A part of the documents shows which shingles are frequent. This only decides the
-   order, and any order gives the same links.
+1. The shingles of all documents are counted by a part of their hash, in a table of
+   fixed size. This only decides the order, and any order gives the same links.
 2. Every document lists its longest prefix, and each shingle's holders are counted.
 3. From these counts, a document takes the length of prefix that costs least:
    what it meets there, and the share of it that would have to be verified.
@@ -41,13 +41,12 @@ MOST_MATCHES = 4
 #: Cost of verifying a pair against that of meeting it in a prefix.
 VERIFY_COST = 20
 
-#: One in so many documents is searched for frequent shingles.
-SAMPLED = 8
-#: How many of these must hold a shingle that counts as frequent.
-FREQUENT = 3
-#: The most frequent shingles to know of; each task holds them.
-MOST_FREQUENT = 4_000_000
+#: Shingles are counted by so many leading bits of their hashes, and the counts are
+#: summed up in blocks of so many.
+CELL_BITS = 22
+BLOCK = 4096
 
+COUNTS_SCHEMA = "block int, counts binary"
 PREFIX_SCHEMA = "doc_id bigint, n_shingles bigint, set_id binary, prefix array<bigint>, single int"
 
 
@@ -57,41 +56,53 @@ def prefix_sizes(n: int) -> tuple[int, int]:
     return n - shared + 1, n - shared + min(shared, MOST_MATCHES)
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cells(shingles: np.ndarray) -> np.ndarray:
+    """Where each shingle is counted."""
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.intp)
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(2**CELL_BITS, np.uint32)
     for batch in batches:
         for shingles in text_shingles(batch["text"], SHINGLE_WORDS):
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], names=["shingle"])
+            np.add.at(counts, cells(shingles), 1)
+    blocks = [block.tobytes() for block in counts.reshape(-1, BLOCK)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks)], names=["block", "counts"])
+
+
+def _sum_blocks(block: pa.Table) -> pa.Table:
+    total = np.zeros(BLOCK, np.uint64)
+    for counts in block["counts"]:
+        total += np.frombuffer(counts.as_buffer(), np.uint32)
+    # Logarithms keep the order of all but nearly equal counts in two bytes.
+    shares = np.log2(total + 1.0).astype(np.float16).tobytes()
+    return pa.table({"block": block["block"][:1], "counts": pa.array([shares])})
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Hashes of frequent shingles, the most frequent last.
+def shingle_frequencies(docs: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each cell are in all documents, on a logarithmic scale.
 
-    If ``m`` shingles are listed in all, at most ``k`` can each be listed ``m / k`` times, so their number is bounded.
+    Cells hold several shingles each, but a frequent one stands out from the others' sum.
+    The table is as large for any number of documents.
     """
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
-    counts = saved(map_batches(some, _shingles, "shingle bigint").groupBy("shingle").count(), "counts")
-    least = max(FREQUENT, (counts.agg(F.sum("count")).first()[0] or 0) // MOST_FREQUENT)
-    found = counts.where(F.col("count") >= least).orderBy("count", "shingle").select("shingle").toPandas()
-    return found["shingle"].to_numpy(np.int64).view(np.uint64)
+    counts = map_batches(docs.select("text"), _count_cells, COUNTS_SCHEMA)
+    found = counts.groupBy("block").applyInArrow(_sum_blocks, COUNTS_SCHEMA).toArrow().sort_by("block")
+    return np.frombuffer(b"".join(found["counts"].to_pylist()), np.float16) if len(found) else np.zeros(2**CELL_BITS, np.float16)
 
 
-def rare_first(shingles: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """A sorted set with its frequent shingles last; ``frequent`` is sorted, and ``place`` says where each comes."""
-    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-    return shingles[np.argsort(np.where(frequent[at] == shingles, place[at], 0), kind="stable")]
+def rare_first(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """A sorted set by the frequency of its shingles."""
+    return shingles[np.argsort(frequencies[cells(shingles)], kind="stable")]
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    by_hash = np.argsort(frequent)
-    known, place = frequent[by_hash], by_hash + 1
+def _prefixes(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, set_ids, prefixes, singles = [], [], [], []
         for shingles in text_shingles(batch["text"], SHINGLE_WORDS):
             single, longest = prefix_sizes(len(shingles))
             sizes.append(len(shingles))
             set_ids.append(set_digest(shingles) if len(shingles) else None)
-            ordered = rare_first(shingles, known, place) if len(known) else shingles
-            prefixes.append(ordered[:longest].view(np.int64))
+            prefixes.append(rare_first(shingles, frequencies)[:longest].view(np.int64))
             singles.append(single)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(set_ids, pa.binary()),
@@ -148,8 +159,8 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     without an id is linked with nothing. An empty table gives no rows.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    frequent = frequent_shingles(docs)
-    listed = saved(map_batches(docs, partial(_prefixes, frequent=frequent), PREFIX_SCHEMA), "prefixes")
+    prefixes = partial(_prefixes, frequencies=shingle_frequencies(docs))
+    listed = saved(map_batches(docs, prefixes, PREFIX_SCHEMA), "prefixes")
     usable = listed.where("set_id is not null and doc_id is not null")
     smallest = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     classes = saved(

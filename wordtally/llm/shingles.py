@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Bytes of text handled at a time, so that arrays stay small. A longer text
-#: is handled alone.
-STEP_BYTES = 2_000_000
+#: Bytes of text handled at a time, so that arrays stay small: they take some
+#: 50 times as much in every task. A longer text is handled alone.
+STEP_BYTES = 200_000
 
 _U64 = np.uint64
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -55,12 +56,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_steps(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Groups of texts as ``(first row, bytes, end of each text in them)``; null is empty."""
-    encoded = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-    sizes = [len(t) for t in encoded]
+    texts = texts.cast(pa.binary())
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     begin, held = 0, 0
     for i, size in enumerate([*sizes, STEP_BYTES + 1]):
         if i > begin and held + size > STEP_BYTES:
-            data = np.frombuffer(b"".join(encoded[begin:i]), np.uint8)
+            data = np.frombuffer(b"".join(t or b"" for t in texts[begin:i].to_pylist()), np.uint8)
             yield begin, data, np.cumsum(sizes[begin:i])
             begin, held = i, 0
         held += size
