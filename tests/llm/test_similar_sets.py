@@ -71,6 +71,28 @@ def test_empty_table(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_frequencies_count_every_document(spark):
+    """Made-up texts: each has a shingle of its own and one that it shares with all before it."""
+    np = similar_sets.np
+    texts = [(i, " ".join(["a b c d", *(f"{i}x{j}" for j in range(4))])) for i in range(60)]
+    for n in (1, 7, 60):
+        table = spark.createDataFrame(texts[:n], "doc_id bigint, text string").repartition(3)
+        found = 2.0 ** jaccard_join.shingle_frequencies(table).astype(float) - 1
+        assert abs(found.sum() - 5 * n) < 0.01 * 5 * n
+        (common,) = jaccard_join.text_shingles(jaccard_join.pa.array(["a b c d"]), 4)
+        assert round(found[jaccard_join.cells(common)][0]) == n
+        (shingles,) = jaccard_join.text_shingles(jaccard_join.pa.array([texts[0][1]]), 4)
+        ordered = jaccard_join.rare_first(shingles, np.log2(found + 1))
+        assert n == 1 or ordered[-1] == common[0]
+
+
+def test_few_pairs_leave_other_classes_in_place(spark):
+    classes = spark.range(50).withColumnRenamed("id", "rep")
+    met = similar_sets.in_pairs(classes, spark.createDataFrame([(1, 2), (2, 9), (1, 70)], "a bigint, b bigint"))
+    assert sorted(r.rep for r in met.collect()) == [1, 2, 9]
+    assert "SortMergeJoin" not in met._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("percent", [75, 85])
 def test_linked_sets_share_a_difference_or_a_leader(percent):
     """Random sets: a linked pair is linked to the leader, or meets in what differs from it."""

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wordtally.llm.components import connected_components
 from wordtally.llm.near_dedup import set_digest
 from wordtally.llm.shingles import text_shingles
-from wordtally.llm.similar_sets import SMALL_BUCKET, least_common, link_members
+from wordtally.llm.similar_sets import SMALL_BUCKET, in_pairs, least_common, link_members
 from wordtally.llm.stages import saved
 from wordtally.llm.tasks import map_batches
 from wordtally.session import read_table
@@ -140,8 +140,9 @@ def promising_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
 
     All else that two sets share comes after the prefix of the one whose prefix ends first.
     """
+    met = in_pairs(classes, pairs)
     for side in "ab":
-        pairs = pairs.join(classes.select(
+        pairs = pairs.join(met.select(
             F.col("rep").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("prefix").alias(f"prefix_{side}")
         ), side)
     later = F.greatest(*[F.col(f"n_{side}") - F.size(f"prefix_{side}") for side in "ab"])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
 from wordtally.llm.shingles import text_shingles
-from wordtally.llm.similar_sets import link_members
+from wordtally.llm.similar_sets import in_pairs, link_members
 from wordtally.llm.stages import saved
 from wordtally.llm.tasks import map_batches
 from wordtally.session import read_table
@@ -127,8 +127,9 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def close_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` whose sketches may belong to linked sets."""
+    met = in_pairs(classes, pairs)
     for side in "ab":
-        sketches = classes.select(
+        sketches = met.select(
             F.col("rep").alias(side), F.col("n").alias(f"size_{side}"), F.col("registers").alias(f"registers_{side}")
         )
         pairs = pairs.join(sketches, side)

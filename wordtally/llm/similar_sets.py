@@ -106,6 +106,16 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, width: int, percent: int, *,
     return map_batches(cells, compare, COMPARED_SCHEMA if led else LINK_SCHEMA)
 
 
+def in_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the ``classes`` whose ``rep`` is in the pairs ``a, b``.
+
+    Late rounds have few pairs. Their ids are then sent to the classes, so that all
+    other classes stay where they are.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    return classes.join(sized(ids), "rep", "left_semi")
+
+
 def _placed(members: DataFrame) -> DataFrame:
     """``members`` that may be linked to another in their bucket, with its ``size``.
 
