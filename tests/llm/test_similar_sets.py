@@ -9,6 +9,7 @@ import string
 import pytest
 
 from wordtally.llm import jaccard_join, near_dedup, similar_sets
+from wordtally.llm.components import connected_components
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 DOCS = "doc_id bigint, text string, n bigint, bucket string, rep string"
@@ -93,6 +94,23 @@ def test_few_pairs_leave_other_classes_in_place(spark):
     assert "SortMergeJoin" not in met._jdf.queryExecution().toString()
 
 
+def test_crowded_bucket_without_the_original(spark, monkeypatch):
+    """Made-up texts: each is the same text with one word exchanged, so hardly any two are linked."""
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(90)]
+    texts = []
+    for i in range(150):
+        at = draw.randrange(90)
+        texts.append((i, " ".join([*base[:at], f"new{i}", *base[at + 1 :]])))
+    met, small_pairs = [], similar_sets._small_pairs
+    monkeypatch.setattr(similar_sets, "_small_pairs", lambda placed: met.append(small_pairs(placed)) or met[-1])
+    members = spark.createDataFrame([(1, i, 1, 87) for i, _ in texts], "bucket bigint, rep bigint, need int, n bigint")
+    links = similar_sets.link_members(spark.createDataFrame(texts, "doc_id bigint, text string"), members, width=4, percent=85)
+    found = {i: i for i, _ in texts} | {r.node: r.component for r in connected_components(links).collect()}
+    assert sorted(found.items()) == [(i, component) for i, _, component in grouped(texts, 4, 85)]
+    assert sum(pairs.count() for pairs in met) < 10 * len(texts)
+
+
 @pytest.mark.parametrize("percent", [75, 85])
 def test_linked_sets_share_a_difference_or_a_leader(percent):
     """Random sets: a linked pair is linked to the leader, or meets in what differs from it."""

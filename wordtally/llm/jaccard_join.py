@@ -12,7 +12,7 @@ but few of them share ``k`` shingles with it.
    what it meets there, and the share of it that would have to be verified.
 4. Documents that share as many prefix shingles as the shorter prefix of the two
    demands are compared on their full sets. Shingles with very many holders go
-   through a leader, as :mod:`wordtally.llm.similar_sets` describes.
+   through their group's core, as :mod:`wordtally.llm.similar_sets` describes.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ def chosen_prefixes(classes: DataFrame) -> DataFrame:
     )
     held = listed.groupBy("bucket").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shared = saved(listed.join(held, "bucket"), "prefixes")
-    # A crowded shingle's holders meet their leader only.
+    # A crowded shingle's holders meet their group's core only.
     met = F.least("holders", F.lit(SMALL_BUCKET))
     costs = [
         F.struct((F.sum(F.when(F.col("level") <= k, met).otherwise(0)) * (1 + VERIFY_COST / k)), F.lit(k).alias("need"))

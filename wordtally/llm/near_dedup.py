@@ -9,7 +9,7 @@ two documents agree in a register about as often as their sets overlap.
 2. Registers are taken in bands; classes that agree in a whole band share a bucket.
 3. A pair's overlap is estimated from both sketches by maximum likelihood, and
    if it may reach the threshold, it is confirmed on the full sets. In crowded
-   buckets, members are compared with a leader, as
+   buckets, members are compared with their group's core, as
    :mod:`wordtally.llm.similar_sets` describes.
 4. Confirmed links give connected components.
 """

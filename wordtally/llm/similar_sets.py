@@ -3,15 +3,16 @@
 Two sets are linked if their Jaccard similarity reaches a threshold. Callers put
 sets into buckets so that linked ones share at least one. Pairs within a small
 bucket are compared as they are. In a crowded one, every member is compared
-with its leader only: the member that meets most others in all its buckets,
-which is the original of a group of near copies.
-
-That loses no link that connects anything new. What a member adds to the leader's
-shingles or lacks of them are its differences. Let ``x`` and ``y`` be linked. If
-they have no difference in common, each is at least as similar to the leader as to
-the other, so they are connected through it. Otherwise the shared difference is
-a new bucket for them, unless both are linked to the leader. Hardly any differences are
-shared, as edits are mostly unlike each other, so the buckets soon run out.
+with the core of its group only: the shingles that most of some members have. That is
+about the original of a group of near copies, be it a document itself or not.
+
+That loses no link that connects anything new. What a member adds to the core or
+lacks of it are its differences. The fewer they are, the closer it is to all that
+share none of them, so the member with the fewest leads the group. Let ``x`` and
+``y`` be linked. If they have no difference in common, both are linked to the
+leader as well. Otherwise the shared difference is a new bucket for them, unless
+both are linked to the leader. What most members share is in the core, and edits are
+mostly unlike each other, so the buckets soon run out.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.llm.shingles import text_shingles
@@ -31,12 +32,16 @@ from wordtally.operators.joins import sized
 
 #: Members of the largest bucket whose pairs are all compared.
 SMALL_BUCKET = 32
-#: Rounds with leaders. Pairs that still share a bucket after them are all compared.
-ROUNDS = 4
+#: Rounds with leaders. Pairs that still share a bucket after them are all compared. Each round
+#: leaves about half of a crowded bucket together at most, so even huge ones run out before.
+ROUNDS = 12
+#: Members that a group's core is taken from. Any core gives the same groups.
+CORE_MEMBERS = 31
 
 LINK_SCHEMA = "a bigint, b bigint"
+CORE_SCHEMA = "b bigint, core array<bigint>"
 COMPARED_SCHEMA = (
-    "a bigint, b bigint, n bigint, common bigint, linked boolean, added array<bigint>, missing array<bigint>"
+    "a bigint, b bigint, n bigint, common bigint, core_size bigint, added array<bigint>, missing array<bigint>"
 )
 
 
@@ -49,21 +54,21 @@ def is_linked(common: int, n: int, m: int, percent: int) -> bool:
     return 100 * common >= percent * (n + m - common)
 
 
-def differences(own: np.ndarray, leader: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def differences(own: np.ndarray, core: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """What ``own`` adds and lacks, as far as a set linked to it must share one of these.
 
     Sets that must share ``c`` of their elements meet among all but the last
     ``c - 1`` of each, in any common order.
     """
-    added = np.setdiff1d(own, leader, assume_unique=True)
-    missing = np.setdiff1d(leader, own, assume_unique=True)
+    added = np.setdiff1d(own, core, assume_unique=True)
+    missing = np.setdiff1d(core, own, assume_unique=True)
     shared = least_common(len(own), percent) - (len(own) - len(added))
     if shared > 0:
         return added[: len(added) - shared + 1], missing[:0]
     return added, missing[: len(own) * (100 - percent) // percent + 1]
 
 
-def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, led: bool) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Compare full sets; each hub's own row comes before those of its partners."""
     hub = np.zeros(0, np.uint64)
     for batch in batches:
@@ -71,39 +76,93 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, led: b
         for b, a, own in zip(batch["b"].to_pylist(), batch["a"].to_pylist(), text_shingles(batch["text"], width)):
             if a is None:
                 hub = own
-                continue
-            common = len(np.intersect1d(hub, own, assume_unique=True))
-            linked = is_linked(common, len(own), len(hub), percent)
-            if led:
-                parts = (part.view(np.int64) for part in differences(own, hub, percent))
-                rows.append((a, b, len(own), common, linked, *parts))
-            elif linked:
+            elif is_linked(len(np.intersect1d(hub, own, assume_unique=True)), len(own), len(hub), percent):
                 rows.append((a, b))
-        types = [pa.int64()] * 4 + [pa.bool_()] + [pa.list_(pa.int64())] * 2 if led else [pa.int64()] * 2
-        names = ["a", "b", "n", "common", "linked", "added", "missing"][: len(types)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)], names=names
-        )
+        yield _record_batch(rows, dict.fromkeys("ab", pa.int64()))
+
+
+def _record_batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    arrays = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())]
+    return pa.RecordBatch.from_arrays(arrays, names=list(kinds))
 
 
-def compare_sets(docs: DataFrame, pairs: DataFrame, width: int, percent: int, *, led: bool = False) -> DataFrame:
-    """Compare the full sets of the pairs ``a, b``: the linked pairs, or with ``led`` all with their differences.
+def _dealt(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``a, b, copy`` for the pairs ``a, b``, and ``b, copy`` for all copies of each ``b``.
 
-    Partners of one document ``b`` stream past its set. If it has very many,
-    its row is replicated and they are dealt over the replicas.
+    If one ``b`` has very many partners, they are dealt over several copies of it.
     """
-    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair = max(1, pairs.count() // (4 * n_parts))
+    fair = max(1, pairs.count() // (4 * _n_parts(pairs)))
     hubs = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / fair).cast("int").alias("copies"))
     dealt = pairs.join(sized(hubs), "b").select("a", "b", F.pmod(F.xxhash64("a"), "copies").cast("int").alias("copy"))
-    copies = hubs.select(
-        F.lit(None).cast("bigint").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
-    )
-    wanted = dealt.unionByName(copies).withColumn("doc_id", F.coalesce("a", "b"))
+    return dealt, hubs.select("b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+
+
+def _n_parts(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hubs_first(cells: DataFrame) -> DataFrame:
+    """Each copy of ``b`` in one partition, followed by the partners dealt to it."""
+    return cells.repartition(_n_parts(cells), "b", "copy").sortWithinPartitions("b", "copy", F.col("a").isNotNull())
+
+
+def compare_sets(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets are linked. Partners of one document stream past its set."""
+    dealt, copies = _dealt(pairs)
+    wanted = dealt.unionByName(copies.withColumn("a", F.lit(None).cast("bigint"))).withColumn("doc_id", F.coalesce("a", "b"))
     texts = docs.select("doc_id", "text").join(sized(wanted), "doc_id").select("a", "b", "copy", "text")
-    cells = texts.repartition(n_parts, "b", "copy").sortWithinPartitions("b", "copy", F.col("a").isNotNull())
-    compare = partial(_compare, width=width, percent=percent, led=led)
-    return map_batches(cells, compare, COMPARED_SCHEMA if led else LINK_SCHEMA)
+    return map_batches(_hubs_first(texts), partial(_compare, width=width, percent=percent), LINK_SCHEMA)
+
+
+def _core(members: pa.Table, width: int) -> pa.Table:
+    """The shingles that more than half of a few members have."""
+    sets = [own for chunk in members["text"].chunks for own in text_shingles(chunk, width)]
+    shingles, held = np.unique(np.concatenate(sets), return_counts=True)
+    core = shingles[2 * held > len(sets)].view(np.int64)
+    return pa.table({"b": members["b"][:1], "core": pa.array([core], pa.list_(pa.int64()))})
+
+
+def _compare_with_core(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """What each member has in common with its group's core, whose row comes first, and its differences."""
+    core = np.zeros(0, np.uint64)
+    kinds = dict.fromkeys(("a", "b", "n", "common", "core_size"), pa.int64())
+    kinds |= dict.fromkeys(("added", "missing"), pa.list_(pa.int64()))
+    for batch in batches:
+        rows = []
+        for i, own in enumerate(text_shingles(batch["text"], width)):
+            a, b = batch["a"][i].as_py(), batch["b"][i].as_py()
+            if a is None:
+                core = batch["core"][i].values.to_numpy().view(np.uint64)
+                continue
+            common = len(np.intersect1d(core, own, assume_unique=True))
+            parts = (part.view(np.int64) for part in differences(own, core, percent))
+            rows.append((a, b, len(own), common, len(core), *parts))
+        yield _record_batch(rows, kinds)
+
+
+def compare_with_cores(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare every member ``a`` of the groups ``b`` with its group's core: ``a, b, n, linked, leader`` and its differences.
+
+    Of two members' differences, those that they don't share bound their similarity from
+    below. So the one with the fewest is linked to every other that is near enough to the core.
+    """
+    texts = docs.select(F.col("doc_id").alias("a"), "text")
+    order = Window.partitionBy("b").orderBy(F.xxhash64("a"), "a")
+    few = members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= CORE_MEMBERS).select("a", "b")
+    cores = texts.join(sized(few), "a").select("b", "text").groupBy("b").applyInArrow(
+        lambda group: _core(group, width), CORE_SCHEMA
+    )
+    dealt, copies = _dealt(members)
+    heads = copies.join(cores, "b").select(F.lit(None).cast("bigint").alias("a"), "b", "copy", F.lit("").alias("text"), "core")
+    rows = texts.join(sized(dealt), "a").select("a", "b", "copy", "text", F.lit(None).cast("array<bigint>").alias("core"))
+    compare = partial(_compare_with_core, width=width, percent=percent)
+    compared = saved(map_batches(_hubs_first(rows.union(heads)), compare, COMPARED_SCHEMA), "compared")
+    cost = 100 * (F.col("core_size") - F.col("common")) + percent * (F.col("n") - F.col("common"))
+    leaders = compared.groupBy("b").agg(F.min(F.struct(cost.alias("cost"), "a")).alias("least"))
+    return compared.join(sized(leaders), "b").select(
+        "a", "b", "n", "common", "added", "missing", F.col("least.a").alias("leader"),
+        (cost + F.col("least.cost") <= (100 - percent) * F.col("core_size")).alias("linked"),
+    )
 
 
 def in_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -143,9 +202,9 @@ def _small_pairs(members: DataFrame) -> DataFrame:
 
 
 def _new_buckets(compared: DataFrame, percent: int) -> DataFrame:
-    """Members that share a difference from the same leader, as :func:`link_members` takes them.
+    """Members that share a difference from the same core, as :func:`link_members` takes them.
 
-    Two sets that add nothing in common only share what the leader has too,
+    Two sets that add nothing in common only share what the core has too,
     which bounds their sizes. So most have no partner among those that lack the same.
     """
     lacking = F.floor((100 + percent) * F.col("common") / percent) - F.col("n")
@@ -192,9 +251,10 @@ def link_members(
             return links
         if met is None:
             met = saved(crowded.groupBy("rep").agg(F.sum("size").alias("met")), "met")
-        leaders = crowded.join(sized(met), "rep").groupBy("bucket").agg(F.max(F.struct("met", "rep"))["rep"].alias("b"))
-        led = crowded.join(sized(leaders), "bucket").where("rep != b").select(F.col("rep").alias("a"), "b").distinct()
-        compared = saved(compare_sets(docs, saved(led, "led"), width, percent, led=True), "compared")
-        links = links.union(compared.where("linked").select("a", "b"))
+        # Buckets whose busiest member is the same are mostly of one group.
+        groups = crowded.join(sized(met), "rep").groupBy("bucket").agg(F.max(F.struct("met", "rep"))["rep"].alias("b"))
+        grouped = saved(crowded.join(sized(groups), "bucket").select(F.col("rep").alias("a"), "b").distinct(), "grouped")
+        compared = compare_with_cores(docs, grouped, width, percent)
+        links = links.union(compared.where("linked and a != leader").select("a", F.col("leader").alias("b")))
         members = _new_buckets(compared, percent)
     return links
