@@ -111,6 +111,15 @@ def test_crowded_bucket_without_the_original(spark, monkeypatch):
     assert sum(pairs.count() for pairs in met) < 10 * len(texts)
 
 
+def test_overlapping_buckets_make_one_group(spark):
+    """Member 9 meets most others; the busiest member of the third bucket meets it elsewhere."""
+    buckets = {1: [1, 2, 9], 2: [3, 8, 9], 3: [4, 8]}
+    crowded = spark.createDataFrame([(b, rep) for b, reps in buckets.items() for rep in reps], "bucket bigint, rep bigint")
+    met = spark.createDataFrame([(1, 3), (2, 3), (3, 3), (4, 2), (8, 5), (9, 6)], "rep bigint, met bigint")
+    found = similar_sets._grouped(crowded, met).collect()
+    assert sorted((r.a, r.b) for r in found) == [(a, 9) for a in (1, 2, 3, 4, 8, 9)]
+
+
 @pytest.mark.parametrize("percent", [75, 85])
 def test_linked_sets_share_a_difference_or_a_leader(percent):
     """Random sets: a linked pair is linked to the leader, or meets in what differs from it."""

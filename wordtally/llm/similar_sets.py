@@ -223,6 +223,21 @@ def _reach(percent: int) -> Column:
     return F.floor(100 * F.col("n") / percent)
 
 
+def _grouped(crowded: DataFrame, met: DataFrame) -> DataFrame:
+    """``a, b``: every member ``a`` of a crowded bucket with the bucket's group ``b``.
+
+    A group is named by the busiest member that its buckets' busiest members meet, so
+    the many buckets of near copies make up few groups.
+    """
+    busiest = saved(
+        crowded.join(sized(met), "rep").groupBy("bucket").agg(F.max(F.struct("met", "rep")).alias("busiest")), "busiest"
+    )
+    placed = crowded.select("bucket", "rep").join(sized(busiest), "bucket")
+    further = placed.groupBy("rep").agg(F.max("busiest")["rep"].alias("b"))
+    groups = busiest.select("bucket", F.col("busiest.rep").alias("rep")).join(further, "rep").select("bucket", "b")
+    return crowded.join(sized(groups), "bucket").select(F.col("rep").alias("a"), "b").distinct()
+
+
 def link_members(
     docs: DataFrame,
     members: DataFrame,
@@ -251,9 +266,7 @@ def link_members(
             return links
         if met is None:
             met = saved(crowded.groupBy("rep").agg(F.sum("size").alias("met")), "met")
-        # Buckets whose busiest member is the same are mostly of one group.
-        groups = crowded.join(sized(met), "rep").groupBy("bucket").agg(F.max(F.struct("met", "rep"))["rep"].alias("b"))
-        grouped = saved(crowded.join(sized(groups), "bucket").select(F.col("rep").alias("a"), "b").distinct(), "grouped")
+        grouped = saved(_grouped(crowded, met), "grouped")
         compared = compare_with_cores(docs, grouped, width, percent)
         links = links.union(compared.where("linked and a != leader").select("a", F.col("leader").alias("b")))
         members = _new_buckets(compared, percent)
