@@ -6,10 +6,13 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wordtally.llm import jaccard_join, near_dedup, similar_sets
 from wordtally.llm.components import connected_components
+from wordtally.llm.tasks import BATCH_BYTES, map_batches
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 DOCS = "doc_id bigint, text string, n bigint, bucket string, rep string"
@@ -137,3 +140,14 @@ def test_linked_sets_share_a_difference_or_a_leader(percent):
         own, other = (similar_sets.differences(side, leader, percent) for side in sides)
         assert any(set(a.tolist()) & set(b.tolist()) for a, b in zip(own, other))
     assert checked > 100
+
+
+def test_python_gets_small_batches(spark):
+    """Made-up texts: 20 MB in one partition."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    texts = spark.range(5000, numPartitions=1).select(F.repeat(F.lit("word "), 800).alias("text"))
+    found = [r.n for r in map_batches(texts, sizes, "n bigint").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 1.1 * BATCH_BYTES

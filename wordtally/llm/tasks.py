@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 import wordtally
 
 
+#: Bytes of rows that a task exchanges with Python at a time. Both sides hold several copies of them.
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session make small batches, unless it was given a size of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def share_package(spark: SparkSession) -> None:
     """Let the Python workers on this machine import the package as the driver does.
 
@@ -38,4 +49,5 @@ def map_batches(
         pa.default_memory_pool().release_unused()
 
     share_package(df.sparkSession)
+    bound_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
