@@ -142,6 +142,16 @@ def test_linked_sets_share_a_difference_or_a_leader(percent):
     assert checked > 100
 
 
+def test_few_pairs_need_no_leaders(spark, monkeypatch):
+    """Made-up texts: 40 copies of one share a bucket, which holds few pairs beside the many small buckets."""
+    monkeypatch.setattr(similar_sets, "compare_with_cores", None)
+    texts = [(i, "a b c d e f" if i < 40 else f"{i // 2} b c d e f") for i in range(400)]
+    rows = [(i // 2 if i >= 40 else -1, i, 1, 3) for i, _ in texts]
+    members = spark.createDataFrame(rows, "bucket bigint, rep bigint, need int, n bigint")
+    links = similar_sets.link_members(spark.createDataFrame(texts, "doc_id bigint, text string"), members, width=4, percent=85)
+    assert links.count() == 40 * 39 // 2 + 180
+
+
 def test_python_gets_small_batches(spark):
     """Made-up texts: 20 MB in one partition."""
     def sizes(batches):

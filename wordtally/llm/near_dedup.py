@@ -29,6 +29,7 @@ from wordtally.llm.shingles import text_shingles
 from wordtally.llm.similar_sets import in_pairs, link_members
 from wordtally.llm.stages import saved
 from wordtally.llm.tasks import map_batches
+from wordtally.operators.joins import bounded
 from wordtally.session import read_table
 
 SHINGLE_WORDS = 5
@@ -128,11 +129,12 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def close_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` whose sketches may belong to linked sets."""
     met = in_pairs(classes, pairs)
+    n_sketches = 2 * pairs.count()
     for side in "ab":
         sketches = met.select(
             F.col("rep").alias(side), F.col("n").alias(f"size_{side}"), F.col("registers").alias(f"registers_{side}")
         )
-        pairs = pairs.join(sketches, side)
+        pairs = pairs.join(bounded(sketches, n_sketches, 2 * REGISTERS + 64), side)
     return map_batches(pairs, _may_link, "a bigint, b bigint")
 
 
@@ -157,11 +159,11 @@ def near_dedup(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = saved(map_batches(docs, _sketch_texts, SKETCH_SCHEMA), "sketches")
     usable = sketches.where("set_id is not null and doc_id is not null")
-    smallest = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    # Equal sets have equal sizes and registers, so any row's will do.
     classes = saved(
-        usable.join(smallest, ["set_id", "doc_id"])
-        .select(F.col("doc_id").alias("rep"), "set_id", F.col("n_shingles").alias("n"), "registers")
-        .dropDuplicates(["set_id"]),
+        usable.groupBy("set_id").agg(
+            F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")
+        ),
         "classes",
     )
     links = link_members(

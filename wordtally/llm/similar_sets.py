@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 from wordtally.llm.shingles import text_shingles
 from wordtally.llm.stages import saved
 from wordtally.llm.tasks import map_batches
-from wordtally.operators.joins import sized
+from wordtally.operators.joins import bounded, sized
 
 #: Members of the largest bucket whose pairs are all compared.
 SMALL_BUCKET = 32
-#: Rounds with leaders. Pairs that still share a bucket after them are all compared. Each round
-#: leaves about half of a crowded bucket together at most, so even huge ones run out before.
+#: Rounds with leaders, at most. They end as soon as the buckets hold no more pairs than small ones
+#: would, and all that is left is compared. Each round leaves about half of a crowded bucket
+#: together at most, so even huge ones run out before.
 ROUNDS = 12
+#: Rows with texts that a task should have at least, so that late rounds take few tasks.
+TASK_ROWS = 500
 #: Members that a group's core is taken from. Any core gives the same groups.
 CORE_MEMBERS = 31
 
@@ -86,32 +89,33 @@ def _record_batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.Record
     return pa.RecordBatch.from_arrays(arrays, names=list(kinds))
 
 
-def _dealt(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _dealt(pairs: DataFrame, n_pairs: int) -> tuple[DataFrame, DataFrame]:
     """``a, b, copy`` for the pairs ``a, b``, and ``b, copy`` for all copies of each ``b``.
 
     If one ``b`` has very many partners, they are dealt over several copies of it.
     """
-    fair = max(1, pairs.count() // (4 * _n_parts(pairs)))
+    fair = max(1, n_pairs // (4 * _n_parts(pairs, n_pairs)))
     hubs = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / fair).cast("int").alias("copies"))
-    dealt = pairs.join(sized(hubs), "b").select("a", "b", F.pmod(F.xxhash64("a"), "copies").cast("int").alias("copy"))
+    dealt = pairs.join(bounded(hubs, n_pairs), "b").select("a", "b", F.pmod(F.xxhash64("a"), "copies").cast("int").alias("copy"))
     return dealt, hubs.select("b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
 
 
-def _n_parts(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _n_parts(df: DataFrame, n_rows: int) -> int:
+    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + n_rows // TASK_ROWS)
 
 
-def _hubs_first(cells: DataFrame) -> DataFrame:
+def _hubs_first(cells: DataFrame, n_pairs: int) -> DataFrame:
     """Each copy of ``b`` in one partition, followed by the partners dealt to it."""
-    return cells.repartition(_n_parts(cells), "b", "copy").sortWithinPartitions("b", "copy", F.col("a").isNotNull())
+    return cells.repartition(_n_parts(cells, n_pairs), "b", "copy").sortWithinPartitions("b", "copy", F.col("a").isNotNull())
 
 
 def compare_sets(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose full sets are linked. Partners of one document stream past its set."""
-    dealt, copies = _dealt(pairs)
+    n_pairs = pairs.count()
+    dealt, copies = _dealt(pairs, n_pairs)
     wanted = dealt.unionByName(copies.withColumn("a", F.lit(None).cast("bigint"))).withColumn("doc_id", F.coalesce("a", "b"))
-    texts = docs.select("doc_id", "text").join(sized(wanted), "doc_id").select("a", "b", "copy", "text")
-    return map_batches(_hubs_first(texts), partial(_compare, width=width, percent=percent), LINK_SCHEMA)
+    texts = docs.select("doc_id", "text").join(bounded(wanted, 2 * n_pairs), "doc_id").select("a", "b", "copy", "text")
+    return map_batches(_hubs_first(texts, n_pairs), partial(_compare, width=width, percent=percent), LINK_SCHEMA)
 
 
 def _core(members: pa.Table, width: int) -> pa.Table:
@@ -149,17 +153,18 @@ def compare_with_cores(docs: DataFrame, members: DataFrame, width: int, percent:
     texts = docs.select(F.col("doc_id").alias("a"), "text")
     order = Window.partitionBy("b").orderBy(F.xxhash64("a"), "a")
     few = members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= CORE_MEMBERS).select("a", "b")
-    cores = texts.join(sized(few), "a").select("b", "text").groupBy("b").applyInArrow(
+    n_members = members.count()
+    cores = texts.join(bounded(few, n_members), "a").select("b", "text").groupBy("b").applyInArrow(
         lambda group: _core(group, width), CORE_SCHEMA
     )
-    dealt, copies = _dealt(members)
+    dealt, copies = _dealt(members, n_members)
     heads = copies.join(cores, "b").select(F.lit(None).cast("bigint").alias("a"), "b", "copy", F.lit("").alias("text"), "core")
-    rows = texts.join(sized(dealt), "a").select("a", "b", "copy", "text", F.lit(None).cast("array<bigint>").alias("core"))
+    rows = texts.join(bounded(dealt, n_members), "a").select("a", "b", "copy", "text", F.lit(None).cast("array<bigint>").alias("core"))
     compare = partial(_compare_with_core, width=width, percent=percent)
-    compared = saved(map_batches(_hubs_first(rows.union(heads)), compare, COMPARED_SCHEMA), "compared")
+    compared = saved(map_batches(_hubs_first(rows.union(heads), n_members), compare, COMPARED_SCHEMA), "compared")
     cost = 100 * (F.col("core_size") - F.col("common")) + percent * (F.col("n") - F.col("common"))
     leaders = compared.groupBy("b").agg(F.min(F.struct(cost.alias("cost"), "a")).alias("least"))
-    return compared.join(sized(leaders), "b").select(
+    return compared.join(bounded(leaders, n_members), "b").select(
         "a", "b", "n", "common", "added", "missing", F.col("least.a").alias("leader"),
         (cost + F.col("least.cost") <= (100 - percent) * F.col("core_size")).alias("linked"),
     )
@@ -172,7 +177,13 @@ def in_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
     other classes stay where they are.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    return classes.join(sized(ids), "rep", "left_semi")
+    return classes.join(bounded(ids, 2 * pairs.count()), "rep", "left_semi")
+
+
+def _is_crowded(placed: DataFrame) -> bool:
+    """Whether the buckets hold more pairs than if all were small, or one alone holds very many."""
+    partners, rows, largest = placed.agg(F.sum(F.col("size") - 1), F.count(F.lit(1)), F.max("size")).first()
+    return rows > 0 and (partners > rows * (SMALL_BUCKET - 1) or largest > 8 * SMALL_BUCKET)
 
 
 def _placed(members: DataFrame) -> DataFrame:
@@ -235,7 +246,7 @@ def _grouped(crowded: DataFrame, met: DataFrame) -> DataFrame:
     placed = crowded.select("bucket", "rep").join(sized(busiest), "bucket")
     further = placed.groupBy("rep").agg(F.max("busiest")["rep"].alias("b"))
     groups = busiest.select("bucket", F.col("busiest.rep").alias("rep")).join(further, "rep").select("bucket", "b")
-    return crowded.join(sized(groups), "bucket").select(F.col("rep").alias("a"), "b").distinct()
+    return crowded.join(bounded(groups, busiest.count()), "bucket").select(F.col("rep").alias("a"), "b").distinct()
 
 
 def link_members(
@@ -258,12 +269,13 @@ def link_members(
     met = None
     for i in range(ROUNDS + 1):
         placed = saved(_placed(members), "members")
-        crowded = placed.where(F.col("size") > SMALL_BUCKET) if i < ROUNDS else placed.limit(0)
-        small = placed.where(F.col("size") <= SMALL_BUCKET) if i < ROUNDS else placed
+        going_on = i < ROUNDS and _is_crowded(placed)
+        small = placed.where(F.col("size") <= SMALL_BUCKET) if going_on else placed
         pairs = saved(may_link(saved(_small_pairs(small), "pairs")), "pairs")
         links = links.union(saved(compare_sets(docs, pairs, width, percent), "links"))
-        if crowded.isEmpty():
+        if not going_on:
             return links
+        crowded = placed.where(F.col("size") > SMALL_BUCKET)
         if met is None:
             met = saved(crowded.groupBy("rep").agg(F.sum("size").alias("met")), "met")
         grouped = saved(_grouped(crowded, met), "grouped")

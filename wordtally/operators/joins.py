@@ -19,6 +19,14 @@ def sized(small: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataF
     return F.broadcast(small) if measured_bytes(small) <= limit_bytes else small
 
 
+def bounded(small: DataFrame, n_rows: int, row_bytes: int = 64) -> DataFrame:
+    """``small`` with a broadcast hint if ``n_rows``, the most that it can have, fit the limit.
+
+    Spares the scan of :func:`sized` where the size follows from what is already known.
+    """
+    return F.broadcast(small) if n_rows * row_bytes <= DEFAULT_BROADCAST_LIMIT else small
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
