@@ -343,6 +343,15 @@ def test_similar_lines(spark, most):
     }
 
 
+def test_only_similar_lines_are_moved(spark):
+    """Made-up lines: two are alike, and the texts of all others stay where they are."""
+    texts = [(i, chr(200 + i) * 12) for i in range(50)] + [(50, "one line of text"), (51, "one line of texts")]
+    lines = spark.createDataFrame(texts, "line_id bigint, line string")
+    found = line_dedup.similar_lines(lines)
+    assert [tuple(r) for r in found.collect()] == [(51, 50, 1)]
+    assert "LeftSemi" in found._jdf.queryExecution().toString()
+
+
 def test_every_repeat_of_a_line_is_named(spark):
     # Made-up documents with a repeated line, near copies of it and a line that occurs once.
     texts = {1: "alone here\n\na common passage", 2: "a common passage", 3: "a comon passage", 4: "a comon pasage!"}

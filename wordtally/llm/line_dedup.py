@@ -18,48 +18,51 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
 from wordtally.llm.stages import saved
-from wordtally.session import read_table, scratch_path
+from wordtally.operators.joins import sized
+from wordtally.session import read_table
 
 MAX_EDITS = 2
 #: Characters that are counted to tell lines apart before they are compared.
 COUNTED = " aeinort"
 
 
-def segment_bounds(length: Column, segment: int, parts: int) -> tuple[Column, Column]:
+def segment_bounds(length: Column, segment: Column, parts: int) -> tuple[Column, Column]:
     """Begin (from 0) and size of one of ``parts`` segments as even as possible, longer ones last."""
     short = F.floor(length / parts).cast("int")
     n_long = length - short * parts
     begin = short * segment + F.greatest(n_long - (parts - segment), F.lit(0))
-    return begin, short + (F.lit(parts - segment) <= n_long).cast("int")
+    return begin, short + (parts - segment <= n_long).cast("int")
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Hashes of a line's own segments, each with its number and the line's length."""
-    keys = []
-    for i in range(max_edits + 1):
-        begin, size = segment_bounds(length, i, max_edits + 1)
-        keys.append(F.xxhash64(length, F.lit(i), F.substring(line, begin + 1, size)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Hashes of the substrings that could be a segment of a line as long or shorter.
+def substring_places(max_edits: int) -> list[tuple[int, int, int]]:
+    """``(shorter, segment, moved)``: where a line may hold a segment of one that is ``shorter`` by so much.
 
     Edits left of segment ``i`` number at most ``i`` if no earlier segment is
     unchanged, and those right of it at most ``max_edits - i``, which bounds
     how far it can have moved.
     """
-    keys = []
-    for shorter in range(max_edits + 1):
-        other = length - shorter
-        for i in range(max_edits + 1):
-            begin, size = segment_bounds(other, i, max_edits + 1)
-            lowest, highest = max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i))
-            for moved in range(lowest, highest + 1):
-                at = begin + moved
-                fits = (at >= 0) & (at + size <= length) & (other >= 0)
-                keys.append(F.when(fits, F.xxhash64(other, F.lit(i), F.substring(line, at + 1, size))))
-    return F.array_distinct(F.array(*keys))
+    return [
+        (shorter, i, moved)
+        for shorter in range(max_edits + 1)
+        for i in range(max_edits + 1)
+        for moved in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1)
+    ]
+
+
+def keyed(lines: DataFrame, places: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
+    """``lines`` once for each place that fits, with its ``shorter`` and the ``key`` of the substring there.
+
+    Rows are made before keys, so that one short expression serves all places.
+    """
+    at_places = F.array(*[F.struct(*[F.lit(x).alias(c) for x, c in zip(place, ("shorter", "segment", "moved"))]) for place in places])
+    other = F.col("size") - F.col("shorter")
+    begin, size = segment_bounds(other, F.col("segment"), max_edits + 1)
+    at = begin + F.col("moved")
+    return (
+        lines.select("*", F.inline(at_places))
+        .where((other >= 0) & (at >= 0) & (at + size <= F.col("size")))
+        .withColumn("key", F.xxhash64(other, "segment", F.substring("line", at + 1, size)))
+    )
 
 
 def character_counts(line: Column) -> Column:
@@ -108,26 +111,20 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     ``lines`` has one row per different ``line`` with its ``line_id``; in a
     pair, ``a`` is the longer line, or has the smaller id if they are as long.
     """
-    spark = lines.sparkSession
-    line, size = F.col("line"), F.col("size")
-    counted = lines.select("line_id", "line", F.length("line").alias("size"), character_counts(line).alias("counts"))
-    index = counted.select(
-        F.col("line_id").alias("b"), size.alias("size_b"), F.col("counts").alias("counts_b"),
-        F.explode(segment_keys(line, size, max_edits)).alias("key"),
+    line = F.col("line")
+    counted = lines.select("line_id", "line", F.length(line).alias("size"), character_counts(line).alias("counts"))
+    index = keyed(counted, [(0, i, 0) for i in range(max_edits + 1)], max_edits).select(
+        "key", F.col("line_id").alias("b"), F.col("counts").alias("counts_b")
+    )
+    probes = keyed(counted, substring_places(max_edits), max_edits).select(
+        "key", F.col("line_id").alias("a"), F.col("counts").alias("counts_a"), (F.col("shorter") > 0).alias("longer")
     )
-    probes = counted.select(
-        F.col("line_id").alias("a"), size.alias("size_a"), F.col("counts").alias("counts_a"),
-        F.explode(probe_keys(line, size, max_edits)).alias("key"),
-    ).where("key is not null")
-    ordered = F.expr("size_a > size_b or size_a = size_b and a < b")
     close = counts_apart(F.col("counts_a"), F.col("counts_b")) <= 2 * max_edits
-    met = probes.join(index, "key").where(ordered & close).select("a", "b").distinct()
-    path = scratch_path(spark, "line-pairs")
-    met.write.parquet(path)
-    met = spark.read.parquet(path)
-    texts_a = lines.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
-    texts_b = lines.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    compared = met.join(texts_a, "a").join(texts_b, "b")
+    met = saved(probes.join(index, "key").where("longer or a < b").where(close).select("a", "b").distinct(), "line-pairs")
+    # Few lines meet another, and only their texts are moved.
+    ids = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = lines.select("line_id", "line").join(sized(ids), "line_id", "left_semi")
+    compared = met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     distance = F.levenshtein("line_a", "line_b", max_edits)
     return compared.select("a", "b", distance.alias("distance")).where("distance between 0 and " + str(max_edits))
 
