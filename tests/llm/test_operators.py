@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wordtally.llm import bpe, contamination, exact_dedup, interpolated_lm, language_id, line_dedup, near_dedup
-from wordtally.llm import quotes, token_counts, url_rules
+from wordtally.llm import quotes, stages, token_counts, url_rules
 from wordtally.llm.components import connected_components
 from wordtally.llm.stages import without_documents
 
@@ -352,6 +352,23 @@ def test_only_similar_lines_are_moved(spark):
     assert "LeftSemi" in found._jdf.queryExecution().toString()
 
 
+def test_lines_with_a_common_segment_are_not_paired(spark, monkeypatch):
+    """Made-up lines: all share a long segment and their characters, and only two are alike."""
+    draw = random.Random(8)
+    texts = ["".join(draw.sample("abcdefghijklmnop", 16)) + " the same long segment in all" for _ in range(200)]
+    texts.append(texts[0][:-1] + "!")
+    written = []
+
+    def saved(df, name):
+        written.append(stages.saved(df, name))
+        return written[-1]
+
+    monkeypatch.setattr(line_dedup, "saved", saved)
+    found = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(texts)), "line_id long, line string"))
+    assert [tuple(r) for r in found.collect()] == [(0, 200, 1)]
+    assert sum(df.count() for df in written) < 15 * len(texts)
+
+
 def test_every_repeat_of_a_line_is_named(spark):
     # Made-up documents with a repeated line, near copies of it and a line that occurs once.
     texts = {1: "alone here\n\na common passage", 2: "a common passage", 3: "a comon passage", 4: "a comon pasage!"}

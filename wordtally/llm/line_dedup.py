@@ -5,14 +5,17 @@ apart and one is cut into ``k + 1`` segments, the other holds at least one of
 them unchanged, close to the same place. So every line is indexed by its
 segments, and looks up its own substrings of the right length at the few places
 where a segment could have moved to, for each length the other line could have.
-Lines that meet are compared by how often they hold some common characters,
-which an edit hardly changes, and then by edit distance within a band of ``k``.
+Lines that meet are compared by how often they hold some characters, which an
+edit hardly changes, and then by edit distance within a band of ``k``. Many
+lines may share a segment, so pairs of them are only written down if they pass.
 Lines that are linked, directly or through others, form a class, and every line
 of every document is given its class. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
+from string import ascii_letters
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +91,20 @@ def counts_apart(a: Column, b: Column) -> Column:
     return total
 
 
+def odd_characters(line: Column) -> Column:
+    """One bit for each of 64 characters: whether a line holds it an odd number of times.
+
+    An edit turns at most 2 bits.
+    """
+    size = F.octet_length(line)
+    packed = F.lit(0).cast("bigint")
+    for i, character in enumerate(ascii_letters + " .,:;!?'-\"()"):
+        count = (size - F.octet_length(F.replace(line, F.lit(character), F.lit("")))).cast("bigint")
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(1)), i))
+    # Never null, or a join on it would first look for nulls in all lines.
+    return F.coalesce(packed, F.lit(0).cast("bigint"))
+
+
 def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, line_no, line``: all non-empty lines, numbered from 0 with the empty ones."""
     lines = docs.select(
@@ -113,20 +130,36 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """
     line = F.col("line")
     counted = lines.select("line_id", "line", F.length(line).alias("size"), character_counts(line).alias("counts"))
-    index = keyed(counted, [(0, i, 0) for i in range(max_edits + 1)], max_edits).select(
-        "key", F.col("line_id").alias("b"), F.col("counts").alias("counts_b")
-    )
+    index = keyed(counted, [(0, i, 0) for i in range(max_edits + 1)], max_edits).select("line_id", "counts", "key")
     probes = keyed(counted, substring_places(max_edits), max_edits).select(
         "key", F.col("line_id").alias("a"), F.col("counts").alias("counts_a"), (F.col("shorter") > 0).alias("longer")
     )
-    close = counts_apart(F.col("counts_a"), F.col("counts_b")) <= 2 * max_edits
-    met = saved(probes.join(index, "key").where("longer or a < b").where(close).select("a", "b").distinct(), "line-pairs")
+    same_place = (probes["key"] == index["key"]) & (F.col("longer") | (F.col("a") < F.col("line_id")))
+    close = same_place & (counts_apart(F.col("counts_a"), F.col("counts")) <= 2 * max_edits)
+    # Many lines may share a segment while few of their pairs are similar. So lines that
+    # meet another are kept, not their pairs, which are made where texts are compared.
+    met_a = probes.join(index, close, "left_semi").select("key", F.col("a").alias("line_id"), "longer")
+    met_b = index.join(probes, close, "left_semi").select("key", "line_id")
+    met = saved(met_a.unionByName(met_b, allowMissingColumns=True), "line-meetings")
     # Few lines meet another, and only their texts are moved.
-    ids = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = lines.select("line_id", "line").join(sized(ids), "line_id", "left_semi")
-    compared = met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    distance = F.levenshtein("line_a", "line_b", max_edits)
-    return compared.select("a", "b", distance.alias("distance")).where("distance between 0 and " + str(max_edits))
+    texts = lines.select("line_id", "line").join(sized(met.select("line_id").distinct()), "line_id", "left_semi")
+    # These are few bytes but many comparisons, so they are spread over all tasks.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side_a, side_b = (
+        met.where(side).join(texts, "line_id").repartition(n_tasks, "key").withColumn("odd", odd_characters(line))
+        for side in ("longer is not null", "longer is null")
+    )
+    side_a, side_b = side_a.alias("a"), side_b.alias("b")
+    distance = F.levenshtein("a.line", "b.line", max_edits)
+    similar = (
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.longer") | (F.col("a.line_id") < F.col("b.line_id")))
+        & (F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * max_edits)
+        & (distance >= 0)
+    )
+    return side_a.join(side_b, similar).select(
+        F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b"), distance.alias("distance")
+    ).distinct()
 
 
 def line_repeats(
